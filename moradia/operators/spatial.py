@@ -2,57 +2,91 @@
 
 Spark has no spatial predicate or index, so the join is expressed as:
 
-1. every outline part's bounding box is cut into grid cells, and the cells of
-   one outline are de-duplicated (so each point meets an outline at most once);
+1. every outline part's bounding box is cut into grid cells, each encoded as
+   one bigint key, and the keys of one outline are de-duplicated (so each
+   point meets an outline at most once);
 2. every point falls in exactly one cell, so an equi-join on the cell key
    yields each candidate (point, outline) pair once;
 3. a bounding-box filter, then the exact even-odd and boundary test over the
    outline's edges, keeps the true pairs.
 
-The outline side (cells with their edge arrays) is broadcast only when its
-measured size is under a bound; otherwise both sides are shuffled on the cell
-key and adaptive execution splits cells crowded with points.
+The cell side is taken from the outlines themselves (the median part size),
+so a typical part covers a handful of cells whatever the units. The outline
+side (cells with their edge arrays) is broadcast only when its measured size
+is under a bound; otherwise both sides are shuffled on the cell key and
+adaptive execution splits cells crowded with points.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moradia.functions.geometry import multipolygon_bbox, multipolygon_part_edges, point_in_multipolygon
 
-# Cell side in degrees (about 1.1 km of latitude).
-DEFAULT_CELL_DEGREES = 0.01
+# Used when the outlines give no usable part size.
+FALLBACK_CELL = 0.01
 # Largest number of edges (summed over all cell rows) that is broadcast.
 DEFAULT_BROADCAST_EDGES = 5_000_000
+# Cell indexes must fit in 31 bits to be packed into one bigint key.
+_INDEX_LIMIT = 2_000_000_000.0
 
 
-def _bbox_cells(bbox, cell: float):
-    xs = F.sequence(F.floor(bbox["xmin"] / cell), F.floor(bbox["xmax"] / cell))
-    ys = F.sequence(F.floor(bbox["ymin"] / cell), F.floor(bbox["ymax"] / cell))
-    return F.flatten(F.transform(xs, lambda cx: F.transform(ys, lambda cy: F.struct(cx.alias("cx"), cy.alias("cy")))))
+def _cell_index(v: Column, cell: float) -> Column:
+    scaled = v / F.lit(cell)
+    return F.when(F.abs(scaled) < F.lit(_INDEX_LIMIT), F.floor(scaled))
 
 
-def outline_cells(outlines: DataFrame, geometry: str = "geometry", cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+def cell_key(x: Column, y: Column, cell: float) -> Column:
+    """One bigint per grid cell; null for coordinates out of the grid's range."""
+    cx, cy = _cell_index(x, cell), _cell_index(y, cell)
+    return cx * F.lit(4294967296) + cy
+
+
+def _bbox_cell_keys(bbox: Column, cell: float) -> Column:
+    x0, x1 = _cell_index(bbox["xmin"], cell), _cell_index(bbox["xmax"], cell)
+    y0, y1 = _cell_index(bbox["ymin"], cell), _cell_index(bbox["ymax"], cell)
+    xs = F.sequence(x0, x1)
+    ys = F.sequence(y0, y1)
+    keys = F.flatten(F.transform(xs, lambda cx: F.transform(ys, lambda cy: cx * F.lit(4294967296) + cy)))
+    return F.when(x0.isNotNull() & x1.isNotNull() & y0.isNotNull() & y1.isNotNull(), keys)
+
+
+def _part_boxes(geometry: Column) -> Column:
+    return F.transform(geometry, lambda part: multipolygon_bbox(F.array(part)))
+
+
+def auto_cell_size(outlines: DataFrame, geometry: str = "geometry") -> float:
+    """Median of the larger side of the outline parts' bounding boxes.
+
+    One small aggregate over the outline table (which is a dimension, not a
+    fact table); a typical part then spans about four cells.
+    """
+    sides = outlines.select(F.explode(_part_boxes(F.col(geometry))).alias("b")).select(
+        F.greatest(F.col("b.xmax") - F.col("b.xmin"), F.col("b.ymax") - F.col("b.ymin")).alias("side")
+    )
+    side = sides.where(F.col("side") > 0).agg(F.percentile_approx("side", 0.5).alias("m")).first()["m"]
+    return float(side) if side else FALLBACK_CELL
+
+
+def outline_cells(outlines: DataFrame, cell: float, geometry: str = "geometry") -> DataFrame:
     """One row per (outline, grid cell) its part boxes touch, with edges and box.
 
     Outlines with no usable vertex produce no cell and so contain nothing.
     """
-    parts_cells = F.array_distinct(
-        F.flatten(F.transform(F.col(geometry), lambda part: _bbox_cells(multipolygon_bbox(F.array(part)), cell)))
+    keys = F.array_distinct(
+        F.flatten(F.transform(_part_boxes(F.col(geometry)), lambda box: F.coalesce(_bbox_cell_keys(box, cell), F.array().cast("array<bigint>"))))
     )
     prepared = outlines.withColumns(
         {
             "__edges": multipolygon_part_edges(F.col(geometry)),
             "__bbox": multipolygon_bbox(F.col(geometry)),
-            "__cells": F.filter(parts_cells, lambda c: c["cx"].isNotNull() & c["cy"].isNotNull()),
+            "__keys": F.filter(keys, lambda k: k.isNotNull()),
         }
     ).drop(geometry)
-    return prepared.withColumn("__cell", F.explode("__cells")).drop("__cells").withColumns(
-        {"__cx": F.col("__cell.cx"), "__cy": F.col("__cell.cy")}
-    ).drop("__cell")
+    return prepared.withColumn("__cell", F.explode("__keys")).drop("__keys")
 
 
 def _broadcast_if_light(cells: DataFrame, max_edges: int) -> DataFrame:
@@ -67,7 +101,7 @@ def points_in_outlines(
     x: str = "x",
     y: str = "y",
     geometry: str = "geometry",
-    cell: float = DEFAULT_CELL_DEGREES,
+    cell: float | None = None,
     max_broadcast_edges: int = DEFAULT_BROADCAST_EDGES,
     keep: Sequence[str] | None = None,
 ) -> DataFrame:
@@ -76,17 +110,19 @@ def points_in_outlines(
     Points and outlines must share a coordinate system; a point on an edge or
     vertex counts as inside, and a point with a null coordinate matches
     nothing. Output: the point columns plus the outline's non-geometry
-    columns (or ``keep`` of them), one row per containing outline.
+    columns (or ``keep`` of them), one row per containing outline. The
+    result does not depend on ``cell``, which only tunes the work.
     """
-    cells = outline_cells(outlines, geometry, cell)
+    cell = cell or auto_cell_size(outlines, geometry)
+    cells = outline_cells(outlines, cell, geometry)
     if keep is not None:
-        cells = cells.select(*keep, "__edges", "__bbox", "__cx", "__cy")
+        cells = cells.select(*keep, "__edges", "__bbox", "__cell")
     cells = _broadcast_if_light(cells, max_broadcast_edges)
     px, py = F.col(x), F.col(y)
-    pts = points.where(px.isNotNull() & py.isNotNull() & ~F.isnan(px) & ~F.isnan(py)).withColumns(
-        {"__cx": F.floor(px / cell), "__cy": F.floor(py / cell)}
+    pts = points.where(px.isNotNull() & py.isNotNull() & ~F.isnan(px) & ~F.isnan(py)).withColumn(
+        "__cell", cell_key(px, py, cell)
     )
-    joined = pts.join(cells, ["__cx", "__cy"], "inner")
+    joined = pts.join(cells, "__cell", "inner")
     box = F.col("__bbox")
     inside = (
         (px >= box["xmin"])
@@ -95,4 +131,4 @@ def points_in_outlines(
         & (py <= box["ymax"])
         & point_in_multipolygon(F.col("__edges"), px, py)
     )
-    return joined.where(inside).drop("__cx", "__cy", "__edges", "__bbox")
+    return joined.where(inside).drop("__cell", "__edges", "__bbox")

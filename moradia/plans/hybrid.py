@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from moradia.functions.expressions import ceil_share, problem_signature, share
 from moradia.operators.joins import null_safe_anti, salted_full_outer_join
-from moradia.operators.spatial import DEFAULT_CELL_DEGREES, points_in_outlines
+from moradia.operators.spatial import points_in_outlines
 from moradia.plans.household import D_COLS, I_COLS, INDICATOR_COLS, policy_column, with_component
 from moradia.plans.territorial import outlines_lonlat
 from moradia.rules import (
@@ -45,16 +45,26 @@ def with_outline_id(outlines: DataFrame) -> DataFrame:
     return outlines.withColumn("outline_id", F.xxhash64(*outlines.columns))
 
 
-def point_in_settlement(corrected: DataFrame, outlines: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+def _in_lonlat(outlines: DataFrame, reproject: bool) -> DataFrame:
+    return outlines_lonlat(outlines) if reproject else outlines
+
+
+def point_in_settlement(
+    corrected: DataFrame, outlines: DataFrame, cell: float | None = None, reproject: bool = True
+) -> DataFrame:
     """(family_id, x, y, source, settlement) per corrected point and containing outline.
 
-    Outlines are reprojected to degrees first; boundary points count as inside.
+    Outlines in UTM zone 23S are reprojected to degrees first (pass
+    ``reproject=False`` for outlines already in longitude/latitude);
+    boundary points count as inside.
     """
-    pairs = points_in_outlines(corrected, outlines_lonlat(outlines), cell=cell, keep=["settlement"])
+    pairs = points_in_outlines(corrected, _in_lonlat(outlines, reproject), cell=cell, keep=["settlement"])
     return pairs.select("family_id", "x", "y", "source", "settlement")
 
 
-def place_points(corrected: DataFrame, outlines: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+def place_points(
+    corrected: DataFrame, outlines: DataFrame, cell: float | None = None, reproject: bool = True
+) -> DataFrame:
     """Point-level placement, computed before points meet units.
 
     Each corrected point yields one ``Dentro`` row per containing outline; a
@@ -64,14 +74,20 @@ def place_points(corrected: DataFrame, outlines: DataFrame, cell: float = DEFAUL
     """
     tagged = with_outline_id(outlines)
     pairs = points_in_outlines(
-        corrected, outlines_lonlat(tagged), cell=cell, keep=list(SETTLEMENT_ATTRS) + ["outline_id"]
+        corrected, _in_lonlat(tagged, reproject), cell=cell, keep=list(SETTLEMENT_ATTRS) + ["outline_id"]
     ).withColumn("location", F.lit(INSIDE))
     inside_families = pairs.select("family_id").distinct()
     outside = null_safe_anti(corrected, inside_families, "family_id").withColumn("location", F.lit(OUTSIDE))
     return pairs.unionByName(outside, allowMissingColumns=True)
 
 
-def place_units_detailed(scored: DataFrame, corrected: DataFrame, outlines: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
+def place_units_detailed(
+    scored: DataFrame,
+    corrected: DataFrame,
+    outlines: DataFrame,
+    cell: float | None = None,
+    reproject: bool = True,
+) -> DataFrame:
     """Placed rows with the internal ``unit_id``, ``point_source`` and ``outline_id``.
 
     Units join their family's point placements (null matching null, heavy
@@ -79,7 +95,7 @@ def place_units_detailed(scored: DataFrame, corrected: DataFrame, outlines: Data
     coordinates. Outside rows get the first policy that answers them.
     """
     units = scored.select("unit_id", "family_id", "unit_kind", "need_class", *INDICATOR_COLS)
-    placements = place_points(corrected, outlines, cell).withColumnRenamed("source", "point_source")
+    placements = place_points(corrected, outlines, cell, reproject).withColumnRenamed("source", "point_source")
     placed = salted_full_outer_join(units, placements, "family_id", left_spread="unit_id")
     placed = placed.withColumn("location", F.coalesce(F.col("location"), F.lit(OUTSIDE)))
     return placed.withColumn("policy", F.when(F.col("location") == OUTSIDE, policy_column()))
