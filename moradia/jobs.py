@@ -13,6 +13,7 @@ stored files, also when an executor is lost.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,11 +78,18 @@ class Study:
     def families(self) -> DataFrame:
         return self._get("families", lambda: H.family_rows(self.persons))
 
+    @property
+    def family_table(self) -> DataFrame:
+        """Family rows written once: numbering reads them several times."""
+        return self._get("family_table", lambda: write_table(self.families, self.path("family_rows")))
+
     @property
     def units(self) -> DataFrame:
         return self._get(
             "units",
-            lambda: H.need_units(self.families, H.homeless_units(self.persons), H.cohabitation_units(self.families)),
+            lambda: H.need_units(
+                self.family_table, H.homeless_units(self.persons), H.cohabitation_units(self.family_table)
+            ),
         )
 
     @property
@@ -90,17 +98,34 @@ class Study:
 
     @property
     def corrected(self) -> DataFrame:
-        return self._get("corrected", lambda: G.apply_point_fixes(self.points, self.fixes))
+        return self._get(
+            "corrected", lambda: write_table(G.apply_point_fixes(self.points, self.fixes), self.path("corrected_points"))
+        )
 
     @property
-    def placed_detailed(self) -> DataFrame:
+    def placements(self) -> DataFrame:
+        """Point-level placement, written once: the unit join reads it several times."""
         return self._get(
-            "placed_detailed",
+            "placements",
             lambda: write_table(
-                Y.place_units_detailed(self.scored, self.corrected, self.outlines), self.path("placed_units")
+                Y.placements_from_pairs(self.corrected, self.pairs), self.path("placements")
             ),
         )
 
+    @property
+    def pairs(self) -> DataFrame:
+        """Point-outline containment pairs, written once (the spatial test is the costly step)."""
+        return self._get(
+            "pairs", lambda: write_table(Y.settlement_pairs(self.corrected, self.outlines), self.path("pairs"))
+        )
+
+    @property
+    def placed_detailed(self) -> DataFrame:
+        return self._get(
+            "placed_detailed",
+            lambda: write_table(Y.units_with_placements(self.scored, self.placements), self.path("placed_units")),
+        )
+
     @property
     def placed(self) -> DataFrame:
         return self._get("placed", lambda: Y.place_units(self.placed_detailed))
@@ -114,6 +139,20 @@ class Study:
         return self._get("report", lambda: Y.settlement_report(self.placed, self.estimates))
 
 
+def _write_reports(reports: dict, study: Study) -> None:
+    """Write small independent reports as concurrent Spark jobs.
+
+    Each report is a few rows computed from stored tables; submitting them
+    together lets the scheduler run their stages side by side.
+    """
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        futures = [
+            pool.submit(write_regional_csv, df, study.path(name), True) for name, df in reports.items()
+        ]
+        for f in futures:
+            f.result()
+
+
 def _stable_table(spark: SparkSession, folder: str, name: str) -> str:
     """A fixed location per source folder, so a rerun replaces the same table."""
     tag = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
@@ -322,10 +361,15 @@ def hybrid_estimate(spark: SparkSession, folder: str) -> DataFrame:
     study = Study(spark, folder, "hybrid")
     estimates = write_table(study.estimates, study.path("settlement_estimates"))
     hybrid = Y.hybrid_summary(study.placed, estimates)
-    write_regional_csv(TT.territorial_estimate(study.outlines), study.path("territorial_csv"), single_file=True)
-    write_regional_csv(hybrid, study.path("hybrid_csv"), single_file=True)
-    write_regional_csv(Y.inside_summary(study.placed, estimates), study.path("inside_csv"), single_file=True)
-    write_regional_csv(Y.outside_summary(study.placed), study.path("outside_csv"), single_file=True)
+    _write_reports(
+        {
+            "territorial_csv": TT.territorial_estimate(study.outlines),
+            "hybrid_csv": hybrid,
+            "inside_csv": Y.inside_summary(study.placed, estimates),
+            "outside_csv": Y.outside_summary(study.placed),
+        },
+        study,
+    )
     return hybrid
 
 

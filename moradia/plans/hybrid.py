@@ -62,23 +62,42 @@ def point_in_settlement(
     return pairs.select("family_id", "x", "y", "source", "settlement")
 
 
-def place_points(
+def settlement_pairs(
     corrected: DataFrame, outlines: DataFrame, cell: float | None = None, reproject: bool = True
 ) -> DataFrame:
-    """Point-level placement, computed before points meet units.
+    """Corrected points joined to every outline row containing them.
 
-    Each corrected point yields one ``Dentro`` row per containing outline; a
-    point in no outline yields one ``Fora`` row, unless another point of its
-    family (null matching null) is inside somewhere, in which case it yields
-    nothing: placement is decided family by family.
+    Carries the outline's name, dwellings, removal share and ``outline_id``.
     """
     tagged = with_outline_id(outlines)
-    pairs = points_in_outlines(
+    return points_in_outlines(
         corrected, _in_lonlat(tagged, reproject), cell=cell, keep=list(SETTLEMENT_ATTRS) + ["outline_id"]
-    ).withColumn("location", F.lit(INSIDE))
+    )
+
+
+def placements_from_pairs(corrected: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Point placements from the containment pairs.
+
+    Each pair is a ``Dentro`` row; a point in no outline yields one ``Fora``
+    row, unless another point of its family (null matching null) is inside
+    somewhere, in which case it yields nothing: placement is decided family
+    by family. The inside families are de-duplicated before the anti join.
+    """
+    inside = pairs.withColumn("location", F.lit(INSIDE))
     inside_families = pairs.select("family_id").distinct()
     outside = null_safe_anti(corrected, inside_families, "family_id").withColumn("location", F.lit(OUTSIDE))
-    return pairs.unionByName(outside, allowMissingColumns=True)
+    return inside.unionByName(outside, allowMissingColumns=True)
+
+
+def place_points(
+    corrected: DataFrame, outlines: DataFrame, cell: float | None = None, reproject: bool = True
+) -> DataFrame:
+    """Point-level placement, computed before points meet units.
+
+    See :func:`placements_from_pairs`; a job that reuses the pairs should
+    write them once (the spatial test is the costly part).
+    """
+    return placements_from_pairs(corrected, settlement_pairs(corrected, outlines, cell, reproject))
 
 
 def place_units_detailed(
@@ -94,9 +113,15 @@ def place_units_detailed(
     keys salted); units of a family without any point are outside with null
     coordinates. Outside rows get the first policy that answers them.
     """
+    return units_with_placements(scored, place_points(corrected, outlines, cell, reproject))
+
+
+def units_with_placements(scored: DataFrame, placements: DataFrame) -> DataFrame:
+    """Join scored units to point placements (see :func:`place_units_detailed`)."""
     units = scored.select("unit_id", "family_id", "unit_kind", "need_class", *INDICATOR_COLS)
-    placements = place_points(corrected, outlines, cell, reproject).withColumnRenamed("source", "point_source")
-    placed = salted_full_outer_join(units, placements, "family_id", left_spread="unit_id")
+    placed = salted_full_outer_join(
+        units, placements.withColumnRenamed("source", "point_source"), "family_id", left_spread="unit_id"
+    )
     placed = placed.withColumn("location", F.coalesce(F.col("location"), F.lit(OUTSIDE)))
     return placed.withColumn("policy", F.when(F.col("location") == OUTSIDE, policy_column()))
 
