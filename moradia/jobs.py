@@ -386,6 +386,17 @@ def settlement_report(spark: SparkSession, folder: str) -> DataFrame:
     return Study(spark, folder, "report").report
 
 
+def settlement_report_true_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The settlement report without zeroing D counts of settlements lacking inadequacy.
+
+    The study's report shows D01..D07 as 0 in a settlement with no unit classed
+    as inadequacy even when it has deficit units; this variant keeps the true
+    counts, for comparison.
+    """
+    study = Study(spark, folder, "report_true")
+    return Y.settlement_report(study.placed, study.estimates, zero_without_inadequacy=False)
+
+
 def settlement_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write the settlement report with one folder per settlement name."""
     study = Study(spark, folder, "reports")

@@ -53,7 +53,7 @@ def _text_schema(schema: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
 
 
-def write_regional_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_regional_csv(df: DataFrame, path: str, single_file: bool = False, encoding: str = "UTF-8") -> None:
     """Write ``df`` in the regional dialect, replacing earlier output.
 
     ``single_file`` is for small reports only (it funnels rows through one task).
@@ -61,12 +61,16 @@ def write_regional_csv(df: DataFrame, path: str, single_file: bool = False) -> N
     out = _to_regional_text(df)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**REGIONAL_DIALECT).csv(path)
+    out.write.mode("overwrite").options(**{**REGIONAL_DIALECT, "encoding": encoding}).csv(path)
 
 
-def read_regional_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read regional CSV files back into ``schema``'s types."""
-    text = spark.read.options(**REGIONAL_DIALECT).schema(_text_schema(schema)).csv(path)
+def read_regional_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8") -> DataFrame:
+    """Read regional CSV files back into ``schema``'s types.
+
+    ``encoding`` accepts Java charset names, such as ``ISO-8859-1`` for files
+    exported in Latin-1.
+    """
+    text = spark.read.options(**{**REGIONAL_DIALECT, "encoding": encoding}).schema(_text_schema(schema)).csv(path)
     return _from_regional_text(text, schema)
 
 

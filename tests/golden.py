@@ -1,5 +1,7 @@
 """A small hand-made study: 13 families, their points and four settlements.
 
+All families, codes and places are made up for the tests.
+
 Family attributes default to a well-housed urban family; each family changes
 a few of them to trigger particular indicators. Settlements are rectangles in
 plain longitude/latitude (no reprojection), one of them with a hole.
