@@ -96,6 +96,19 @@ class Study:
     def scored(self) -> DataFrame:
         return self._get("scored", lambda: write_table(H.score_units(self.units), self.path("scored_units")))
 
+    @property
+    def placement_units(self) -> DataFrame:
+        """Scored units keyed by content hash, written once for the placement joins."""
+        return self._get(
+            "placement_units",
+            lambda: write_table(
+                H.score_units(
+                    H.hashed_units(self.families, H.homeless_units(self.persons), H.cohabitation_units(self.families))
+                ),
+                self.path("placement_units"),
+            ),
+        )
+
     @property
     def corrected(self) -> DataFrame:
         return self._get(
@@ -123,7 +136,9 @@ class Study:
     def placed_detailed(self) -> DataFrame:
         return self._get(
             "placed_detailed",
-            lambda: write_table(Y.units_with_placements(self.scored, self.placements), self.path("placed_units")),
+            lambda: write_table(
+                Y.units_with_placements(self.placement_units, self.placements), self.path("placed_units")
+            ),
         )
 
     @property
@@ -301,7 +316,7 @@ def points_without_family(spark: SparkSession, folder: str) -> DataFrame:
 def locate_families(spark: SparkSession, folder: str) -> DataFrame:
     """Scored units with their corrected points; writes the located units table."""
     study = Study(spark, folder, "locate")
-    located = G.locate_units(study.scored, study.corrected)
+    located = G.locate_units(study.placement_units, study.corrected)
     geo = located.withColumn("geometry", F.when(F.col("x").isNotNull() | F.col("y").isNotNull(), F.struct("x", "y")))
     write_spatial_parquet(geo, study.path("located_units"), "geometry", SRID_LONLAT)
     return study.spark.read.parquet(study.path("located_units")).select(*located.columns)

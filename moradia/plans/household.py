@@ -97,6 +97,14 @@ def _kind_ordinal() -> Column:
     return expr
 
 
+def _all_units(families: DataFrame, homeless: DataFrame, cohabitation: DataFrame) -> DataFrame:
+    return (
+        families.withColumn("unit_kind", F.lit(KIND_FAMILY))
+        .unionByName(homeless, allowMissingColumns=True)
+        .unionByName(cohabitation, allowMissingColumns=True)
+    )
+
+
 def need_units(families: DataFrame, homeless: DataFrame, cohabitation: DataFrame) -> DataFrame:
     """All units with ``unit_id`` 1..N: family rows, then ID7, ID1, ID2, ID3.
 
@@ -104,11 +112,7 @@ def need_units(families: DataFrame, homeless: DataFrame, cohabitation: DataFrame
     attributes, so the numbering is reproducible. Added units carry no
     dwelling attributes.
     """
-    units = (
-        families.withColumn("unit_kind", F.lit(KIND_FAMILY))
-        .unionByName(homeless, allowMissingColumns=True)
-        .unionByName(cohabitation, allowMissingColumns=True)
-    )
+    units = _all_units(families, homeless, cohabitation)
     order = [_kind_ordinal().asc(), F.col("family_id").asc_nulls_first()] + [
         F.col(c).asc_nulls_first() for c in FAMILY_ATTRIBUTES
     ]
@@ -116,6 +120,19 @@ def need_units(families: DataFrame, homeless: DataFrame, cohabitation: DataFrame
     return numbered.select("unit_id", "family_id", "unit_kind", *FAMILY_ATTRIBUTES)
 
 
+def hashed_units(families: DataFrame, homeless: DataFrame, cohabitation: DataFrame) -> DataFrame:
+    """The units of :func:`need_units` with a content hash as ``unit_id``.
+
+    For steps that need a well-spread unit key but not the dense numbering
+    (placement, salting): it costs no sort, and identical units share a key,
+    which is harmless because they are interchangeable.
+    """
+    units = _all_units(families, homeless, cohabitation)
+    return units.select(
+        F.xxhash64("unit_kind", *FAMILY_COLUMNS).alias("unit_id"), "family_id", "unit_kind", *FAMILY_ATTRIBUTES
+    )
+
+
 def _shared_terms(rules: RuleSet) -> dict:
     return {
         "__density": safe_ratio("n_persons", "n_bedrooms"),
