@@ -186,10 +186,12 @@ def ingest_registry(spark: SparkSession, folder: str) -> DataFrame:
 def registry_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the registry extracts into the persons table, then read it.
 
-    The stream consumes everything that has landed (available-now trigger)
-    with a checkpoint, so rerunning it after a stop resumes where it was.
+    The stream consumes everything that has landed (available-now trigger).
+    Its table and checkpoint sit at a fixed place per source folder, so a
+    rerun after a stop resumes where it was and reads only files that landed
+    since.
     """
-    out = run_folder(spark, "registry_stream")
+    out = _stable_table(spark, folder, "registry_stream")
     query = start_registry_stream(
         spark, folder, f"{out}/persons", f"{out}/checkpoint", file_glob="registry_persons.parquet"
     )
@@ -293,7 +295,7 @@ def apply_point_fixes(spark: SparkSession, folder: str) -> DataFrame:
 
 def point_fix_stream_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the manual fixes into an append-only log; apply the log on read."""
-    out = run_folder(spark, "fix_stream")
+    out = _stable_table(spark, folder, "fix_stream")
     query = start_fix_stream(spark, folder, f"{out}/fix_log", f"{out}/checkpoint", file_glob="point_fixes.parquet")
     query.awaitTermination()
     return G.apply_point_fixes(read_points(spark, folder), read_stream_table(spark, f"{out}/fix_log", POINT_FIXES))
