@@ -62,3 +62,14 @@ def test_dense_number_follows_global_order(spark):
     assert sorted(r["n"] for r in numbered) == list(range(1, 501))
     ordered = [(r["k"], r["v"]) for r in sorted(numbered, key=lambda r: r["n"])]
     assert ordered == sorted(rows, key=lambda t: (t[0] is not None, t[0] or 0, t[1]))
+
+
+def test_heavy_null_key_is_spread_over_tasks(spark):
+    # 2000 x 500 rows share the null key: one million pairs.
+    left = spark.range(2000).selectExpr("CAST(NULL AS BIGINT) AS k", "id AS lv")
+    right = spark.range(500).selectExpr("CAST(NULL AS BIGINT) AS k", "id + 100000 AS rv")
+    joined = salted_full_outer_join(left, right, "k", left_spread="lv", pairs_per_task=50_000)
+    per_task = joined.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    total = sum(r["count"] for r in per_task)
+    assert total == 2000 * 500
+    assert max(r["count"] for r in per_task) < total / 2
