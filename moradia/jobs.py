@@ -440,6 +440,15 @@ def settlement_layer(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def settlement_layer_by_outline(spark: SparkSession, folder: str) -> DataFrame:
+    """Map layer where each outline row keeps its own report values (no summing by name)."""
+    study = Study(spark, folder, "layer_by_outline")
+    layer = Y.settlement_layer_by_outline(study.placed, study.outlines)
+    path = study.path("settlement_layer_by_outline")
+    write_spatial_parquet(layer, path, "geometry", SRID_UTM23S)
+    return spark.read.parquet(path)
+
+
 def problem_combinations(spark: SparkSession, folder: str) -> DataFrame:
     """Units per combination of failed indicators; writes the ranked CSV."""
     study = Study(spark, folder, "combinations")

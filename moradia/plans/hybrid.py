@@ -130,7 +130,7 @@ def place_units(placed_detailed: DataFrame) -> DataFrame:
     return placed_detailed.select(*PLACED_COLUMNS)
 
 
-def settlement_estimates(placed: DataFrame, outlines: DataFrame) -> DataFrame:
+def settlement_estimates(placed: DataFrame, outlines: DataFrame, keep: tuple = ()) -> DataFrame:
     """Per outline row: registry counts inside, territorial and hybrid estimates.
 
     N counts inside rows with a need class, H those in deficit, matched on the
@@ -145,13 +145,14 @@ def settlement_estimates(placed: DataFrame, outlines: DataFrame) -> DataFrame:
             F.count_if(F.col("need_class") == CLASS_DEFICIT).alias("registry_deficit"),
         )
     )
-    est = outlines.select(*SETTLEMENT_ATTRS).join(counts, "settlement", "left")
+    est = outlines.select(*SETTLEMENT_ATTRS, *keep).join(counts, "settlement", "left")
     dwellings = F.coalesce(F.col("dwellings"), F.lit(0))
     t = ceil_share(dwellings, F.coalesce(F.col("removal_pct"), F.lit(0.0)))
     n = F.coalesce(F.col("registry_units"), F.lit(0)).cast("bigint")
     h = F.coalesce(F.col("registry_deficit"), F.lit(0)).cast("bigint")
     est = est.select(
         *SETTLEMENT_ATTRS,
+        *keep,
         n.alias("registry_units"),
         h.alias("registry_deficit"),
         t.alias("territorial_deficit"),
@@ -291,7 +292,8 @@ def settlement_report_wide(placed: DataFrame, estimates: DataFrame, zero_without
     cols["deficit"] = F.col("hybrid_deficit").cast("bigint")
     cols["i00"] = (F.coalesce(F.col("dwellings"), F.lit(0)) - F.col("hybrid_deficit")).cast("bigint")
     cols["inadequacy"] = F.col("hybrid_inadequacy").cast("bigint")
-    return wide.withColumns(cols).select("settlement", "dwellings", "removal_pct", *REPORT_CODES)
+    extra = [c for c in estimates.columns if c in ("geometry", "outline_id")]
+    return wide.withColumns(cols).select("settlement", "dwellings", "removal_pct", *extra, *REPORT_CODES)
 
 
 def settlement_report(placed: DataFrame, estimates: DataFrame, zero_without_inadequacy: bool = True) -> DataFrame:
@@ -322,6 +324,21 @@ def settlement_layer(report: DataFrame, outlines: DataFrame) -> DataFrame:
     )
 
 
+def settlement_layer_by_outline(placed: DataFrame, outlines: DataFrame, zero_without_inadequacy: bool = True) -> DataFrame:
+    """Each outline row with its own 20 report values as columns.
+
+    Unlike :func:`settlement_layer`, outline rows sharing a name are not
+    summed: each keeps its own removals, reconciled deficit and remainder,
+    while the indicator counts (by name) are the same on both.
+    """
+    estimates = settlement_estimates(placed, outlines, keep=("geometry",))
+    wide = settlement_report_wide(placed, estimates, zero_without_inadequacy)
+    return wide.select(
+        "settlement", "dwellings", "removal_pct", "geometry", *REPORT_CODES,
+        (F.col("deficit") + F.col("inadequacy")).alias("total"),
+    )
+
+
 def problem_combinations(placed: DataFrame) -> DataFrame:
     """Placed rows per (location, signature of failed codes), most frequent first."""
     signed = placed.select("location", problem_signature(CODES, INDICATOR_COLS).alias("signature"))

@@ -196,3 +196,10 @@ def test_classes_partition_units(study):
     scored = study["scored"]
     assert scored.where(F.col("need_class").isNull()).count() == 0
     assert scored.groupBy("need_class").count().agg(F.sum("count")).first()[0] == scored.count()
+
+
+def test_layer_by_outline_equals_layer_when_names_are_unique(study):
+    report = Y.settlement_report(study["placed"], study["estimates"])
+    summed = Y.settlement_layer(report, study["outlines"]).drop("geometry").collect()
+    own = Y.settlement_layer_by_outline(study["placed"], study["outlines"]).drop("geometry").collect()
+    assert sorted(map(tuple, summed)) == sorted(map(tuple, own))
