@@ -65,4 +65,5 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -56,6 +56,7 @@ def any_state(columns: Iterable, state: str = BAD) -> Column:
 
 
 def all_state(columns: Iterable, state: str = OK) -> Column:
+    """True when all of ``columns`` equal ``state`` (null if some are unknown and none differs)."""
     cols = [(_col(c) == F.lit(state)) for c in columns]
     out = cols[0]
     for c in cols[1:]:
@@ -97,6 +98,7 @@ def ceil_share(count, pct) -> Column:
 
 
 def round_half_even(value, places: int = 3) -> Column:
+    """Round half to even (banker's rounding), as the reports do."""
     return F.bround(_col(value), places)
 
 

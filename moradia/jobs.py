@@ -203,34 +203,42 @@ def registry_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def family_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct family rows (family code and 17 attributes); members who disagree give several rows."""
     return Study(spark, folder).families
 
 
 def homeless_units(spark: SparkSession, folder: str) -> DataFrame:
+    """One homelessness unit (ID7) per family code with a member living on the street."""
     return H.homeless_units(read_persons(spark, folder))
 
 
 def cohabitation_units(spark: SparkSession, folder: str) -> DataFrame:
+    """One unit per additional family sharing a dwelling (ID1..ID3), per family row."""
     return H.cohabitation_units(Study(spark, folder).families)
 
 
 def need_units(spark: SparkSession, folder: str) -> DataFrame:
+    """All housing-need units, numbered 1..N: family rows, then ID7, ID1, ID2, ID3."""
     return Study(spark, folder).units
 
 
 def score_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unit with its 16 indicator states, both roll-ups and its need class."""
     return H.score_units(Study(spark, folder).units)
 
 
 def need_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Deficit and inadequacy roll-ups and the need class of every unit."""
     return H.need_class(score_units(spark, folder))
 
 
 def policy_cascade(spark: SparkSession, folder: str) -> DataFrame:
+    """The first housing policy answering each unit's problems, whatever its location."""
     return H.policy_cascade(score_units(spark, folder))
 
 
 def shared_lot_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each family row's address complement marks a flat, shared lot or annex."""
     return H.shared_lot_flag(Study(spark, folder).families)
 
 
@@ -282,14 +290,17 @@ def household_needs_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def family_code_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """The geocoder's text family codes read as bigint family codes (null when unreadable)."""
     return G.normalize_family_codes(read_points(spark, folder))
 
 
 def geocode_key_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Geocoded points whose family code cannot be read, so they never match the registry."""
     return G.geocode_key_rejects(read_points(spark, folder))
 
 
 def apply_point_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrected points: manual fixes replace every geocoded point of their family."""
     return G.apply_point_fixes(read_points(spark, folder), read_fixes(spark, folder))
 
 
@@ -302,15 +313,18 @@ def point_fix_stream_apply(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def multi_point_families(spark: SparkSession, folder: str) -> DataFrame:
+    """Families with two or more corrected points (placement is decided per family)."""
     return G.multi_point_families(apply_point_fixes(spark, folder))
 
 
 def families_without_point(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry families left without any corrected point; they count as outside."""
     study = Study(spark, folder)
     return G.families_without_point(study.families, study.corrected)
 
 
 def points_without_family(spark: SparkSession, folder: str) -> DataFrame:
+    """Corrected points whose family code has no registry row; they count in no report."""
     study = Study(spark, folder)
     return G.points_without_family(study.corrected, study.persons)
 
@@ -328,6 +342,7 @@ def locate_families(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def territorial_by_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Per outline row, the dwellings planned for removal and those that remain."""
     return TT.territorial_by_settlement(read_outlines(spark, folder))
 
 
@@ -339,10 +354,12 @@ def territorial_estimate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reproject_outlines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every outline vertex with its part, ring and vertex index in longitude/latitude."""
     return TT.outline_vertices(read_outlines(spark, folder))
 
 
 def settlement_name_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Naming problems of settlement outlines: repeated, null, blank edges, case clashes."""
     return TT.settlement_name_check(read_outlines(spark, folder))
 
 
@@ -358,14 +375,17 @@ def regional_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def point_in_settlement(spark: SparkSession, folder: str) -> DataFrame:
+    """Each corrected point with every settlement outline containing it (boundary inside)."""
     return Y.point_in_settlement(apply_point_fixes(spark, folder), read_outlines(spark, folder))
 
 
 def place_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Units tagged inside each containing outline, or outside with a housing policy."""
     return Study(spark, folder, "place").placed
 
 
 def settlement_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per outline row: registry counts inside, removals, and the reconciled estimates."""
     return Study(spark, folder, "estimates").estimates
 
 
@@ -391,15 +411,18 @@ def hybrid_estimate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inside_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Component table inside settlements, with removal and dwelling rows per outline."""
     study = Study(spark, folder, "inside")
     return Y.inside_summary(study.placed, study.estimates)
 
 
 def outside_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Component table outside all settlements: failing counts and shares."""
     return Y.outside_summary(Study(spark, folder, "outside").placed)
 
 
 def settlement_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 report values of each settlement, one block per outline row."""
     return Study(spark, folder, "report").report
 
 
@@ -460,28 +483,34 @@ def problem_combinations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def settlement_class_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Inside units per settlement name by need class."""
     study = Study(spark, folder, "class_counts")
     return Y.settlement_class_counts(study.placed, study.outlines)
 
 
 def outside_class_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Outside units by need class, including points without a registry row."""
     return Y.outside_class_counts(Study(spark, folder, "outside_counts").placed)
 
 
 def policy_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Outside units by housing policy, including those with no policy."""
     return Y.policy_counts(Study(spark, folder, "policies").placed)
 
 
 def settlement_has_inadequacy(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each settlement holds a unit classed as inadequacy (gates its D counts)."""
     study = Study(spark, folder, "has_inadequacy")
     return Y.settlement_has_inadequacy(study.placed, study.outlines)
 
 
 def families_outside_settlements(spark: SparkSession, folder: str) -> DataFrame:
+    """Families (with or without a point) that have no unit inside any settlement."""
     return Y.families_outside_settlements(Study(spark, folder, "outside_families").placed)
 
 
 def overlap_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Located rows counted in two or more outlines because the outlines overlap."""
     return Y.overlap_units(Study(spark, folder, "overlap").placed_detailed)
 
 
@@ -489,13 +518,16 @@ def overlap_units(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def registry_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls and unknown category values per registry column."""
     return Q.registry_quality_profile(read_persons(spark, folder))
 
 
 def family_member_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Families whose members disagree on attributes, with their number of variants."""
     return Q.family_member_conflicts(Study(spark, folder).families)
 
 
 def duplicate_person_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Person rows delivered more than once, with their number of copies."""
     return Q.duplicate_person_rows(read_persons(spark, folder))
 

@@ -27,6 +27,7 @@ def geocode_key_rejects(points: DataFrame) -> DataFrame:
 
 
 def geocoded_points(points: DataFrame) -> DataFrame:
+    """Geocoder points as (family_id, x, y, source='geocode'); null geometry gives null x, y."""
     return points.select(
         family_code_to_id(F.col("family_code")).alias("family_id"),
         F.col("geometry.x").alias("x"),
@@ -36,6 +37,7 @@ def geocoded_points(points: DataFrame) -> DataFrame:
 
 
 def fix_points(fixes: DataFrame) -> DataFrame:
+    """Manual fixes as (family_id, x=lon, y=lat, source='fix')."""
     return fixes.select(
         "family_id", F.col("lon").alias("x"), F.col("lat").alias("y"), F.lit(SOURCE_FIX).alias("source")
     )

@@ -194,12 +194,14 @@ def with_indicators(units: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFra
 
 
 def rollup_columns() -> dict:
+    """Deficit and inadequacy roll-ups: BAD if any of their indicators is BAD, else OK."""
     deficit = F.when(any_state(D_COLS, BAD), F.lit(BAD)).otherwise(F.lit(OK))
     inadequacy = F.when(any_state(I_COLS, BAD), F.lit(BAD)).otherwise(F.lit(OK))
     return {"deficit": deficit, "inadequacy": inadequacy}
 
 
 def need_class_column() -> Column:
+    """Déficit if the deficit roll-up is BAD, else Inadequação if inadequacy is, else Adequado."""
     return (
         F.when(F.col("deficit") == BAD, F.lit(CLASS_DEFICIT))
         .when(F.col("inadequacy") == BAD, F.lit(CLASS_INADEQUACY))
@@ -258,6 +260,7 @@ def unit_indicator(units: DataFrame, code: str, rules: RuleSet = DEFAULT_RULES)
 
 
 def need_class(scored: DataFrame) -> DataFrame:
+    """(unit_id, family_id, unit_kind, deficit, inadequacy, need_class) per scored unit."""
     return scored.select("unit_id", "family_id", "unit_kind", "deficit", "inadequacy", "need_class")
 
 
@@ -275,6 +278,7 @@ def policy_column() -> Column:
 
 
 def policy_cascade(scored: DataFrame) -> DataFrame:
+    """(unit_id, family_id, unit_kind, need_class, policy) per scored unit."""
     return scored.select("unit_id", "family_id", "unit_kind", "need_class", policy_column().alias("policy"))
 
 

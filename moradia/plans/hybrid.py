@@ -127,6 +127,7 @@ def units_with_placements(scored: DataFrame, placements: DataFrame) -> DataFrame
 
 
 def place_units(placed_detailed: DataFrame) -> DataFrame:
+    """The placed rows without the internal unit key, point source and outline id."""
     return placed_detailed.select(*PLACED_COLUMNS)
 
 
@@ -370,6 +371,7 @@ def settlement_class_counts(placed: DataFrame, outlines: DataFrame) -> DataFrame
 
 
 def settlement_has_inadequacy(placed: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Per settlement name, whether any inside unit is classed as inadequacy."""
     flags = (
         placed.where(F.col("location") == INSIDE)
         .groupBy("settlement")

@@ -9,6 +9,7 @@ from moradia.schema import TABLE_SCHEMAS
 
 
 def table_path(folder: str, name: str) -> str:
+    """``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -19,18 +20,22 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: T.StructType
 
 
 def read_persons(spark: SparkSession, folder: str) -> DataFrame:
+    """The person-level registry with its declared schema."""
     return read_table(spark, folder, "registry_persons")
 
 
 def read_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The geocoded family points with their declared schema."""
     return read_table(spark, folder, "family_points")
 
 
 def read_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """The manual point fixes with their declared schema."""
     return read_table(spark, folder, "point_fixes")
 
 
 def read_outlines(spark: SparkSession, folder: str) -> DataFrame:
+    """The settlement outlines with their declared schema."""
     return read_table(spark, folder, "settlement_outlines")
 
 
