@@ -54,14 +54,14 @@ def _text_schema(schema: T.StructType) -> T.StructType:
 
 
 def write_regional_csv(df: DataFrame, path: str, single_file: bool = False, encoding: str = "UTF-8") -> None:
-    """Write ``df`` in the regional dialect, replacing earlier output.
+    """Write ``df`` in the regional dialect to a new folder (existing data is never replaced).
 
     ``single_file`` is for small reports only (it funnels rows through one task).
     """
     out = _to_regional_text(df)
     if single_file:
         out = out.coalesce(1)
-    out.write.mode("overwrite").options(**{**REGIONAL_DIALECT, "encoding": encoding}).csv(path)
+    out.write.mode("errorifexists").options(**{**REGIONAL_DIALECT, "encoding": encoding}).csv(path)
 
 
 def read_regional_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8") -> DataFrame:
@@ -83,7 +83,7 @@ def write_partitioned_csv(df: DataFrame, path: str, key: str) -> None:
     folder gets files from one task.
     """
     out = _to_regional_text(df.repartition(key))
-    out.write.mode("overwrite").partitionBy(key).options(**REGIONAL_DIALECT).csv(path)
+    out.write.mode("errorifexists").partitionBy(key).options(**REGIONAL_DIALECT).csv(path)
 
 
 def read_partitioned_csv(spark: SparkSession, path: str, schema: T.StructType, key: str) -> DataFrame:

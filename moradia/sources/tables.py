@@ -40,10 +40,12 @@ def read_outlines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet, replacing any earlier table, and read it back.
+    """Write ``df`` as Parquet to a new location and read it back.
+
+    The write refuses to replace existing data; callers pass a fresh folder.
 
     Reading the written files back cuts the lineage: later steps start from
     the stored table instead of recomputing it, also after a lost executor.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
