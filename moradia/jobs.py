@@ -531,3 +531,8 @@ def duplicate_person_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Person rows delivered more than once, with their number of copies."""
     return Q.duplicate_person_rows(read_persons(spark, folder))
 
+
+
+def registry_update_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source workbook, person rows updated after the extract's cut-off."""
+    return Q.registry_update_lag(read_persons(spark, folder))

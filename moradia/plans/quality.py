@@ -1,11 +1,11 @@
-"""Registry quality checks: unknown categories, conflicting members, copies."""
+"""Registry quality checks: unknown categories, conflicting members, copies, late updates."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moradia.rules import DEFAULT_RULES, RuleSet
+from moradia.rules import DEFAULT_RULES, EXTRACT_CUTOFF, RuleSet
 
 PROFILED_COLUMNS = (
     "area_type",
@@ -54,3 +54,22 @@ def duplicate_person_rows(persons: DataFrame) -> DataFrame:
     """
     grouped = persons.groupBy(*persons.columns).agg(F.count(F.lit(1)).alias("copies"))
     return grouped.where(F.col("copies") >= 2).select("person_id", "family_id", "source_file", "copies")
+
+
+def registry_update_lag(persons: DataFrame, cutoff: str = EXTRACT_CUTOFF) -> DataFrame:
+    """Per source file: rows, rows updated at or after ``cutoff``, and when.
+
+    Late rows describe a family as it was after the extract was taken, so a
+    data team decides per workbook whether they belong to the study. Copies
+    of a row count once per delivery, as they arrive. Each task reduces its
+    rows to one partial row per file before the shuffle, so a workbook
+    holding a large share of the registry does not load one task.
+    """
+    late = F.col("updated_at") >= F.to_timestamp(F.lit(cutoff))
+    return persons.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(late).alias("late_rows"),
+        F.count_distinct(F.when(late, F.col("family_id"))).alias("late_families"),
+        F.min(F.when(late, F.col("updated_at"))).alias("first_late_update"),
+        F.max("updated_at").alias("last_update"),
+    )

@@ -73,6 +73,10 @@ POLICY_RENT_SUPPORT = "3 - Políticas de Apoio à Locação"
 POLICY_URBAN = "4 - Melhorias Urbanas"
 POLICIES = (POLICY_PROVISION, POLICY_IMPROVEMENT, POLICY_RENT_SUPPORT, POLICY_URBAN)
 
+# The registry extract is of August 2020: a person row updated at or after this
+# instant (session time zone) was changed after the extract was taken.
+EXTRACT_CUTOFF = "2020-09-01 00:00:00"
+
 # Hybrid summary component names.
 HYBRID_DEFICIT = "Déficit Híbrido"
 HYBRID_INADEQUACY = "Inadequação Híbrido"
