@@ -44,7 +44,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach. Only when
-    it is unset (a local run or a test) is a fresh local folder created and set.
+    it is unset in a local-mode session (a local run or a test) is a fresh
+    local folder created and set; a cluster session without it is refused,
+    since a folder on the driver's disk is not visible to the executors.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -55,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     existing = sc.getCheckpointDir()
     if existing:
         return existing.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to shared storage reachable by every executor")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="moradia-checkpoint-"))
     return sc.getCheckpointDir().rstrip("/")
 

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 from moradia.sources.regional_csv import read_partitioned_csv, read_regional_csv, write_partitioned_csv, write_regional_csv
 from moradia.sources.spatial_parquet import geometry_srid, read_spatial_parquet, write_spatial_parquet
 
@@ -37,3 +39,39 @@ def test_spatial_parquet_keeps_srid(spark, scratch):
     df = spark.createDataFrame([({"x": 1.0, "y": 2.0},)], "geometry struct<x: double, y: double>")
     write_spatial_parquet(df, f"{scratch}/pts", "geometry", 4326)
     assert geometry_srid(read_spatial_parquet(spark, f"{scratch}/pts"), "geometry") == 4326
+
+
+class _Context:
+    def __init__(self, master):
+        self.master = master
+
+    def getCheckpointDir(self):
+        return None
+
+
+class _Conf:
+    def get(self, key, default=None):
+        return default
+
+
+class _Session:
+    """A stand-in session with no checkpoint folder set."""
+
+    def __init__(self, master):
+        self.sparkContext = _Context(master)
+        self.conf = _Conf()
+
+
+def test_cluster_session_without_checkpoint_dir_is_refused():
+    from moradia.config import checkpoint_root
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(_Session("spark://cluster:7077"))
+
+
+def test_checkpoint_root_follows_the_session_setting(spark):
+    from moradia.config import checkpoint_root, run_folder
+
+    root = checkpoint_root(spark)
+    first, second = run_folder(spark, "job"), run_folder(spark, "job")
+    assert first.startswith(root) and second.startswith(root) and first != second
