@@ -1,4 +1,4 @@
-"""Sources and sinks: declared-schema table readers, regional CSV, spatial Parquet."""
+"""Sources and sinks: declared-schema table readers, workbooks, regional CSV, spatial Parquet."""
 
 from moradia.sources.regional_csv import (
     REGIONAL_DIALECT,
@@ -9,6 +9,7 @@ from moradia.sources.regional_csv import (
 )
 from moradia.sources.spatial_parquet import read_spatial_parquet, write_spatial_parquet
 from moradia.sources.tables import read_fixes, read_outlines, read_persons, read_points, read_table, write_table
+from moradia.sources.workbook import read_workbooks
 
 __all__ = [
     "REGIONAL_DIALECT",
@@ -20,6 +21,7 @@ __all__ = [
     "read_regional_csv",
     "read_spatial_parquet",
     "read_table",
+    "read_workbooks",
     "write_partitioned_csv",
     "write_regional_csv",
     "write_spatial_parquet",
