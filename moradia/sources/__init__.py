@@ -1,4 +1,4 @@
-"""Sources and sinks: declared-schema table readers, workbooks, regional CSV, spatial Parquet."""
+"""Sources and sinks: declared-schema table readers, workbooks, shapefiles, regional CSV, spatial Parquet."""
 
 from moradia.sources.regional_csv import (
     REGIONAL_DIALECT,
@@ -7,6 +7,7 @@ from moradia.sources.regional_csv import (
     write_partitioned_csv,
     write_regional_csv,
 )
+from moradia.sources.shapefile import read_shapefiles
 from moradia.sources.spatial_parquet import read_spatial_parquet, write_spatial_parquet
 from moradia.sources.tables import read_fixes, read_outlines, read_persons, read_points, read_table, write_table
 from moradia.sources.workbook import read_workbooks
@@ -19,6 +20,7 @@ __all__ = [
     "read_persons",
     "read_points",
     "read_regional_csv",
+    "read_shapefiles",
     "read_spatial_parquet",
     "read_table",
     "read_workbooks",
