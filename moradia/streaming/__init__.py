@@ -1,5 +1,17 @@
 """Structured Streaming jobs: registry extracts and manual point fixes as they land."""
 
-from moradia.streaming.ingest import ingest_registry, ingest_registry_workbooks, start_fix_stream, start_registry_stream
+from moradia.streaming.ingest import (
+    ingest_registry,
+    ingest_registry_workbooks,
+    start_fix_stream,
+    start_registry_stream,
+    start_registry_workbook_stream,
+)
 
-__all__ = ["ingest_registry", "ingest_registry_workbooks", "start_fix_stream", "start_registry_stream"]
+__all__ = [
+    "ingest_registry",
+    "ingest_registry_workbooks",
+    "start_fix_stream",
+    "start_registry_stream",
+    "start_registry_workbook_stream",
+]
