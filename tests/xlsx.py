@@ -33,7 +33,7 @@ def _ref(col: int, row: int) -> str:
     return f"{letters}{row}"
 
 
-def write_xlsx(path: str, rows: list[list], inline: bool = False, sheet_name: str = "Plan1") -> None:
+def write_xlsx(path: str, rows: list[list], inline: bool = False, sheet_name: str = "Plan1", date1904: bool = False) -> None:
     strings: dict[str, int] = {}
     out_rows = []
     for r, row in enumerate(rows, start=1):
@@ -59,7 +59,9 @@ def write_xlsx(path: str, rows: list[list], inline: bool = False, sheet_name: st
     shared = "".join(f'<si><t xml:space="preserve">{escape(s)}</t></si>' for s in strings)
     sst = f'<?xml version="1.0" encoding="UTF-8"?><sst {_NS} count="{len(strings)}" uniqueCount="{len(strings)}">{shared}</sst>'
     book = (
-        f'<?xml version="1.0" encoding="UTF-8"?><workbook {_NS} {_R_NS}><sheets>'
+        f'<?xml version="1.0" encoding="UTF-8"?><workbook {_NS} {_R_NS}>'
+        + ('<workbookPr date1904="1"/>' if date1904 else "")
+        + "<sheets>"
         f'<sheet name="{sheet_name}" sheetId="1" r:id="rId1"/></sheets></workbook>'
     )
     rels = (
