@@ -509,6 +509,11 @@ def families_outside_settlements(spark: SparkSession, folder: str) -> DataFrame:
     return Y.families_outside_settlements(Study(spark, folder, "outside_families").placed)
 
 
+def placement_by_match_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per point source and geocoder match level: points, points inside settlements, share inside."""
+    return Y.placement_by_match_quality(read_points(spark, folder), read_fixes(spark, folder), read_outlines(spark, folder))
+
+
 def overlap_units(spark: SparkSession, folder: str) -> DataFrame:
     """Located rows counted in two or more outlines because the outlines overlap."""
     return Y.overlap_units(Study(spark, folder, "overlap").placed_detailed)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moradia.functions.expressions import ceil_share, problem_signature, share
-from moradia.operators.joins import null_safe_anti, salted_full_outer_join
+from moradia.operators.joins import keyed_override, null_safe_anti, salted_full_outer_join
 from moradia.operators.spatial import points_in_outlines
+from moradia.functions.expressions import family_code_to_id
 from moradia.plans.household import D_COLS, I_COLS, INDICATOR_COLS, policy_column, with_component
 from moradia.plans.territorial import outlines_lonlat
 from moradia.rules import (
@@ -427,3 +428,51 @@ def overlap_units(placed_detailed: DataFrame) -> DataFrame:
         "__copies", F.explode(F.array_repeat(F.lit(1), (F.col("__rows") / F.col("n_settlements")).cast("int")))
     )
     return multi.select("family_id", "unit_kind", "x", "y", F.col("n_settlements").cast("bigint"))
+
+
+def placement_by_match_quality(
+    points: DataFrame, fixes: DataFrame, outlines: DataFrame, cell: float | None = None, reproject: bool = True
+) -> DataFrame:
+    """How precise the points are that decide placement, per source and match level.
+
+    Corrected points are built as by :func:`moradia.plans.geocode.apply_point_fixes`
+    but keep the geocoder's match level (null for manual fixes). Per
+    (source, match_quality): points, the points inside at least one
+    settlement outline, the containment pairs and the share of points inside
+    (half-even, 3 places). A coarse match (a district or street centroid) that
+    lands inside a settlement places a family by accident, so a large inside
+    share at a coarse level calls for manual fixes.
+
+    Each point gets a row number in its task before the spatial join; the
+    per-point count of containing outlines is grouped by it, so repeated
+    points stay separate, and the report joins two small aggregates.
+    """
+    geocoded = points.select(
+        family_code_to_id(F.col("family_code")).alias("family_id"),
+        F.col("geometry.x").alias("x"),
+        F.col("geometry.y").alias("y"),
+        F.lit("geocode").alias("source"),
+        F.col("match_quality"),
+    )
+    fixed = fixes.select(
+        "family_id", F.col("lon").alias("x"), F.col("lat").alias("y"), F.lit("fix").alias("source"),
+        F.lit(None).cast("string").alias("match_quality"),
+    )
+    corrected = keyed_override(geocoded, fixed, "family_id").withColumn("__pid", F.monotonically_increasing_id())
+    keys = ["source", "match_quality"]
+    totals = corrected.groupBy(*keys).agg(F.count(F.lit(1)).alias("points"))
+    pairs = points_in_outlines(corrected, _in_lonlat(with_outline_id(outlines), reproject), cell=cell, keep=["outline_id"])
+    per_point = pairs.groupBy("__pid", *keys).agg(F.count(F.lit(1)).alias("__n"))
+    inside = per_point.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("inside_points"), F.sum("__n").alias("containment_pairs")
+    ).withColumnsRenamed({"source": "__s", "match_quality": "__q"})
+    joined = totals.join(
+        inside, (totals["source"] == inside["__s"]) & totals["match_quality"].eqNullSafe(inside["__q"]), "left"
+    )
+    return joined.select(
+        *keys,
+        F.col("points").cast("bigint").alias("points"),
+        F.coalesce(F.col("inside_points"), F.lit(0)).cast("bigint").alias("inside_points"),
+        F.coalesce(F.col("containment_pairs"), F.lit(0)).cast("bigint").alias("containment_pairs"),
+        share(F.coalesce(F.col("inside_points"), F.lit(0)), "points").alias("inside_share"),
+    )
