@@ -493,6 +493,11 @@ def outside_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     return Y.outside_class_counts(Study(spark, folder, "outside_counts").placed)
 
 
+def need_class_by_unit_kind(spark: SparkSession, folder: str) -> DataFrame:
+    """Placed rows by location, unit kind and need class."""
+    return Y.need_class_by_unit_kind(Study(spark, folder, "unit_kinds").placed)
+
+
 def policy_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Outside units by housing policy, including those with no policy."""
     return Y.policy_counts(Study(spark, folder, "policies").placed)

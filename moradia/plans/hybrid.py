@@ -350,6 +350,18 @@ def problem_combinations(placed: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("n"), "location", "signature")
 
 
+def need_class_by_unit_kind(placed: DataFrame) -> DataFrame:
+    """Placed rows per (location, unit kind, need class).
+
+    Splits deficit and inadequacy by where the need comes from: the family's
+    own dwelling (ID0), a homeless family (ID7) or an additional family sharing
+    a dwelling (ID1..ID3). Inside rows count once per containing outline, as in
+    the placed units; points without a registry row form the group with null
+    kind and class. One grouped aggregate with a partial per task.
+    """
+    return placed.groupBy("location", "unit_kind", "need_class").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+
+
 def _distinct_names(outlines: DataFrame) -> DataFrame:
     return outlines.select("settlement").distinct()
 

@@ -203,3 +203,13 @@ def test_layer_by_outline_equals_layer_when_names_are_unique(study):
     summed = Y.settlement_layer(report, study["outlines"]).drop("geometry").collect()
     own = Y.settlement_layer_by_outline(study["placed"], study["outlines"]).drop("geometry").collect()
     assert sorted(map(tuple, summed)) == sorted(map(tuple, own))
+
+
+def test_need_class_by_unit_kind_partitions_placed_rows(study):
+    placed = study["placed"].collect()
+    got = {(r["location"], r["unit_kind"], r["need_class"]): r["n"] for r in Y.need_class_by_unit_kind(study["placed"]).collect()}
+    want: dict = {}
+    for r in placed:
+        key = (r["location"], r["unit_kind"], r["need_class"])
+        want[key] = want.get(key, 0) + 1
+    assert got == want and sum(got.values()) == len(placed)
