@@ -134,12 +134,21 @@ class Study:
 
     @property
     def placed_detailed(self) -> DataFrame:
-        return self._get(
-            "placed_detailed",
-            lambda: write_table(
-                Y.units_with_placements(self.placement_units, self.placements), self.path("placed_units")
-            ),
-        )
+        return self._get("placed_detailed", self._build_placed_detailed)
+
+    def _build_placed_detailed(self) -> DataFrame:
+        """Join units to placements, building the two inputs side by side.
+
+        The registry side (family rows to scored placement units) and the
+        geocoding side (corrected points, containment pairs, placements) share
+        no table, so they are submitted from two threads and Spark runs their
+        jobs concurrently, filling slots one side leaves idle.
+        """
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            units = pool.submit(lambda: self.placement_units)
+            placements = self.placements
+            placement_units = units.result()
+        return write_table(Y.units_with_placements(placement_units, placements), self.path("placed_units"))
 
     @property
     def placed(self) -> DataFrame:
@@ -332,7 +341,12 @@ def points_without_family(spark: SparkSession, folder: str) -> DataFrame:
 def locate_families(spark: SparkSession, folder: str) -> DataFrame:
     """Scored units with their corrected points; writes the located units table."""
     study = Study(spark, folder, "locate")
-    located = G.locate_units(study.placement_units, study.corrected)
+    # The two inputs share no table: build them side by side (see Study.placed_detailed).
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        units = pool.submit(lambda: study.placement_units)
+        corrected = study.corrected
+        placement_units = units.result()
+    located = G.locate_units(placement_units, corrected)
     geo = located.withColumn("geometry", F.when(F.col("x").isNotNull() | F.col("y").isNotNull(), F.struct("x", "y")))
     write_spatial_parquet(geo, study.path("located_units"), "geometry", SRID_LONLAT)
     return study.spark.read.parquet(study.path("located_units")).select(*located.columns)
