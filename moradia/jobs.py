@@ -251,12 +251,33 @@ def shared_lot_flag(spark: SparkSession, folder: str) -> DataFrame:
     return H.shared_lot_flag(Study(spark, folder).families)
 
 
+# What each indicator flags, for the jobs' descriptions.
+INDICATOR_MEANING = {
+    "D01": "an improvised dwelling",
+    "D02": "walls of unsuitable material",
+    "D03": "a crowded flat or shared lot",
+    "D04": "an additional family sharing the dwelling",
+    "D05": "rent paid for a dwelling with a basic inadequacy",
+    "D06": "a single-room dwelling",
+    "D07": "a family living on the street",
+    "I01": "three or more persons per bedroom",
+    "I02": "no bathroom",
+    "I03": "an earth or scrap-wood floor",
+    "I04": "no piped water inside an urban dwelling",
+    "I05": "sewage to a pit, ditch, water body or elsewhere",
+    "I06": "an urban dwelling off the public water network",
+    "I07": "no metered electric lighting",
+    "I08": "uncollected refuse in an urban area",
+    "I09": "rent of 30 percent or more of income",
+}
+
+
 def _family_indicator(code: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
         return H.family_indicator(Study(spark, folder).families, code)
 
     job.__name__ = f"{code.lower()}_indicator"
-    job.__doc__ = f"State of indicator {code} for every family row, with the inputs it reads."
+    job.__doc__ = f"Indicator {code}, {INDICATOR_MEANING[code]}: its state for every family row, with the inputs it reads."
     return job
 
 
@@ -265,7 +286,7 @@ def _unit_indicator(code: str):
         return H.unit_indicator(Study(spark, folder).units, code)
 
     job.__name__ = f"{code.lower()}_indicator"
-    job.__doc__ = f"State of indicator {code} for every need unit."
+    job.__doc__ = f"Indicator {code}, {INDICATOR_MEANING[code]}: its state for every need unit."
     return job
 
 
