@@ -41,3 +41,21 @@ def test_household_report_is_one_aggregate(spark):
     for name in FORBIDDEN:
         assert name not in plan, name
     assert "Generate stack" in plan or "stack(" in plan
+
+
+def test_match_quality_report_keeps_the_spatial_hash_join(spark):
+    df = Y.placement_by_match_quality(golden.points(spark), golden.fixes(spark), golden.outlines(spark), reproject=False)
+    plan = _plan(df)
+    assert "__cell" in plan and "HashJoin" in plan
+    for name in FORBIDDEN:
+        assert name not in plan, name
+
+
+def test_workbook_reader_runs_python_only_in_its_arrow_map(spark, scratch):
+    from moradia.schema import PERSONS
+    from moradia.sources.workbook import read_workbooks
+
+    plan = _plan(read_workbooks(spark, scratch, PERSONS).where("person_id > 0").select("person_id"))
+    assert "MapInArrow" in plan
+    for name in ("BatchEvalPython", "ArrowEvalPython"):
+        assert name not in plan, name
