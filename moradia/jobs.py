@@ -424,6 +424,11 @@ def settlement_estimates(spark: SparkSession, folder: str) -> DataFrame:
     return Study(spark, folder, "estimates").estimates
 
 
+def registry_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per outline row, the share of surveyed dwellings the registry reaches."""
+    return Y.registry_coverage(Study(spark, folder, "coverage").estimates)
+
+
 def hybrid_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Flagship: hybrid deficit and inadequacy inside, outside and in total.
 

@@ -168,6 +168,18 @@ def settlement_estimates(placed: DataFrame, outlines: DataFrame, keep: tuple = (
     )
 
 
+def registry_coverage(estimates: DataFrame) -> DataFrame:
+    """Per outline row: registry units inside over surveyed dwellings.
+
+    A low share marks a settlement the registry barely reaches, where the
+    reconciled figures rest on the territorial survey. Half-even to 3 places;
+    null without a dwelling count or with zero dwellings.
+    """
+    return estimates.select(
+        "settlement", "dwellings", "registry_units", share("registry_units", "dwellings").alias("coverage")
+    )
+
+
 def hybrid_summary(placed: DataFrame, estimates: DataFrame) -> DataFrame:
     """Two rows: hybrid deficit and inadequacy inside, outside and in total.
 

@@ -40,3 +40,14 @@ def test_counts_per_source_and_match_level(spark):
         ("geocode", "street"): (1, 0, 0, 0.0),
         ("fix", None): (2, 1, 1, 0.5),
     }
+
+
+def test_registry_coverage_shares(spark):
+    # Made-up per-outline estimates: (settlement, dwellings, registry_units).
+    estimates = spark.createDataFrame(
+        [("a", 16, 8), ("b", 3, 1), ("c", 3, 2), ("d", 16, 1), ("e", None, 4), ("f", 0, 0), ("g", 5, 7)],
+        "settlement string, dwellings bigint, registry_units bigint",
+    )
+    got = {r["settlement"]: r["coverage"] for r in Y.registry_coverage(estimates).collect()}
+    # 1/16 = 0.0625 is a tie at three places and goes to the even 0.062.
+    assert got == {"a": 0.5, "b": 0.333, "c": 0.667, "d": 0.062, "e": None, "f": None, "g": 1.4}
