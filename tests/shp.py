@@ -66,14 +66,14 @@ def write_layer(folder: str, name: str, shape_type: int, fields, records, encodi
     with open(f"{folder}/{name}.shp", "wb") as f:
         f.write(header + content)
     record_len = 1 + sum(f[2] for f in fields)
-    dbf = struct.pack("<B3BIHH20x", 3, 120, 1, 1, len(records), 32 + 32 * len(fields) + 1, record_len)
+    parts = [struct.pack("<B3BIHH20x", 3, 120, 1, 1, len(records), 32 + 32 * len(fields) + 1, record_len)]
     for fname, kind, length, decimals in fields:
-        dbf += fname.encode("ascii").ljust(11, b"\0") + kind.encode("ascii") + b"\0" * 4 + bytes([length, decimals]) + b"\0" * 14
-    dbf += b"\r"
+        parts.append(fname.encode("ascii").ljust(11, b"\0") + kind.encode("ascii") + b"\0" * 4 + bytes([length, decimals]) + b"\0" * 14)
+    parts.append(b"\r")
     for _, values in records:
-        dbf += b" " + b"".join(_field_bytes(v, *f[1:], encoding) for v, f in zip(values, fields))
-    dbf += b"\x1a"
+        parts.append(b" " + b"".join(_field_bytes(v, *f[1:], encoding) for v, f in zip(values, fields)))
+    parts.append(b"\x1a")
     with open(f"{folder}/{name}.dbf", "wb") as f:
-        f.write(dbf)
+        f.write(b"".join(parts))
     with open(f"{folder}/{name}.cpg", "w") as f:
         f.write(encoding.upper())
