@@ -7,7 +7,7 @@ from moradia.sources.regional_csv import (
     write_partitioned_csv,
     write_regional_csv,
 )
-from moradia.sources.shapefile import read_shapefiles
+from moradia.sources.shapefile import read_outline_layers, read_shapefiles
 from moradia.sources.spatial_parquet import read_spatial_parquet, write_spatial_parquet
 from moradia.sources.tables import read_fixes, read_outlines, read_persons, read_points, read_table, write_table
 from moradia.sources.workbook import parse_workbooks, read_workbooks
@@ -16,6 +16,7 @@ __all__ = [
     "REGIONAL_DIALECT",
     "parse_workbooks",
     "read_fixes",
+    "read_outline_layers",
     "read_outlines",
     "read_partitioned_csv",
     "read_persons",
