@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moradia.llm.tables import cut
+from moradia.llm.tables import stored
 
 TRAINED_ROLE = "assistant"
 
@@ -56,12 +56,13 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
         .agg(F.min("row").alias("row"))
         .select("message_id", "row.*")
     )
-    rows = cut(rows)
+    rows = stored(rows, "messages")
     parents = rows.select(F.col("message_id").alias("known"))
-    steps = cut(
+    steps = stored(
         rows.where("parent_id != message_id")
         .join(parents, F.col("parent_id") == F.col("known"), "left_semi")
-        .select("message_id", F.col("parent_id").alias("up"))
+        .select("message_id", F.col("parent_id").alias("up")),
+        "reply-steps",
     )
     reach = rows.join(steps, "message_id", "left").select(
         "message_id",
@@ -72,7 +73,7 @@ def format_reply_trees(messages: DataFrame, branches: int = 1) -> DataFrame:
     )
     levels, open_before = [], None
     while True:
-        reach = cut(reach)
+        reach = stored(reach, "reply-reach")
         still_open = reach.where("up is not null").count()
         if not still_open or still_open == open_before:
             break

@@ -7,13 +7,14 @@ import sys
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from moradia.config import checkpoint_root, run_folder
+from moradia.config import run_folder
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a step as Parquet to the cluster's shared folder and read it back.
 
-    Later steps then start from files that survive the loss of an executor.
+    Later steps then start from files that survive the loss of an executor, and
+    of which Spark knows the size.
     """
     spark = df.sparkSession
     path = run_folder(spark, name)
@@ -21,15 +22,6 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def cut(df: DataFrame) -> DataFrame:
-    """Checkpoint a small step of an iteration in the shared folder.
-
-    Spark removes the files once the frame is no longer referenced.
-    """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
-
-
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The table of documents in a folder of tables."""
     return spark.read.parquet(f"{folder}/documents.parquet")
