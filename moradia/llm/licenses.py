@@ -98,10 +98,24 @@ def license_notices(docs: DataFrame, templates: DataFrame | None = None, contain
         .join(own_bands, ["band", "value"])
         .dropDuplicates(["doc_id", "window", "license"])
     )
-    share = F.size(F.array_intersect("values", "own")) / F.size("own")
+    found = retrieved.withColumn("matched", F.array_intersect("values", "own")).withColumn(
+        "containment", F.size("matched") / F.size("own")
+    )
+    found = (
+        found.where(F.col("containment") >= containment)
+        .groupBy("doc_id", "window", "first_word")
+        .agg(F.collect_list(F.struct("license", "containment", "matched")).alias("all"))
+    )
+    # Notices that differ in little (a version number) match the same words; the best one counts.
+    best = F.filter(
+        "all",
+        lambda x: ~F.exists(
+            "all", lambda y: (y["containment"] > x["containment"]) & F.arrays_overlap(x["matched"], y["matched"])
+        ),
+    )
     return (
-        retrieved.select("doc_id", "license", share.alias("containment"), "first_word")
-        .where(F.col("containment") >= containment)
+        found.select("doc_id", "first_word", F.explode(best).alias("x"))
+        .select("doc_id", "first_word", "x.license", "x.containment")
         .groupBy("doc_id", "license")
         .agg(F.max(F.struct("containment", (-F.col("first_word")).alias("place"))).alias("best"))
         .select("doc_id", "license", "best.containment", (-F.col("best.place")).cast("long").alias("first_word"))
