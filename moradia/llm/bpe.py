@@ -1,14 +1,9 @@
 """Byte-level BPE encoding and decoding with a given vocabulary.
 
 A text is split by the vocabulary's pattern, and each word's bytes are merged
-pair by pair, the lowest rank first, by a fold over an array of byte strings.
-The ranks are a literal in the query plan; as Spark searches a map from end to
-end, the literal is an array of small maps, picked by a checksum.
-
-Folding every occurrence of every word would repeat the same work, so the
-distinct words among the most frequent ones are folded once, and their ids are a
-second literal of fixed size. All other words are folded where they occur, with
-the same result. Decoding looks up each id's bytes and concatenates them.
+pair by pair, the lowest rank first. Within a task each distinct word is merged
+once; the ranks, of fixed size, are broadcast. Decoding concatenates the bytes
+of the ids.
 
 Defined results for odd rows: a null or empty text has no ids and decodes to
 empty bytes; ids outside the vocabulary decode to nothing. Repeated rows are
@@ -18,18 +13,23 @@ answered each time.
 from __future__ import annotations
 
 import base64
-import json
+import heapq
 import os
-from zlib import crc32
+from array import array
+from collections.abc import Iterator
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import regex
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moradia.llm.tables import documents
+from moradia.llm.tables import documents, ship_to_tasks
 
-# How texts are split before merging; (?U) gives \s its Unicode meaning in Java.
-PATTERN = r"""(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How texts are split before merging.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+MOST_KEPT_WORDS = 500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -38,101 +38,108 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def as_text(data: bytes) -> str:
-    """Bytes as a string of one character each, the form in which they are merged."""
-    return data.decode("latin-1")
-
-
-def lookup(values: dict[str, object], kind: str, buckets: int):
-    """A function that looks up a column of strings in a literal."""
-    maps: list[dict[str, object]] = [{} for _ in range(buckets)]
-    for key, value in values.items():
-        maps[crc32(key.encode()) % buckets][key] = value
-    literal = F.from_json(F.lit(json.dumps(maps)), f"array<map<string,{kind}>>")
-    return lambda key: F.try_element_at(F.get(literal, (F.crc32(key) % buckets).cast("int")), key)
-
+def merged(word: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
+    """The ids of a word: the neighbours of lowest rank are joined, the first ones first, until none can be."""
+    if word in ranks:
+        return (ranks[word],)
+    end = {i: i + 1 for i in range(len(word))}  # of the part that starts at i
+    start = {i + 1: i for i in range(len(word))}  # of the part that ends at i
+    pairs = [(ranks[word[i : i + 2]], i, i + 1, i + 2) for i in range(len(word) - 1) if word[i : i + 2] in ranks]
+    heapq.heapify(pairs)
+    while pairs:
+        _, left, middle, right = heapq.heappop(pairs)
+        if end.get(left) != middle or end.get(middle) != right:
+            continue  # one of the two has been joined with another part
+        del end[middle], start[middle]
+        end[left], start[right] = right, left
+        for a, b, c in ((start.get(left), left, right), (left, right, end.get(right))):
+            if a is not None and c is not None and word[a:c] in ranks:
+                heapq.heappush(pairs, (ranks[word[a:c]], a, b, c))
+    return tuple(ranks[word[i : end[i]]] for i in sorted(end))
 
-def let(value: Column, body) -> Column:
-    """body(value) with the value computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
 
+class WordIds(dict):
+    """Ids by word, made at the first use."""
 
-def merged(word: Column, rank) -> Column:
-    """The token ids of a word given as one character a byte."""
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
 
-    def step(parts: Column, _: Column) -> Column:
-        pairs = F.transform(parts, lambda part, at: rank(F.concat(part, F.get(parts, at + 1))))
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        if len(self) >= MOST_KEPT_WORDS:
+            self.clear()
+        self[word] = ids = merged(word.encode(), self.ranks)
+        return ids
 
-        def join_lowest(ranks: Column) -> Column:
-            at = F.array_position(ranks, F.array_min(ranks)).cast("int")
-            both = F.array(F.concat(F.get(parts, at - 1), F.get(parts, at)))
-            joined = F.concat(F.slice(parts, F.lit(1), at - 1), both, F.slice(parts, at + 2, F.size(parts)))
-            return F.when(F.array_min(ranks).isNull(), parts).otherwise(joined)
 
-        return let(pairs, join_lowest)
+def encode_texts(ranks):
+    """Task function: replaces the last column, the text, by its ids."""
 
-    letters = F.transform(F.sequence(F.lit(1), F.length(word)), lambda at: F.substring(word, at, F.lit(1)))
-    steps = F.sequence(F.lit(1), F.length(word))
-    return F.transform(F.aggregate(steps, letters, step), rank)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, ids_of = regex.compile(PATTERN), WordIds(ranks.value)
+        for batch in batches:
+            texts = batch.column(batch.num_columns - 1)
+            ids = [array("i", chain.from_iterable(map(ids_of.__getitem__, words.findall(t.as_py() or "")))) for t in texts]
+            ends = array("i", [0])
+            for own in ids:
+                ends.append(ends[-1] + len(own))
+            flat = array("i", chain.from_iterable(ids))
+            lists = pa.ListArray.from_arrays(
+                pa.Array.from_buffers(pa.int32(), len(ends), [None, pa.py_buffer(ends)]),
+                pa.Array.from_buffers(pa.int32(), len(flat), [None, pa.py_buffer(flat)]),
+            )
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], names=[*batch.schema.names[:-1], "ids"])
 
+    return run
 
-def words_of(text: Column) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PATTERN), F.lit(0))
 
+def decode_ids(ranks):
+    """Task function: appends the bytes of the last column, the ids."""
 
-def bytes_of(word: Column) -> Column:
-    return F.decode(F.encode(word, "UTF-8"), "ISO-8859-1")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = {rank: token for token, rank in ranks.value.items()}
+        for batch in batches:
+            lists = batch.column(batch.num_columns - 1)
+            texts = [b"".join([tokens.get(i, b"") for i in ids.values.to_pylist()] if ids.is_valid else []) for ids in lists]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], names=[*batch.schema.names, "decoded"])
 
+    return run
 
-def encoder(texts: DataFrame, ranks: dict[bytes, int], frequent: int = 1 << 16, sample: int = 20_000):
-    """A function from a column of texts to its token ids.
 
-    The ``frequent`` most frequent words of about ``sample`` texts are encoded
-    beforehand; this saves time and does not change any result.
-    """
-    rank = lookup({as_text(token): r for token, r in ranks.items()}, "int", 1 << 14)
-    share = min(1.0, sample / max(texts.count(), 1))
-    seen = (
-        texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-        .select(F.explode(words_of(F.col("text"))).alias("word"))
-        .groupBy("word")
-        .count()
-        .orderBy(F.desc("count"), "word")
-        .limit(frequent)
-        .select("word", merged(bytes_of(F.col("word")), rank).alias("ids"))
-        .collect()
-    )
-    known = lookup({r["word"]: r["ids"] for r in seen}, "array<int>", 1 << 14)
-
-    def encoded(text: Column) -> Column:
-        return F.flatten(F.transform(words_of(text), lambda word: F.coalesce(known(word), merged(bytes_of(word), rank))))
+def with_last(rows: DataFrame, last: str, added: str) -> tuple[DataFrame, str]:
+    """The rows with column ``last`` at the end and without ``added``, and the schema of the others."""
+    kept = [f for f in rows.schema if f.name.lower() not in (last, added)]
+    return rows.select(*(F.col(f"`{f.name}`") for f in kept), last), "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
 
-    return encoded
 
+def encoded(texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """The columns of ``texts`` with ids (array of int) in place of text."""
+    ship_to_tasks(__name__)
+    rows, schema = with_last(texts, "text", "ids")
+    return rows.mapInArrow(encode_texts(texts.sparkSession.sparkContext.broadcast(ranks)), schema + "ids array<int>")
 
-def decoder(ranks: dict[bytes, int]):
-    """A function from a column of token ids to the text's bytes."""
-    tokens = [base64.b64encode(token).decode() for token, _ in sorted(ranks.items(), key=lambda x: x[1])]
-    pieces = F.from_json(F.lit(json.dumps(tokens)), "array<binary>")
 
-    def decoded(ids: Column) -> Column:
-        return F.unhex(F.array_join(F.transform(ids, lambda i: F.hex(F.get(pieces, i))), ""))
+def decoded(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """The rows with column decoded: the bytes that their ids stand for."""
+    ship_to_tasks(__name__)
+    rows, schema = with_last(rows, "ids", "decoded")
+    return rows.mapInArrow(decode_ids(rows.sparkSession.sparkContext.broadcast(ranks)), schema + "ids array<int>, decoded binary")
 
-    return decoded
 
+def default_vocabulary() -> str:
+    """The rank file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
 
-def token_report(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
-    """Token counts and digests of every document, encoded and decoded again.
 
-    ``vocabulary`` is the path of a rank file; by default the one in the folder
-    that the environment variable TOKENIZER_DIR names.
-    """
-    ranks = read_ranks(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
-    docs = documents(spark, folder).select("doc_id", "text")
-    ids = docs.select("doc_id", encoder(docs, ranks)(F.col("text")).alias("ids"))
-    return ids.select(
-        "doc_id",
+def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Token count, and digests of ids and decoded bytes, in place of the text of each document."""
+    return decoded(encoded(docs, ranks), ranks).select(
+        *(F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("text", "n_tokens", "ids_sha256", "decoded_sha256")),
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(decoder(ranks)(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def token_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document, encoded and decoded again."""
+    return token_digests(documents(spark, folder).select("doc_id", "text"), read_ranks(default_vocabulary()))
