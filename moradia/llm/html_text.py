@@ -64,6 +64,8 @@ DOUBT = 0.1
 # The elements in which an article may begin; elsewhere a block mostly follows its parent.
 FRAME = frozenset(["root", "tag html", "tag body"])
 RAREST_CHANGE = 0.001
+# Below a block with one of the CUES, an article hardly ever begins.
+BELOW_CUE = ((1 - 1e-6, 1e-6), (0.5, 0.5))
 Node = tuple[int, tuple[str, ...], str]  # parent's place, features, text ("" for elements)
 
 
@@ -207,7 +209,10 @@ def article_texts(nodes: list[Node], potentials: dict[str, float]) -> list[str]:
     for kind in (nodes[0], (0, ("",), "")):
         yes = [potentials[edge_name(label, kind)] for label in (False, True)]
         edges[kind[1][0] in FRAME] = ((1 - yes[0], yes[0]), (1 - yes[1], yes[1]))
-    edge_of = [edges[nodes[max(parent, 0)][1][0] in FRAME] for parent, _, _ in nodes]
+    cued, edge_of = [False] * len(nodes), [edges[True]] * len(nodes)
+    for k, (parent, features, _) in enumerate(nodes[1:], 1):
+        cued[k] = cued[parent] or any(w in CUES for w in own_words(features))
+        edge_of[k] = BELOW_CUE if cued[parent] else edges[nodes[parent][1][0] in FRAME]
     own = []
     for _, features, _ in nodes:
         odds = math.exp(max(-30.0, min(30.0, sum(potentials.get(f, 0.0) for f in features))))

@@ -92,7 +92,7 @@ def shingle_hashes(words: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndar
     """
     counts = np.diff(rows)
     total = np.zeros(len(words), dtype=np.uint64)
-    for k in range(n):
+    for k in range(min(n, len(words))):
         # Words past a short row's end count as nothing, so they are masked below.
         total[: len(words) - k] += mixed(words[k:] + np.uint64(k + 1))
     row = np.repeat(np.arange(len(counts)), counts)
