@@ -34,7 +34,7 @@ from moradia.sources.regional_csv import (
 from moradia.sources.spatial_parquet import write_spatial_parquet
 from moradia.sources.tables import read_fixes, read_outlines, read_persons, read_points, write_table
 from moradia.streaming.ingest import ingest_registry as _ingest_registry
-from moradia.streaming.ingest import read_stream_table, start_fix_stream, start_registry_stream
+from moradia.streaming.ingest import read_stream_table, start_fix_stream, start_registry_stream, table_source
 
 
 class Study:
@@ -201,9 +201,8 @@ def registry_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     since.
     """
     out = _stable_table(spark, folder, "registry_stream")
-    query = start_registry_stream(
-        spark, folder, f"{out}/persons", f"{out}/checkpoint", file_glob="registry_persons.parquet"
-    )
+    source, file_glob = table_source(spark, folder, "registry_persons")
+    query = start_registry_stream(spark, source, f"{out}/persons", f"{out}/checkpoint", file_glob=file_glob)
     query.awaitTermination()
     return read_stream_table(spark, f"{out}/persons", PERSONS)
 
@@ -337,7 +336,8 @@ def apply_point_fixes(spark: SparkSession, folder: str) -> DataFrame:
 def point_fix_stream_apply(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the manual fixes into an append-only log; apply the log on read."""
     out = _stable_table(spark, folder, "fix_stream")
-    query = start_fix_stream(spark, folder, f"{out}/fix_log", f"{out}/checkpoint", file_glob="point_fixes.parquet")
+    source, file_glob = table_source(spark, folder, "point_fixes")
+    query = start_fix_stream(spark, source, f"{out}/fix_log", f"{out}/checkpoint", file_glob=file_glob)
     query.awaitTermination()
     return G.apply_point_fixes(read_points(spark, folder), read_stream_table(spark, f"{out}/fix_log", POINT_FIXES))
 

@@ -4,7 +4,9 @@
 Instead the rows are range-partitioned on the full sort order, sorted within
 each partition, and numbered by position; per-partition counts (one row per
 partition, so their size is bounded by the partition count) give each
-partition its starting offset.
+partition its starting offset. The positions are written before they are
+counted: range bounds come from a sample, so computing them twice could deal the
+rows out differently.
 """
 
 from __future__ import annotations
@@ -14,7 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moradia.config import shuffle_partitions
+from moradia.config import run_folder, shuffle_partitions
+from moradia.sources.tables import write_table
 
 # monotonically_increasing_id() keeps the partition index in the upper 31 bits
 # and the position within the partition in the lower 33 bits.
@@ -35,6 +38,7 @@ def dense_number(df: DataFrame, order: Sequence[Column], name: str, partitions:
             "__pos": F.col("__mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
         }
     )
+    positioned = write_table(positioned, run_folder(df.sparkSession, "positions"))
     counts = positioned.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.withColumn(
         "__offset",

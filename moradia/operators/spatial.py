@@ -51,7 +51,9 @@ def _bbox_cell_keys(bbox: Column, cell: float) -> Column:
     xs = F.sequence(x0, x1)
     ys = F.sequence(y0, y1)
     keys = F.flatten(F.transform(xs, lambda cx: F.transform(ys, lambda cy: cx * F.lit(4294967296) + cy)))
-    return F.when(x0.isNotNull() & x1.isNotNull() & y0.isNotNull() & y1.isNotNull(), keys)
+    in_range = x0.isNotNull() & x1.isNotNull() & y0.isNotNull() & y1.isNotNull()
+    empty = bbox.isNull() | bbox["xmin"].isNull() | bbox["ymin"].isNull()
+    return F.when(in_range, keys).when(~empty, F.raise_error(F.lit("an outline lies outside the grid; use larger cells")))
 
 
 def _part_boxes(geometry: Column) -> Column:
