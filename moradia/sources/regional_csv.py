@@ -2,7 +2,8 @@
 
 Reports are exchanged as CSV with a header, semicolon separators, decimal
 commas in fractional numbers and ``NA`` for missing values. Text is UTF-8 and
-keeps leading and trailing blanks (Spark trims them on write by default).
+keeps leading and trailing blanks (Spark trims them on write by default). Quoted
+text may hold line breaks, so each file is read whole by one task.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ REGIONAL_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
+    "multiLine": "true",
 }
 
 _FRACTIONAL = (T.DoubleType, T.FloatType, T.DecimalType)

@@ -13,6 +13,7 @@ ROWS = [
     ("Vila Nova ", 7, 0.125, 1),
     ("A/B; \"C\"", None, None, None),
     ("  Leading", 3, 1e-7, -2),
+    ("Two\nlines", 5, 50.0, 3),
 ]
 
 
