@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from moradia.llm.components import components
+from moradia.llm.components import components, merged_components
 from moradia.llm.contamination import contaminated
 from moradia.llm.language import UNKNOWN, language_shares
 from moradia.llm.licenses import NOTICES, license_notices
@@ -169,3 +169,10 @@ def test_fingerprints_tell_how_much_text_is_shared(spark):
     assert pairs in ({(1, 4)}, {(4, 1)})
     same = prints.select(likeness(F.col("spots"), F.col("spots")).alias("x")).distinct().collect()
     assert [r.x for r in same] == [1.0]
+
+
+def test_further_links_join_known_classes(spark):
+    classes = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 3), (5, 5), (6, 6)], "node bigint, component bigint")
+    links = spark.createDataFrame([(4, 2), (5, 4), (1, 2)], "a bigint, b bigint")
+    found = {r.node: r.component for r in merged_components(classes, links).collect()}
+    assert found == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 6}
