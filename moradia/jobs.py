@@ -103,7 +103,7 @@ class Study:
             "placement_units",
             lambda: write_table(
                 H.score_units(
-                    H.hashed_units(self.families, H.homeless_units(self.persons), H.cohabitation_units(self.families))
+                    H.hashed_units(self.families, H.homeless_units(self.persons))
                 ),
                 self.path("placement_units"),
             ),
@@ -310,7 +310,8 @@ i09_rent_burden = _family_indicator("I09")
 def household_needs_report(spark: SparkSession, folder: str) -> DataFrame:
     """Registry to the 18-row component table; writes scored units and the CSV report."""
     study = Study(spark, folder, "household")
-    report = H.household_report(study.scored)
+    # A single task's 18 rows: stored and read back, they keep their order.
+    report = write_table(H.household_report(study.scored), study.path("household_report"))
     write_regional_csv(report, study.path("household_report_csv"), single_file=True)
     return report
 
@@ -437,7 +438,7 @@ def hybrid_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """
     study = Study(spark, folder, "hybrid")
     estimates = write_table(study.estimates, study.path("settlement_estimates"))
-    hybrid = Y.hybrid_summary(study.placed, estimates)
+    hybrid = write_table(Y.hybrid_summary(study.placed, estimates), study.path("hybrid_summary"))
     _write_reports(
         {
             "territorial_csv": TT.territorial_estimate(study.outlines),
@@ -515,7 +516,7 @@ def settlement_layer_by_outline(spark: SparkSession, folder: str) -> DataFrame:
 def problem_combinations(spark: SparkSession, folder: str) -> DataFrame:
     """Units per combination of failed indicators; writes the ranked CSV."""
     study = Study(spark, folder, "combinations")
-    combos = Y.problem_combinations(study.placed)
+    combos = Y.ranked(write_table(Y.problem_counts(study.placed), study.path("combinations")))
     # Signatures are bounded (two locations times 2^16 code sets), so one
     # ordered output file is safe.
     write_regional_csv(combos, study.path("combinations_csv"), single_file=True)

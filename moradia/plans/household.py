@@ -76,17 +76,18 @@ def homeless_units(persons: DataFrame) -> DataFrame:
     )
 
 
-def cohabitation_units(families: DataFrame) -> DataFrame:
+def cohabitation_units(families: DataFrame, *keep: str) -> DataFrame:
     """``ID1``..``ID3`` units for each family row with more than 1, 2, 3 families.
 
     A fixed three-element array is filtered per row and exploded, so no row
-    produces more than three units and a null count produces none.
+    produces more than three units and a null count produces none. Columns
+    named in ``keep`` stay with the units of their row.
     """
     kinds = F.array(*[F.struct(F.lit(i + 1).alias("i"), F.lit(k).alias("k")) for i, k in enumerate(KIND_COHABITATION)])
     n = F.col("n_families")
     extra = F.filter(kinds, lambda e: n > e["i"])
-    return families.select("family_id", F.explode(extra).alias("e")).select(
-        "family_id", F.col("e.k").alias("unit_kind")
+    return families.select("family_id", *keep, F.explode(extra).alias("e")).select(
+        "family_id", *keep, F.col("e.k").alias("unit_kind")
     )
 
 
@@ -120,16 +121,18 @@ def need_units(families: DataFrame, homeless: DataFrame, cohabitation: DataFrame
     return numbered.select("unit_id", "family_id", "unit_kind", *FAMILY_ATTRIBUTES)
 
 
-def hashed_units(families: DataFrame, homeless: DataFrame, cohabitation: DataFrame) -> DataFrame:
-    """The units of :func:`need_units` with a content hash as ``unit_id``.
+def hashed_units(families: DataFrame, homeless: DataFrame) -> DataFrame:
+    """The units of :func:`need_units` with a hash as ``unit_id``.
 
     For steps that need a well-spread unit key but not the dense numbering
-    (placement, salting): it costs no sort, and identical units share a key,
-    which is harmless because they are interchangeable.
+    (placement, salting); it costs no sort. The hash covers the unit's kind and
+    the family row it comes from, so that the added units of one family code,
+    alike in every other column, differ in it.
     """
-    units = _all_units(families, homeless, cohabitation)
+    families = families.withColumn("__row", F.xxhash64(*FAMILY_COLUMNS))
+    units = _all_units(families, homeless, cohabitation_units(families, "__row"))
     return units.select(
-        F.xxhash64("unit_kind", *FAMILY_COLUMNS).alias("unit_id"), "family_id", "unit_kind", *FAMILY_ATTRIBUTES
+        F.xxhash64("unit_kind", "family_id", "__row").alias("unit_id"), "family_id", "unit_kind", *FAMILY_ATTRIBUTES
     )
 
 
@@ -304,14 +307,11 @@ def household_report(scored: DataFrame) -> DataFrame:
             aggs.append(F.count_if(not_deficit & (F.col(c) == state)).alias(f"{c}_{tag}"))
     totals = scored.agg(*aggs)
 
-    entries = [
-        (TOTAL_DEFICIT, "tot_d_bad", "__units - tot_d_bad", "0L", "tot_d_bad"),
-        (TOTAL_INADEQUACY, "tot_i_bad", "tot_i_ok", "__deficit", "tot_i_bad"),
-    ]
-    for c in D_COLS:
-        entries.append((c.upper(), f"{c}_bad", f"{c}_ok", f"{c}_nd", "tot_d_bad"))
-    for c in I_COLS:
-        entries.append((c.upper(), f"{c}_bad", f"{c}_ok", f"{c}_nd + __deficit", "tot_i_bad"))
+    # In report order: each group of components, then its total.
+    entries = [(c.upper(), f"{c}_bad", f"{c}_ok", f"{c}_nd", "tot_d_bad") for c in D_COLS]
+    entries.append((TOTAL_DEFICIT, "tot_d_bad", "__units - tot_d_bad", "0L", "tot_d_bad"))
+    entries += [(c.upper(), f"{c}_bad", f"{c}_ok", f"{c}_nd + __deficit", "tot_i_bad") for c in I_COLS]
+    entries.append((TOTAL_INADEQUACY, "tot_i_bad", "tot_i_ok", "__deficit", "tot_i_bad"))
     parts = ", ".join(
         f"'{code}', CAST({bad} AS BIGINT), CAST({ok} AS BIGINT), CAST({nd} AS BIGINT), CAST({tot} AS BIGINT)"
         for code, bad, ok, nd, tot in entries

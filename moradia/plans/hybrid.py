@@ -229,7 +229,8 @@ def inside_summary(placed: DataFrame, estimates: DataFrame) -> DataFrame:
 
     Indicator rows count inside rows (I codes over non-deficit rows); each
     outline row adds D00 = its removals and I00 = its dwellings; the totals
-    are the sums of the reconciled estimates, and divide the shares.
+    are the sums of the reconciled estimates, and divide the shares. Rows are in
+    report order: D codes, removals, total, then the same for inadequacy.
     """
     counts = _indicator_counts(placed.where(F.col("location") == INSIDE))
     indicator_rows = _stack_codes(
@@ -255,7 +256,8 @@ def inside_summary(placed: DataFrame, estimates: DataFrame) -> DataFrame:
     section = Window.partitionBy("section")
     is_total = F.col("code").isin(TOTAL_DEFICIT, TOTAL_INADEQUACY)
     rows = rows.withColumn("__total", F.max(F.when(is_total, F.col("inadequate"))).over(section))
-    return with_component(rows).select(
+    report_order = F.array_position(F.array(*[F.lit(_REPORT_CODE_NAMES[c]) for c in REPORT_CODES]), F.col("code"))
+    return with_component(rows.orderBy(report_order, "settlement", "inadequate")).select(
         "code", "component", "settlement", "inadequate", share("inadequate", "__total").alias("share")
     )
 
@@ -263,8 +265,9 @@ def inside_summary(placed: DataFrame, estimates: DataFrame) -> DataFrame:
 def outside_summary(placed: DataFrame) -> DataFrame:
     """18-row component table over outside rows, shares over class totals."""
     counts = _indicator_counts(placed.where(F.col("location") == OUTSIDE))
-    entries = [(TOTAL_DEFICIT, "D", "__deficit"), (TOTAL_INADEQUACY, "I", "__inadequacy")]
-    entries += [(c.upper(), "D", c) for c in D_COLS] + [(c.upper(), "I", c) for c in I_COLS]
+    # In report order: each group of components, then its total.
+    entries = [(c.upper(), "D", c) for c in D_COLS] + [(TOTAL_DEFICIT, "D", "__deficit")]
+    entries += [(c.upper(), "I", c) for c in I_COLS] + [(TOTAL_INADEQUACY, "I", "__inadequacy")]
     parts = ", ".join(
         f"'{code}', CAST({expr} AS BIGINT), CAST({'__deficit' if sec == 'D' else '__inadequacy'} AS BIGINT)"
         for code, sec, expr in entries
@@ -353,15 +356,22 @@ def settlement_layer_by_outline(placed: DataFrame, outlines: DataFrame, zero_wit
     )
 
 
-def problem_combinations(placed: DataFrame) -> DataFrame:
-    """Placed rows per (location, signature of failed codes), most frequent first."""
+def problem_counts(placed: DataFrame) -> DataFrame:
+    """Placed rows per (location, signature of failed codes)."""
     signed = placed.select("location", problem_signature(CODES, INDICATOR_COLS).alias("signature"))
-    counts = signed.where(F.col("signature") != "").groupBy("location", "signature").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    return signed.where(F.col("signature") != "").groupBy("location", "signature").agg(F.count(F.lit(1)).alias("n"))
+
+
+def ranked(counts: DataFrame) -> DataFrame:
+    """The rows of :func:`problem_counts`, most frequent first."""
     return counts.orderBy(F.desc("n"), "location", "signature")
 
 
+def problem_combinations(placed: DataFrame) -> DataFrame:
+    """Placed rows per (location, signature of failed codes), most frequent first."""
+    return ranked(problem_counts(placed))
+
+
 def need_class_by_unit_kind(placed: DataFrame) -> DataFrame:
     """Placed rows per (location, unit kind, need class).
 

@@ -213,3 +213,13 @@ def test_need_class_by_unit_kind_partitions_placed_rows(study):
         key = (r["location"], r["unit_kind"], r["need_class"])
         want[key] = want.get(key, 0) + 1
     assert got == want and sum(got.values()) == len(placed)
+
+
+def test_reports_list_each_group_before_its_total(study):
+    d, i = [f"D0{k}" for k in range(1, 8)], [f"I0{k}" for k in range(1, 10)]
+    plain = d + ["Déficit"] + i + ["Inadequação"]
+    assert [r["code"] for r in H.household_report(study["scored"]).collect()] == plain
+    assert [r["code"] for r in Y.outside_summary(study["placed"]).collect()] == plain
+    inside = [r["code"] for r in Y.inside_summary(study["placed"], study["estimates"]).collect()]
+    assert list(dict.fromkeys(inside)) == d + ["D00", "Déficit"] + i + ["I00", "Inadequação"]
+    assert inside.count("D00") == study["estimates"].count()

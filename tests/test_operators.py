@@ -3,10 +3,13 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from moradia.operators.joins import keyed_override, null_safe_anti, salted_full_outer_join
 from moradia.operators.numbering import dense_number
+from moradia.plans.household import hashed_units
+from moradia.schema import FAMILY_COLUMNS, PERSONS
 
 
 def _brute_full_outer(left, right):
@@ -64,11 +67,33 @@ def test_dense_number_follows_global_order(spark):
     assert ordered == sorted(rows, key=lambda t: (t[0] is not None, t[0] or 0, t[1]))
 
 
-def test_heavy_null_key_is_spread_over_tasks(spark):
-    # 2000 x 500 rows share the null key: one million pairs.
-    left = spark.range(2000).selectExpr("CAST(NULL AS BIGINT) AS k", "id AS lv")
+@pytest.fixture
+def shuffled_joins(spark):
+    """Joins of small tables shuffle and keep their partitions, as those of large tables do."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
+
+
+def test_heavy_null_key_is_spread_over_tasks(spark, shuffled_joins):
+    # 2000 families without a code each add one unit, alike in every column: with 500 points, one million pairs.
+    rows = spark.range(2000).selectExpr("CAST(NULL AS BIGINT) AS family_id", "CAST(id AS DOUBLE) AS rent", "2 AS n_families")
+    others = [F.lit(None).cast(PERSONS[c].dataType).alias(c) for c in FAMILY_COLUMNS if c not in rows.columns]
+    units = hashed_units(rows.select("*", *others), spark.createDataFrame([], "family_id bigint, unit_kind string"))
+    added = units.where("unit_kind = 'ID1'").select(F.col("family_id").alias("k"), F.col("unit_id").alias("lv"))
     right = spark.range(500).selectExpr("CAST(NULL AS BIGINT) AS k", "id + 100000 AS rv")
-    joined = salted_full_outer_join(left, right, "k", left_spread="lv", pairs_per_task=50_000)
+    joined = salted_full_outer_join(added, right, "k", left_spread="lv", pairs_per_task=50_000)
     per_task = joined.groupBy(F.spark_partition_id().alias("p")).count().collect()
     total = sum(r["count"] for r in per_task)
     assert total == 2000 * 500
