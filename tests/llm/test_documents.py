@@ -66,6 +66,22 @@ def test_near_duplicates_equal_all_pairs(spark, n, percent):
     assert found == plain_classes(texts, n, percent)
 
 
+@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
+def test_near_duplicates_among_many_copies_around_the_threshold(spark, n, percent):
+    # Copies of one made-up text, many of them just similar enough to some others or not similar to any.
+    rng, texts, words = random.Random(n), [], sentence(7, 200).split()
+    for copy in range(150):
+        own = list(words)
+        for _ in range(rng.randint(1, 7)):
+            at = rng.randrange(len(own) - 3)
+            own[at : at + rng.choice([0, 1, 3])] = [f"w{rng.randrange(30)}"] * rng.choice([0, 1, 1, 2])
+        texts.append((copy, " ".join(own)))
+    expected = plain_classes(texts, n, percent)
+    assert 3 < len({c for _, c in expected.values()}) < 150
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(table(spark, texts), n, percent).collect()}
+    assert found == expected
+
+
 def test_near_duplicates_of_odd_rows(spark):
     found = near_duplicates(table(spark, ODD)).collect()
     assert len(found) == len(ODD)
