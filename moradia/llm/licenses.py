@@ -1,12 +1,13 @@
 """License notices in documents.
 
-Notices are short and stand anywhere in a text, so texts are scanned in
-overlapping windows, each at least twice as long as the longest notice: every
-notice lies whole in one of them. Of a window, only the five-word shingles that
-any notice has matter. Their MinHash values, one band each, retrieve the notices
-that share a value; with 32 bands, a notice that makes up only a fifth of these
-shingles is found with a probability above 0.999. Then the exact share of the
-notice's shingles that the window holds decides.
+Notices stand anywhere in a text, so texts are scanned in overlapping windows.
+Notices of similar length share windows at least twice as long as themselves:
+every notice lies whole in one of them. Of a window, only the five-word shingles
+that these notices have matter. Their MinHash values, one band each, retrieve the
+notices that share a value. The number of bands follows from the least share of a
+window's shingles that a notice can have there, however many others stand beside
+it, and leaves a chance of at most ``MISSED`` to overlook it. Then the exact share
+of the notice's shingles that the window holds decides.
 
 Defined results for odd rows: null or empty texts hold no notice; templates of
 fewer than five words match nothing; repeated rows are reported once per
@@ -15,13 +16,16 @@ doc_id; rows without doc_id are left out. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moradia.llm.tables import documents
 
 SHINGLE = 5
-BANDS = 32
+MISSED = 1e-9
 MOST_TEMPLATE_SHINGLES = 100_000
 
 # Usual wordings by which texts state their license, by SPDX identifier.
@@ -59,10 +63,26 @@ def shingles(text: Column, keep: list[int] | None = None) -> Column:
     return F.get(F.transform(F.array(words), found), F.lit(0))
 
 
-def bands(values: Column) -> Column:
-    """(band, value): the least hash of the shingles under each of the hash functions."""
-    least = lambda k: F.array_min(F.transform(values, lambda v: F.xxhash64(v, F.lit(k))))
-    return F.array(*(F.struct(F.lit(k).alias("band"), least(k).alias("value")) for k in range(BANDS)))
+def least_matches(n: int, containment: float) -> int:
+    """How many of a notice's ``n`` shingles make up the share ``containment``."""
+    return max(1, math.ceil(n * containment - 1e-6))
+
+
+def bands_needed(notices: list[set[int]], window: int, containment: float) -> int:
+    """Hash functions that retrieve each notice from a window full of the others' shingles."""
+    every, most = len(set().union(*notices)), 1
+    for own in notices:
+        shared = least_matches(len(own), containment)
+        share = shared / min(every, window + len(own) - shared)
+        if share < 1:
+            most = max(most, math.ceil(math.log(MISSED) / math.log1p(-share)))
+    return most
+
+
+def bands(values: Column, n: int) -> Column:
+    """(band, value): the least hash of the shingles under each of ``n`` hash functions."""
+    least = lambda k: F.array_min(F.transform(values, lambda v: F.xxhash64(v, k)))
+    return F.transform(F.sequence(F.lit(1), F.lit(n)), lambda k: F.struct(k.alias("band"), least(k).alias("value")))
 
 
 def license_notices(docs: DataFrame, templates: DataFrame | None = None, containment: float = 0.8) -> DataFrame:
@@ -74,50 +94,78 @@ def license_notices(docs: DataFrame, templates: DataFrame | None = None, contain
     spark = docs.sparkSession
     if templates is None:
         templates = spark.createDataFrame(list(NOTICES.items()), "license string, text string")
-    known = templates.select(
-        "license", F.array_distinct(F.transform(shingles(F.col("text")), lambda p: p["shingle"])).alias("own")
-    ).where("size(own) > 0")
-    listed = known.limit(MOST_TEMPLATE_SHINGLES + 1).collect()
+    known = templates.select("license", F.transform(shingles(F.col("text")), lambda p: p["shingle"]).alias("own"))
+    listed = known.where("size(own) > 0").limit(MOST_TEMPLATE_SHINGLES + 1).collect()
     keep = sorted({v for r in listed for v in r["own"]})
     if len(keep) > MOST_TEMPLATE_SHINGLES:
         raise ValueError(f"the templates have more than {MOST_TEMPLATE_SHINGLES} different shingles")
-    known = spark.createDataFrame([(r["license"], r["own"]) for r in listed], known.schema)
-    step = max((len(r["own"]) for r in listed), default=1)
+    # Notices of 2**(length-1) to 2**length-1 shingles; their windows begin every 2**length words.
+    alike = defaultdict(list)
+    for r in listed:
+        alike[len(r["own"]).bit_length()].append(set(r["own"]))
+    n_bands = max((bands_needed(own, 2 << length, containment) for length, own in alike.items()), default=1)
+    least = {length: min(least_matches(len(x), containment) for x in own) for length, own in alike.items()}
+    known = spark.createDataFrame(
+        [(k, r["license"], len(r["own"]).bit_length(), len(r["own"]), sorted(set(r["own"]))) for k, r in enumerate(listed)],
+        "notice int, license string, length int, span int, own array<bigint>",
+    )
+    lengths = spark.createDataFrame(
+        [(v, length, least[length]) for length, own in alike.items() for v in set().union(*own)],
+        "shingle bigint, length int, least int",
+    )
 
     hits = docs.where("doc_id is not null").select("doc_id", F.explode(shingles(F.col("text"), keep or [0])).alias("hit"))
-    window = F.floor(F.col("hit.at") / step)
+    window = F.floor(F.col("at") / F.pow(F.lit(2), F.col("length")))
     windows = (
-        hits.select("doc_id", "hit.*", F.explode(F.array(window, window - 1)).alias("window"))
-        .groupBy("doc_id", "window")
-        .agg(F.collect_set("shingle").alias("values"), F.min("at").alias("first_word"))
+        hits.select("doc_id", "hit.*")
+        .join(F.broadcast(lengths), "shingle")
+        .select("doc_id", "at", "shingle", "length", "least", F.explode(F.array(window, window - 1)).alias("window"))
+        .groupBy("doc_id", "length", "least", "window")
+        .agg(F.sort_array(F.collect_set(F.struct("at", "shingle"))).alias("hits"))
+        .withColumn("values", F.col("hits.shingle"))
+        .where(F.size(F.array_distinct("values")) >= F.col("least"))
     )
-    own_bands = known.select("license", "own", F.explode(bands(F.col("own"))).alias("b")).select("license", "own", "b.*")
+    own_bands = known.select("notice", "length", F.explode(bands(F.col("own"), n_bands)).alias("b"))
     retrieved = (
-        windows.select("doc_id", "window", "values", "first_word", F.explode(bands(F.col("values"))).alias("b"))
-        .select("doc_id", "window", "values", "first_word", "b.*")
-        .join(own_bands, ["band", "value"])
-        .dropDuplicates(["doc_id", "window", "license"])
+        windows.select("doc_id", "length", "window", "hits", "values", F.explode(bands(F.col("values"), n_bands)).alias("b"))
+        .select("doc_id", "length", "window", "hits", "values", "b.*")
+        .join(F.broadcast(own_bands.select("notice", "length", "b.*")), ["length", "band", "value"])
+        .dropDuplicates(["doc_id", "length", "window", "notice"])
     )
-    found = retrieved.withColumn("matched", F.array_intersect("values", "own")).withColumn(
-        "containment", F.size("matched") / F.size("own")
+    found = (
+        retrieved.join(F.broadcast(known.drop("length")), "notice")
+        .withColumn("containment", F.size(F.array_intersect("values", "own")) / F.size("own"))
+        .where(F.col("containment") >= containment)
     )
+    # A window may also hold parts of the notice in others. What stands at one place is the
+    # most that a stretch of about the notice's length holds.
+    step = F.greatest(F.lit(1), F.floor(F.col("span") / 8))
+    near = lambda start: F.filter("hits", lambda h: (h["at"] >= start) & (h["at"] < start + F.col("span") + 2 * step))
+    held = lambda start: F.size(F.array_intersect(near(start)["shingle"], F.col("own")))
+    starts = F.sequence(F.get("hits", F.lit(0))["at"].cast("long"), F.element_at("hits", -1)["at"].cast("long"), step)
     found = (
-        found.where(F.col("containment") >= containment)
-        .groupBy("doc_id", "window", "first_word")
-        .agg(F.collect_list(F.struct("license", "containment", "matched")).alias("all"))
+        found.withColumn("densest", F.array_max(F.transform(starts, lambda s: F.struct(held(s).alias("n"), (-s).alias("place")))))
+        .withColumn("near", near(-F.col("densest.place")))
+        .withColumn("matched", F.array_intersect("near.shingle", "own"))
+        .withColumn("first", F.array_position("near.shingle", F.get("matched", F.lit(0))).cast("int") - 1)
+        .withColumn("place", -F.get("near", F.col("first"))["at"])
+        .groupBy("doc_id", "license", "notice")
+        .agg(F.max(F.struct("containment", F.size("matched").alias("n"), "place", "matched")).alias("best"))
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("license", "best.*")).alias("all"))
     )
-    # Notices that differ in little (a version number) match the same words; the best one counts.
-    best = F.filter(
-        "all",
-        lambda x: ~F.exists(
-            "all", lambda y: (y["containment"] > x["containment"]) & F.arrays_overlap(x["matched"], y["matched"])
-        ),
+    # Notices that differ in little (a version number) match the same words. One for which
+    # nothing speaks that does not speak for another, longer match does not count.
+    covered = lambda x, y: (
+        (y["license"] != x["license"])
+        & (y["n"] > x["n"])
+        & (F.size(F.array_except(x["matched"], y["matched"])) == 0)
     )
+    stated = F.filter("all", lambda x: ~F.exists("all", lambda y: covered(x, y)))
     return (
-        found.select("doc_id", "first_word", F.explode(best).alias("x"))
-        .select("doc_id", "first_word", "x.license", "x.containment")
-        .groupBy("doc_id", "license")
-        .agg(F.max(F.struct("containment", (-F.col("first_word")).alias("place"))).alias("best"))
+        found.select("doc_id", F.explode(stated).alias("x"))
+        .groupBy("doc_id", "x.license")
+        .agg(F.max(F.struct("x.containment", "x.place")).alias("best"))
         .select("doc_id", "license", "best.containment", (-F.col("best.place")).cast("long").alias("first_word"))
     )
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -146,6 +147,15 @@ def test_license_notices(spark):
     assert license_notices(table(spark, [])).count() == 0
 
 
+def test_license_notices_beside_each_other(spark):
+    several = [x for n in (2, 3) for x in combinations(NOTICES, n)] + [tuple(NOTICES)]
+    texts = [(k, f"{sentence(k)}\n{' '.join(NOTICES[x] for x in names)}\n{sentence(k + 50)}") for k, names in enumerate(several)]
+    found = defaultdict(set)
+    for r in license_notices(table(spark, texts)).collect():
+        found[r.doc_id].add(r.license)
+    assert found == {k: set(names) for k, names in enumerate(several)}
+
+
 def test_languages_are_told_apart_and_mixed(spark):
     # Two made-up languages with different letters.
     speak = lambda letters, seed: " ".join("".join(random.Random(seed + k).choices(letters, k=5)) for k in range(60))
