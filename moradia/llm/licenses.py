@@ -1,4 +1,4 @@
-"""License notices in documents.
+"""License notices in documents: short statements, file headers and full license texts.
 
 Notices stand anywhere in a text, so texts are scanned in overlapping windows.
 Notices of similar length share windows at least twice as long as themselves:
@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,6 +45,59 @@ NOTICES = {
     "CC0-1.0": "To the extent possible under law, the author has waived all copyright and related rights to this work.",
 }
 
+# Headers by which files state a GNU license; where they end differs, so only the common part counts.
+GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the
+GNU {name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
+later version. {rest}"""
+GNU_HEADER_ONE_VERSION = """This {work} is free software; you can redistribute it and/or modify it under the terms of the
+GNU {name} version {version} as published by the Free Software Foundation. {rest}"""
+GNU_REST = """This {work} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the
+implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name} for more details. You should
+have received a copy of the GNU {name} along with this {work}"""
+# The licenses beside those of NOTICES are here because their headers differ from these in a few words only.
+GNU = {
+    "GPL-2.0": ("General Public License", "2"),
+    "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.0": ("Library General Public License", "2"),
+    "LGPL-2.1": ("Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("Lesser General Public License", "3"),
+    "AGPL-3.0": ("Affero General Public License", "3"),
+}
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
+required by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
+BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language
+governing permissions and limitations under the License."""
+# The usual statement of a Creative Commons license, and the paragraph with which its legal code begins.
+CC_STATEMENT = "licensed under a Creative Commons {name} 4.0 International License"
+CC_OPENING = """By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and
+conditions of this Creative Commons {name} 4.0 International Public License ("Public License"). To the extent this Public
+License may be interpreted as a contract, You are granted the Licensed Rights in consideration of Your acceptance of these
+terms and conditions, and the Licensor grants You such rights in consideration of benefits the Licensor receives from
+making the Licensed Material available under these terms and conditions."""
+CC = {
+    "CC-BY-4.0": "Attribution",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike",
+    "CC-BY-NC-4.0": "Attribution-NonCommercial",
+    "CC-BY-ND-4.0": "Attribution-NoDerivatives",
+    "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike",
+    "CC-BY-NC-ND-4.0": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def license_templates() -> list[tuple[str, str]]:
+    """(license, text): the short notices, the standard headers and the full texts."""
+    found = [*NOTICES.items(), ("Apache-2.0", APACHE_HEADER)]
+    for license_, (name, version) in GNU.items():
+        for work in ("program", "library"):
+            rest = GNU_REST.format(work=work, name=name)
+            for header in (GNU_HEADER, GNU_HEADER_ONE_VERSION):
+                found.append((license_, header.format(work=work, name=name, version=version, rest=rest)))
+    for license_, name in CC.items():
+        found += [(license_, CC_STATEMENT.format(name=name)), (license_, CC_OPENING.format(name=name))]
+    texts = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+    return found + [(path.stem, path.read_text(encoding="utf-8")) for path in texts]
+
 
 def shingles(text: Column, keep: list[int] | None = None) -> Column:
     """(at, shingle) for each run of five words; with ``keep``, only for these shingles."""
@@ -89,11 +143,11 @@ def license_notices(docs: DataFrame, templates: DataFrame | None = None, contain
     """(doc_id, license, containment, first_word) of the notices found in each document.
 
     ``docs`` has doc_id and text, ``templates`` license and text (by default
-    ``NOTICES``). first_word is the place of the best match, counted in words.
+    ``license_templates()``). first_word is the place of the best match, counted in words.
     """
     spark = docs.sparkSession
     if templates is None:
-        templates = spark.createDataFrame(list(NOTICES.items()), "license string, text string")
+        templates = spark.createDataFrame(license_templates(), "license string, text string")
     known = templates.select("license", F.transform(shingles(F.col("text")), lambda p: p["shingle"]).alias("own"))
     listed = known.where("size(own) > 0").limit(MOST_TEMPLATE_SHINGLES + 1).collect()
     keep = sorted({v for r in listed for v in r["own"]})

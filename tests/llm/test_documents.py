@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from moradia.llm.components import components, merged_components
 from moradia.llm.contamination import contaminated
 from moradia.llm.language import UNKNOWN, language_shares
-from moradia.llm.licenses import NOTICES, license_notices
+from moradia.llm.licenses import NOTICES, license_notices, license_templates
 from moradia.llm.line_runs import LineRuns, remove_shared_lines
 from moradia.llm.lm import scored, trained_model
 from moradia.llm.shingle_join import near_duplicates
@@ -156,6 +156,17 @@ def test_license_notices_beside_each_other(spark):
     assert found == {k: set(names) for k, names in enumerate(several)}
 
 
+def test_license_headers_and_full_texts(spark):
+    templates = license_templates()
+    texts = [(k, f"{sentence(k)}\n{text}\n{sentence(k + 50)}") for k, (_, text) in enumerate(templates)]
+    found = defaultdict(set)
+    for r in license_notices(table(spark, texts)).collect():
+        found[r.doc_id].add(r.license)
+    assert found == {k: {name} for k, (name, _) in enumerate(templates)}
+    begins = {text[:40] for _, text in templates}
+    assert {"Permission is hereby granted, free of ch", "This program is free software: you can r"} <= begins
+
+
 def test_languages_are_told_apart_and_mixed(spark):
     # Two made-up languages with different letters.
     speak = lambda letters, seed: " ".join("".join(random.Random(seed + k).choices(letters, k=5)) for k in range(60))
