@@ -1,13 +1,15 @@
 """Language-model scores of documents.
 
-The model is an interpolated bigram model with absolute discounting over words
+The model is an interpolated trigram model with absolute discounting over words
 in A-Z lower case; a text begins with a start and ends with an end, which counts
-as a token. Words that the training texts lack share one entry.
-
-Both levels grow with the corpus and live in the shared checkpoint folder: the
-word counts as sorted hashes, the word pairs as compact tries (see ``trie``)
-split by a hash of the pair, so that a very common context is spread over all
-of them. Scoring tasks map these files into memory and read only the parts they
+as a token. Words that the training texts lack share one entry. What the
+discounts leave of a context's probability goes to the next shorter context, so
+the probabilities of all words after a context sum to 1.
+
+All levels grow with the corpus and live in the shared checkpoint folder: the
+word counts as sorted hashes, the word pairs and triples as compact tries (see
+``trie``) split by a hash of the whole, so that a very common context is spread
+over all of them, and for each context its count and the share it leaves. Scoring tasks map these files into memory and read only the parts they
 need, so no task and not the driver holds the model. The folder must therefore
 be mounted on every machine (a ``file:`` path).
 
@@ -19,7 +21,7 @@ and every token has probability 1 over the one entry for unknown words.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -30,14 +32,15 @@ from pyspark.sql import functions as F
 
 from moradia.config import run_folder
 from moradia.llm.tables import documents, ship_to_tasks
-from moradia.llm.trie import Trie, mapped, write_arrays, write_trie
-from moradia.llm.words import byte_chunks, mixed, word_hashes
+from moradia.llm.trie import MonotoneKeys, Trie, mapped, write_arrays, write_trie
+from moradia.llm.words import FACTOR, byte_chunks, mixed, word_hashes
 
 START, END = np.uint64(0x5BD1E995A7C3F00D), np.uint64(0xC2B2AE3D27D4EB4F)
 ENTRIES_A_SHARD = 1 << 21
 DISCOUNT = 0.75
-# A pair of words is one number: the upper 36 bits of the first hash, the upper 28 of the second.
-WORD_BITS = 28
+# A word with its context is one number. Its lower bits are the upper ones of the word's hash, this
+# many for pairs and triples; the others are the upper ones of the context's hash.
+WORD_BITS = {2: 28, 3: 24}
 
 
 @dataclass(frozen=True)
@@ -45,13 +48,9 @@ class Model:
     """What a scoring task needs besides the files in ``folder``."""
 
     folder: str
-    word_bits: int
-    pair_bits: int
+    bits: int
     n_tokens: int
     n_words: int
-    n_texts: int
-    # Share of a context's probability left to single words, by the bit length of its count.
-    rest: tuple[float, ...] = ()
 
 
 def token_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -65,11 +64,20 @@ def token_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield tokens, first
 
 
-def pairs_of(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each token but the STARTs: its pair with the token before, and its place."""
-    place = np.delete(np.arange(len(tokens)), first[:-1])
-    low = np.uint64((1 << WORD_BITS) - 1)
-    return (tokens[place - 1] & ~low) | (tokens[place] >> np.uint64(64 - WORD_BITS)), place
+def ngrams_of(tokens: np.ndarray, first: np.ndarray, order: int) -> np.ndarray:
+    """Each token but the STARTs, with the one or two tokens before it; a START stands before the START."""
+    place = places_of(tokens, first)
+    context = tokens[place - 1]
+    if order == 3:
+        before = np.maximum(place - 2, np.repeat(first[:-1], np.diff(first) - 1))
+        context = mixed(tokens[before] * np.uint64(FACTOR) + context)
+    low = np.uint64((1 << WORD_BITS[order]) - 1)
+    return (context & ~low) | (tokens[place] >> np.uint64(64 - WORD_BITS[order]))
+
+
+def places_of(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The places of all tokens but the STARTs."""
+    return np.delete(np.arange(len(tokens)), first[:-1])
 
 
 def shard_of(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -94,14 +102,14 @@ def split_counts(hashes: list[np.ndarray], bits: int, spread: bool) -> Iterator[
     )
 
 
-def count_tokens(bits: int, pairs: bool):
-    """Task function: texts to the counts of their words, or of their word pairs."""
+def count_tokens(bits: int, order: int):
+    """Task function: texts to the counts of their words, word pairs or triples."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             chunks = token_hashes(batch.column(0))
-            found = [pairs_of(*x)[0] if pairs else x[0][x[0] != START] for x in chunks]
-            yield from split_counts(found, bits, spread=pairs)
+            found = [ngrams_of(*x, order) if order > 1 else x[0][x[0] != START] for x in chunks]
+            yield from split_counts(found, bits, spread=order > 1)
 
     return run
 
@@ -125,49 +133,106 @@ def write_words(folder: str):
     return run
 
 
-def write_pairs(model: Model):
-    """Group function: writes one shard's trie; returns for each size of context its counts and different pairs."""
+def write_ngrams(folder: str, bits: int, order: int):
+    """Group function: writes one shard's trie; returns its contexts, split anew, with their counts and different words."""
 
     def run(table: pa.Table) -> pa.Table:
-        shard, pairs, n = added_up(table)
-        contexts = pairs >> np.uint64(WORD_BITS)
-        count = np.maximum(context_counts(model, contexts), n)
-        write_trie(
-            f"{model.folder}/pairs-{shard}",
-            contexts.astype(np.int64),
-            (pairs & np.uint64((1 << WORD_BITS) - 1)).astype(np.int64),
-            (n - DISCOUNT) / count,
-        )
-        size = np.log2(count).astype(np.int64)
-        return pa.table({"size": np.arange(64), "n": np.bincount(size, n, 64), "different": np.bincount(size, minlength=64)})
+        number, ngrams, n = added_up(table)
+        contexts = (ngrams >> np.uint64(WORD_BITS[order])).astype(np.int64)
+        words = (ngrams & np.uint64((1 << WORD_BITS[order]) - 1)).astype(np.int64)
+        write_trie(f"{folder}/words-{order}-{number}", contexts, words, n)
+        distinct, back, different = np.unique(contexts, return_inverse=True, return_counts=True)
+        count = np.bincount(back, n, len(distinct)).astype(np.int64)
+        shard = shard_of(mixed(distinct.view(np.uint64)), bits)
+        by_shard = np.argsort(shard, kind="stable")
+        edges = pa.array(np.searchsorted(shard[by_shard], np.arange((1 << bits) + 1)), pa.int32())
+        lists = [pa.ListArray.from_arrays(edges, pa.array(x[by_shard])) for x in (distinct, count, different.astype(np.int64))]
+        return pa.table([pa.array(np.arange(1 << bits)), *lists], names=["shard", "contexts", "n", "different"])
 
     return run
 
 
-def counts_of(model: Model, hashes: np.ndarray, shift: int = 0) -> np.ndarray:
-    """How often each word occurs in the training texts, from the sorted hashes.
+def write_contexts(folder: str, order: int):
+    """Group function: writes how often each context of a shard occurs and the share that it leaves to shorter ones."""
 
-    With ``shift``, the hashes lack so many low bits, and the first word that fits counts.
-    """
+    def run(table: pa.Table) -> pa.Table:
+        contexts, n, different = (
+            np.concatenate([c.flatten().to_numpy() for c in table[x].chunks]) for x in ("contexts", "n", "different")
+        )
+        distinct, back = np.unique(contexts, return_inverse=True)
+        count, different = (np.bincount(back, x, len(distinct)) for x in (n, different))
+        path = f"{folder}/contexts-{order}-{table['shard'][0].as_py()}"
+        write_arrays(path, MonotoneKeys.arrays(distinct, np.uint32))
+        write_arrays(path, {"count": count.astype(np.float32), "rest": (DISCOUNT * different / count).astype(np.float32)})
+        return pa.table({"n_contexts": [len(distinct)]})
+
+    return run
+
+
+def counts_of(model: Model, hashes: np.ndarray) -> np.ndarray:
+    """How often each word occurs in the training texts, from the sorted hashes."""
     found = np.zeros(len(hashes), dtype=np.int64)
-    whole = hashes << np.uint64(shift)
-    shard = shard_of(whole, model.word_bits)
+    shard = shard_of(hashes, model.bits)
     for k in np.unique(shard):
         path = f"{model.folder}/words-{k}"
         if Path(f"{path}-hash.npy").exists():
             known, counts = mapped(path, "hash"), mapped(path, "count")
             own = np.flatnonzero(shard == k)
-            at = np.minimum(np.searchsorted(known, whole[own]), max(len(known) - 1, 0))
+            at = np.minimum(np.searchsorted(known, hashes[own]), max(len(known) - 1, 0))
             if len(known):
-                found[own] = np.where(known[at] >> np.uint64(shift) == hashes[own], counts[at], 0)
+                found[own] = np.where(known[at] == hashes[own], counts[at], 0)
     return found
 
 
-def context_counts(model: Model, contexts: np.ndarray) -> np.ndarray:
-    """How often each context (upper bits of a hash, sorted) occurs."""
-    distinct, back = np.unique(contexts, return_inverse=True)
-    counts = counts_of(model, distinct, WORD_BITS)
-    return np.where(distinct == START >> np.uint64(WORD_BITS), model.n_texts, counts)[back]
+class Level:
+    """The pairs (order 2) or triples (order 3) of a model, mapped into memory."""
+
+    def __init__(self, model: Model, order: int):
+        self.order, self.bits = order, model.bits
+        self.tries = [Trie(f"{model.folder}/words-{order}-{k}") for k in range(1 << model.bits)]
+        paths = [f"{model.folder}/contexts-{order}-{k}" for k in range(1 << model.bits)]
+        self.contexts = [MonotoneKeys(*(mapped(path, x) for x in ("low", "gaps", "zeros"))) for path in paths]
+        self.shares = [(mapped(path, "count"), mapped(path, "rest")) for path in paths]
+
+    def probabilities(self, tokens: np.ndarray, first: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """The probability of each token but the STARTs, given those after the next shorter context."""
+        ngrams, back = np.unique(ngrams_of(tokens, first, self.order), return_inverse=True)
+        contexts = (ngrams >> np.uint64(WORD_BITS[self.order])).astype(np.int64)
+        words = (ngrams & np.uint64((1 << WORD_BITS[self.order]) - 1)).astype(np.int64)
+        n, shard = np.zeros(len(ngrams)), shard_of(mixed(ngrams), self.bits)
+        for k, trie in enumerate(self.tries):
+            own = np.flatnonzero(shard == k)
+            n[own] = trie.counts(contexts[own], words[own])
+        distinct, of_context = np.unique(contexts, return_inverse=True)
+        count, rest = np.ones(len(distinct)), np.ones(len(distinct))
+        shard = shard_of(mixed(distinct.view(np.uint64)), self.bits)
+        for k, (keys, (counts, rests)) in enumerate(zip(self.contexts, self.shares)):
+            own = np.flatnonzero(shard == k)
+            at = keys.find(distinct[own])
+            own, at = own[at >= 0], at[at >= 0]
+            count[own], rest[own] = counts[at], rests[at]
+        seen = np.maximum(n - DISCOUNT, 0) / count[of_context]
+        return seen[back] + rest[of_context][back] * shorter
+
+
+def token_probabilities(
+    model: Model, levels: list[Level], tokens: np.ndarray, first: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each token but the STARTs: its count in the training texts and its probability after the tokens before it."""
+    total, types = model.n_tokens, model.n_words
+    distinct, back = np.unique(tokens, return_inverse=True)
+    counts = counts_of(model, distinct)[back][places_of(tokens, first)]
+    if not total:
+        return counts, np.ones(len(counts))
+    # A known word keeps its share less a discount; the discounts are spread over all words and the unknown.
+    p = (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * types / (types + 1)) / total
+    for level in levels:
+        p = level.probabilities(tokens, first, p)
+    return counts, np.minimum(p, 1.0)
+
+
+def levels_of(model: Model) -> list[Level]:
+    return [Level(model, order) for order in WORD_BITS if model.n_tokens]
 
 
 def mounted_folder(spark: SparkSession) -> str:
@@ -183,30 +248,33 @@ def trained_model(texts: DataFrame) -> Model:
     """Learn a model from the column ``text``."""
     ship_to_tasks("moradia.llm.words", "moradia.llm.trie", __name__)
     folder = mounted_folder(texts.sparkSession)
-    size = texts.agg(F.count("*").alias("n"), F.sum(F.length("text")).alias("chars")).first()
+    size = texts.agg(F.sum(F.length("text")).alias("chars")).first()
     # A word and its blank take about six characters.
     bits = max(3, int((size["chars"] or 0) / 6 / ENTRIES_A_SHARD).bit_length())
     counts = "shard bigint, hashes array<bigint>, n array<int>"
     sums = (
         texts.select("text")
-        .mapInArrow(count_tokens(bits, pairs=False), counts)
+        .mapInArrow(count_tokens(bits, order=1), counts)
         .groupBy("shard")
         .applyInArrow(write_words(folder), "n_tokens bigint, n_words bigint")
         .agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_words").alias("n_words"))
         .first()
     )
-    model = Model(folder, bits, bits, sums["n_tokens"] or 0, sums["n_words"] or 0, size["n"])
-    left = (
-        texts.select("text")
-        .mapInArrow(count_tokens(bits, pairs=True), counts)
-        .groupBy("shard")
-        .applyInArrow(write_pairs(model), "size bigint, n double, different bigint")
-        .groupBy("size")
-        .agg((DISCOUNT * F.sum("different") / F.greatest(F.sum("n"), F.lit(1))).alias("rest"))
-        .collect()
-    )
-    rest = {r["size"]: r["rest"] for r in left}
-    return replace(model, rest=tuple(rest.get(k) or 1.0 for k in range(64)))
+    for order in WORD_BITS:
+        (
+            texts.select("text")
+            .mapInArrow(count_tokens(bits, order), counts)
+            .groupBy("shard")
+            .applyInArrow(
+                write_ngrams(folder, bits, order),
+                "shard bigint, contexts array<bigint>, n array<bigint>, different array<bigint>",
+            )
+            .groupBy("shard")
+            .applyInArrow(write_contexts(folder, order), "n_contexts bigint")
+            .agg(F.sum("n_contexts"))
+            .first()
+        )
+    return Model(folder, bits, sums["n_tokens"] or 0, sums["n_words"] or 0)
 
 
 def score_texts(model: Model):
@@ -214,28 +282,11 @@ def score_texts(model: Model):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, types = model.n_tokens, model.n_words
-        tries = {k: Trie(f"{model.folder}/pairs-{k}") for k in range(1 << model.pair_bits) if total}
-        rest = np.array(model.rest)
+        levels = levels_of(model)
         for batch in batches:
             rows = []
             for tokens, first in token_hashes(batch.column(batch.num_columns - 1)):
-                pairs, place = pairs_of(tokens, first)
-                distinct, back = np.unique(tokens, return_inverse=True)
-                counts = counts_of(model, distinct)[back][place]
-                # A known word keeps its share less a discount; the discounts are spread over all words and the unknown.
-                alone = (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * types / (types + 1)) / total if total else np.ones(len(place))
-                p = alone
-                if total:
-                    pairs, back = np.unique(pairs, return_inverse=True)
-                    contexts = pairs >> np.uint64(WORD_BITS)
-                    words = (pairs & np.uint64((1 << WORD_BITS) - 1)).astype(np.int64)
-                    seen, shard = np.zeros(len(pairs)), shard_of(mixed(pairs), model.pair_bits)
-                    for k, trie in tries.items():
-                        own = np.flatnonzero(shard == k)
-                        seen[own] = trie.probabilities(contexts[own].astype(np.int64), words[own])
-                    count = context_counts(model, contexts)
-                    left = np.where(count > 0, rest[np.log2(np.maximum(count, 1)).astype(np.int64)], 1.0)
-                    p = np.minimum(seen[back] + left[back] * alone, 1.0)
+                counts, p = token_probabilities(model, levels, tokens, first)
                 base = np.log10((counts + 0.1) / (total + 0.1 * (types + 1)))
                 text = np.repeat(np.arange(len(first) - 1), np.diff(first) - 1)
                 add = lambda values: np.bincount(text, values, len(first) - 1)

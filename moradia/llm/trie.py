@@ -15,18 +15,9 @@ import uuid
 
 import numpy as np
 
-STEP = 0.04  # of the quantised decimal logarithms, which reach from 0 to -10.16
-ABSENT = 255
 POPCOUNT = np.array([bin(b).count("1") for b in range(256)], dtype=np.uint8)
 # NTH_ONE[b, r]: place of the r-th one (from 0) of byte b, counted from the lowest bit.
 NTH_ONE = np.array([([k for k in range(8) if b >> k & 1] + [0] * 8)[:8] for b in range(256)], dtype=np.uint8)
-PROBABILITY = np.append(10.0 ** (-STEP * np.arange(ABSENT)), 0.0)
-
-
-def quantised(p: np.ndarray) -> np.ndarray:
-    """Decimal logarithms of probabilities in steps; a probability of 0 is ABSENT."""
-    steps = np.rint(-np.log10(np.maximum(p, 1e-300)) / STEP)
-    return np.where(p > 0, np.minimum(steps, ABSENT - 1), ABSENT).astype(np.uint8)
 
 
 class MonotoneKeys:
@@ -94,12 +85,12 @@ def mapped(path: str, name: str) -> np.ndarray:
     return np.load(f"{path}-{name}.npy", mmap_mode="r")
 
 
-def write_trie(path: str, contexts: np.ndarray, words: np.ndarray, p: np.ndarray) -> None:
-    """Write pairs of context (under 2**40) and word (under 2**32), sorted, with their probabilities."""
+def write_trie(path: str, contexts: np.ndarray, words: np.ndarray, n: np.ndarray) -> None:
+    """Write pairs of context (under 2**40) and word (under 2**32), sorted, with their counts."""
     own, place = np.unique(contexts, return_inverse=True)
     for level, keys, low_type in (("contexts", own, np.uint16), ("words", (place << 32) + words, np.uint32)):
         write_arrays(f"{path}-{level}", MonotoneKeys.arrays(keys, low_type))
-    write_arrays(path, {"p": quantised(p)})
+    write_arrays(path, {"n": n.astype(np.float32)})
 
 
 class Trie:
@@ -109,14 +100,14 @@ class Trie:
         parts = ("low", "gaps", "zeros")
         self.contexts = MonotoneKeys(*(mapped(f"{path}-contexts", x) for x in parts))
         self.words = MonotoneKeys(*(mapped(f"{path}-words", x) for x in parts))
-        self.p = mapped(path, "p")
+        self.n = mapped(path, "n")
 
-    def probabilities(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The stored probability of each pair, 0 if it is absent. Contexts are sorted."""
+    def counts(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The stored count of each pair, 0 if it is absent. Contexts are sorted."""
         distinct, back = np.unique(contexts, return_inverse=True)
         place = self.contexts.find(distinct)[back]
         known = np.flatnonzero(place >= 0)
         at = self.words.find((place[known] << 32) + words[known])
         found = np.zeros(len(words))
-        found[known] = np.where(at >= 0, PROBABILITY[self.p[at]], 0.0)
+        found[known] = np.where(at >= 0, self.n[at], 0.0)
         return found

@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from moradia.llm.contamination import contaminated
 from moradia.llm.language import UNKNOWN, language_shares
 from moradia.llm.licenses import NOTICES, license_notices, license_templates
 from moradia.llm.line_runs import LineRuns, remove_shared_lines
-from moradia.llm.lm import scored, trained_model
+from moradia.llm.lm import levels_of, scored, token_hashes, token_probabilities, trained_model
 from moradia.llm.shingle_join import near_duplicates
 from moradia.llm.spots import likeness, similar_documents, spots
 
@@ -194,6 +195,27 @@ def test_language_model_prefers_what_it_has_seen(spark):
     assert {r.train_tokens for r in empty} == {0} and all(r.score <= 0 for r in empty)
 
 
+def test_probabilities_after_each_context_sum_to_one(spark):
+    rng = random.Random(4)
+    words = [f"w{k}" for k in range(30)]
+    seen = [(i, " ".join(rng.choices(words, range(1, 31), k=40)) + " fixed follower") for i in range(60)]
+    model = trained_model(table(spark, seen))
+    levels = levels_of(model)
+
+    def after(context, word):
+        ((tokens, first),) = token_hashes(pa.array([f"{context} {word}"]))
+        return token_probabilities(model, levels, tokens, first)[1][-2:]
+
+    for context in ["", "w29", "w3 w28", "w28 w29", "w29 fixed", "never fixed", "never seen"]:
+        known = sum(after(context, word)[0] for word in [*words, "fixed", "follower", "unknown"])
+        assert known + after("", context)[-1] == pytest.approx(1, abs=1e-5)
+    assert after("w29 fixed", "unknown")[0] < 0.001
+    # The word before the last one counts too.
+    chained = trained_model(table(spark, [(i, "a x b" if i % 2 else "c x d") for i in range(40)]))
+    found = {r.text_: r.score for r in scored(spark.createDataFrame([(t, t) for t in ("a x b", "a x d")], "text_ string, text string"), chained).collect()}
+    assert found["a x b"] > found["a x d"] + 1
+
+
 def test_fingerprints_tell_how_much_text_is_shared(spark):
     words = sentence(5, 300).split()
     text = " ".join(w if k % 3 else "the" for k, w in enumerate(words))
