@@ -36,11 +36,14 @@ from moradia.llm.tables import ship_to_tasks
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|head|select|textarea|button|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<(script|style|noscript|template|svg|head|select|textarea|button|iframe)\b[^>]*>"
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
+# Elements without any text of the page; of these, the first hold no tags, and only the last may hold their own kind.
+PLAIN, NESTED = ("script", "style", "textarea", "iframe", "title"), ("svg", "template")
+DROPPED = {x: re.compile(rf"<(/?){x}(?![\w:-])([^<>]*)>", re.I) for x in (*PLAIN, "noscript", "head", "select", "button", *NESTED)}
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORD = re.compile(r"[a-z]+")
 # HTML elements that start a new line.
@@ -49,6 +52,8 @@ BLOCKS = frozenset(
     h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 VOID = frozenset(["hr"])
+# Other elements whose end tag is always or often left out.
+OPEN_ENDED = frozenset("area base br col embed img input link meta optgroup option param source track wbr".split())
 # A start tag of these closes an open element of the same group.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 FURNITURE = frozenset(["nav", "aside", "footer", "form", "dialog", "menu"])
@@ -69,6 +74,21 @@ BELOW_CUE = ((1 - 1e-6, 1e-6), (0.5, 0.5))
 Node = tuple[int, tuple[str, ...], str]  # parent's place, features, text ("" for elements)
 
 
+def end_of_dropped(page: str, name: str, at: int) -> int:
+    """Where the element of this kind whose content begins at ``at`` ends; -1 without an end tag of its own."""
+    depth = 1
+    for tag in DROPPED[name].finditer(page, at):
+        if tag[1]:
+            depth -= 1
+            if depth == 0:
+                return tag.end()
+        elif name in NESTED:
+            depth += not tag[2].endswith("/")
+        elif name not in ("script", "style"):
+            return -1
+    return -1
+
+
 def page_tree(page: str) -> list[Node]:
     """The page's blocks and texts, parents before children."""
     nodes: list[Node] = [(-1, ("root",), "")]
@@ -95,29 +115,52 @@ def page_tree(page: str) -> list[Node]:
                 return
 
     at = 0
-    for tag in MARKUP.finditer(page):
-        if tag.start() > at:
+    # Open elements within a dropped one that has no end tag; it ends with its parent or at the next block.
+    within: int | None = None
+    endless: set[str] = set()
+    while tag := MARKUP.search(page, at):
+        if tag.start() > at and within is None:
             texts.append(page[at : tag.start()])
             linked += in_link * (tag.start() - at)
         at = tag.end()
-        name = (tag[3] or "").lower()
+        name = (tag[2] or tag[4] or "").lower()
+        if name in BLOCKS or name == "body":
+            within = None
+        elif within is not None and name not in OPEN_ENDED and not (tag[3] or "").endswith("/"):
+            within += -1 if tag[1] else 1
+            if within < 0:
+                within = None
+        if name in DROPPED:
+            texts.append(" ")
+            if not tag[1] and not (tag[3] or "").endswith("/"):
+                end = -1 if name in endless else end_of_dropped(page, name, at)
+                if within is not None:
+                    within -= 1
+                elif end < 0 and name != "head":  # what a head may hold is dropped by itself
+                    within = 0
+                if end >= 0:
+                    at = end
+                elif name in ("script", "style"):
+                    endless.add(name)
+            continue
         if name in BLOCKS:
             end_text()
-            if tag[2]:
+            if tag[1]:
                 close((name,))
                 continue
             if open_[-1][1] == "p":
                 open_.pop()
             close(CLOSES.get(name, ()), ("ul", "ol", "dl", "table"))
             if name not in VOID:
-                named = " ".join("".join(x) for x in NAMES.findall(tag[4])).lower() if tag[4] else ""
+                named = " ".join("".join(x) for x in NAMES.findall(tag[3])).lower() if tag[3] else ""
                 nodes.append((open_[-1][0], (f"tag {name}", *(f"name {w}" for w in sorted(set(WORD.findall(named))))), ""))
                 open_.append((len(nodes) - 1, name))
         elif name == "a":
-            in_link = not tag[2]
-        elif name == "br" or tag[1]:
+            in_link = not tag[1]
+        elif name == "br":
             texts.append(" ")
-    texts.append(page[at:])
+    if within is None:
+        texts.append(page[at:])
     end_text()
     return nodes
 

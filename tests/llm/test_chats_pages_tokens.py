@@ -8,7 +8,7 @@ import pytest
 
 from moradia.llm.bpe import PATTERN, decoded, default_vocabulary, encoded, read_ranks
 from moradia.llm.chat import conversation_digests, format_reply_trees
-from moradia.llm.html_text import main_texts, trained_potentials
+from moradia.llm.html_text import main_texts, page_tree, trained_potentials
 
 MESSAGES = "message_id int, parent_id int, role string, text string, score double, leaf_id int"
 TURNS = "conv_id bigint, turn int, role string, text string"
@@ -65,6 +65,24 @@ def test_page_texts(spark):
     assert main_texts(pages.limit(0), trained_potentials(pages.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize(
+    "page, texts",
+    [
+        ("<html><head><title>t</title><meta charset=x><body><p>a</p><p>b</p></html>", ["a", "b"]),
+        ("<head><title>t</title><style>x</style><h1>a</h1><p>b", ["a", "b"]),
+        ("<article><p>a</p><iframe src=x /><p>b</p><svg/><p>c</p></article>", ["a", "b", "c"]),
+        ("<article><p>a</p><div><button>x</div><p>b</p></article><p>c", ["a", "b", "c"]),
+        ("<p>a <span><select><option>x</span> b</p><p>c", ["a b", "c"]),
+        ("<p>a <iframe src=x> x</p><p>b</p><iframe>x</iframe><p>c", ["a", "b", "c"]),
+        ("<p>a</p><div><svg><path/></div><p>b</p><svg><svg>x</svg>x</svg><p>c", ["a", "b", "c"]),
+        ("<p>a<button><div>x</div></button> b<script>'<script>' + '<p>'</script> c<noscript><p>x</p></noscript> d", ["a b c d"]),
+        ("<div>a<script>x</div><p>b</p><textarea>x<p>b", ["a", "b", "b"]),
+    ],
+)
+def test_dropped_elements_end_with_their_parent(page, texts):
+    assert [text for _, _, text in page_tree(page) if text] == texts
+
+
 @pytest.fixture(scope="module")
 def ranks():
     if "TOKENIZER_DIR" not in os.environ:
