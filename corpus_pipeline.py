@@ -1,7 +1,7 @@
 """The cleaning of a document table for language-model training, stage by stage.
 
 Each stage takes the documents its predecessor kept and applies its own
-decisions: documents without any language go, boilerplate lines go, one
+decisions: documents without text or letters go, boilerplate lines go, one
 document of each group of near duplicates stays, documents that hold benchmark
 passages go, and the rest is tokenised. All stages but the last return the
 columns of the documents table.
@@ -23,11 +23,13 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a language (no text or no letter); fill in missing lang values."""
+    """Drop documents without text or letters; fill in missing lang values, if any document has one to learn from."""
     own = docs.select(*COLUMNS)
     found = language_shares(own.select(*COLUMNS, F.col("text").alias("kept_text")), own.select("text", "lang"))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(
-        "doc_id", F.col("kept_text").alias("text"), F.coalesce("lang", "lang_pred").alias("lang"), "source", "n_chars"
+    known = F.col("lang_pred") != UNKNOWN
+    lang = F.coalesce("lang", F.when(known, F.col("lang_pred"))).alias("lang")
+    return found.where(known | F.col("kept_text").rlike(r"\p{L}")).select(
+        "doc_id", F.col("kept_text").alias("text"), lang, "source", "n_chars"
     )
 
 

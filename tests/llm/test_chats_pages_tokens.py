@@ -105,6 +105,14 @@ def test_token_ids_equal_the_tiktoken_library(spark, ranks):
     assert encoded(docs.limit(0), ranks).count() == 0
 
 
+def test_documents_without_any_known_language_stay(spark):
+    from corpus_pipeline import known_language
+
+    rows = [(1, "some words", None, None, 10), (2, "123 !", None, None, 5), (3, None, None, None, 0), (4, "", None, None, 0)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    assert [(r.doc_id, r.text, r.lang) for r in known_language(spark, docs, "").collect()] == [(1, "some words", None)]
+
+
 def test_pipeline_keeps_clean_documents(spark, ranks, scratch):
     import corpus_pipeline
 
