@@ -12,6 +12,9 @@ Each module holds one operator and the report built on it:
 * ``line_runs``: removal of lines that many documents share
 * ``licenses``: license notices found in text windows
 * ``contamination``: benchmark passages found in documents, also reordered ones
+* ``digest_runs``: exact duplicates from a tree of merged digest runs
+* ``filter_audit``: what text filters remove in every order they can run
+* ``vector_codes``: short codes for vectors from exact codebooks
 
 ``tables`` and ``words`` hold what several of them use.
 """
