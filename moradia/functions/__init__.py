@@ -10,14 +10,14 @@ from moradia.functions.expressions import (
     safe_ratio,
     tri_state,
 )
-from moradia.functions.geometry import point_in_multipolygon, reproject_utm_to_lonlat, utm_inverse
+from moradia.functions.geometry import point_in_clipped_parts, reproject_utm_to_lonlat, utm_inverse
 
 __all__ = [
     "any_state",
     "ceil_share",
     "family_code_to_id",
     "keyword_match",
-    "point_in_multipolygon",
+    "point_in_clipped_parts",
     "problem_signature",
     "reproject_utm_to_lonlat",
     "round_half_even",

@@ -121,6 +121,37 @@ def _inverse_from_stage1(stage1: Column, proj: TransverseMercator) -> Column:
     return F.transform(staged, stage4)[0]
 
 
+def utm_forward(lon: Column, lat: Column, proj: TransverseMercator = UTM23S) -> Column:
+    """Longitude/latitude in degrees to ``struct<x: easting, y: northing>`` in metres.
+
+    Null for nulls and for points that the projection cannot hold: latitudes
+    beyond the poles and longitudes 90 degrees or more from the central meridian.
+    """
+    alpha, n = proj.alpha(), proj.n
+    e = 2 * math.sqrt(n) / (1 + n)
+    k0a = proj.scale * proj.rectifying_radius
+    sin_lat = F.sin(F.radians(lat))
+    start = F.struct(
+        F.sinh(F.atanh(sin_lat) - F.lit(e) * F.atanh(F.lit(e) * sin_lat)).alias("t"),
+        F.radians(lon - F.lit(proj.central_meridian)).alias("lam"),
+    )
+
+    def on_sphere(s: Column) -> Column:
+        xi = F.atan2(s["t"], F.cos(s["lam"]))
+        return F.struct(xi.alias("xi"), F.atanh(F.sin(s["lam"]) / F.sqrt(1 + s["t"] * s["t"])).alias("eta"))
+
+    def in_metres(s: Column) -> Column:
+        xi, eta = s["xi"], s["eta"]
+        for j, a in enumerate(alpha, start=1):
+            xi = xi + F.lit(a) * F.sin(F.lit(2.0 * j) * s["xi"]) * F.cosh(F.lit(2.0 * j) * s["eta"])
+            eta = eta + F.lit(a) * F.cos(F.lit(2.0 * j) * s["xi"]) * F.sinh(F.lit(2.0 * j) * s["eta"])
+        x, y = F.lit(proj.false_easting) + F.lit(k0a) * eta, F.lit(proj.false_northing) + F.lit(k0a) * xi
+        return F.struct(x.alias("x"), y.alias("y"))
+
+    inside = (F.abs(lat) < 90) & (F.abs(lon - F.lit(proj.central_meridian)) < 90)
+    return F.when(inside, F.transform(F.transform(F.array(start), on_sphere), in_metres)[0])
+
+
 def reproject_utm_to_lonlat(geometry: Column, proj: TransverseMercator = UTM23S) -> Column:
     """Reproject every vertex of a multi-polygon from UTM metres to degrees."""
     return F.transform(
@@ -189,28 +220,69 @@ def _cross(e: Column, px: Column, py: Column) -> Column:
     return (e["x2"] - e["x1"]) * (py - e["y1"]) - (px - e["x1"]) * (e["y2"] - e["y1"])
 
 
-def point_in_multipolygon(part_edges: Column, px: Column, py: Column) -> Column:
-    """Whether the point lies in the multi-polygon, boundary included.
+def _crosses(e: Column, px: Column, py: Column) -> Column:
+    """1 where the edge crosses the line from the point to the left, else 0.
 
-    Even-odd rule per part over the edges of all its rings (so holes are
-    excluded), OR the point lies on any edge or vertex. The crossing test is
-    written without division, so horizontal edges need no guard.
+    Written without division, so horizontal edges need no guard.
     """
+    straddles = (e["y1"] > py) != (e["y2"] > py)
+    to_the_left = (_cross(e, px, py) < 0) == (e["y2"] > e["y1"])
+    return F.when(straddles & to_the_left, F.lit(1)).otherwise(F.lit(0))
+
+
+def _on_edge(e: Column, px: Column, py: Column) -> Column:
+    return (
+        (_cross(e, px, py) == 0)
+        & (px >= F.least(e["x1"], e["x2"]))
+        & (px <= F.greatest(e["x1"], e["x2"]))
+        & (py >= F.least(e["y1"], e["y2"]))
+        & (py <= F.greatest(e["y1"], e["y2"]))
+    )
 
-    def crossing(e: Column) -> Column:
-        straddles = (e["y1"] > py) != (e["y2"] > py)
-        right_of = (_cross(e, px, py) > 0) == (e["y2"] > e["y1"])
-        return F.when(straddles & right_of, F.lit(1)).otherwise(F.lit(0))
 
-    def on_edge(e: Column) -> Column:
-        return (
-            (_cross(e, px, py) == 0)
-            & (px >= F.least(e["x1"], e["x2"]))
-            & (px <= F.greatest(e["x1"], e["x2"]))
-            & (py >= F.least(e["y1"], e["y2"]))
-            & (py <= F.greatest(e["y1"], e["y2"]))
-        )
+def point_in_clipped_parts(parts: Column, px: Column, py: Column) -> Column:
+    """Whether a point lies in an outline clipped to the point's cell, boundary included.
+
+    Each part holds ``near``, the edges that touch the cell, and ``turns``: the
+    heights at which the number of edges to the left of the cell turns from even
+    to odd or back. By the even-odd rule a point is inside a part when an odd
+    number of the part's edges lies to its left, so holes are excluded.
+    """
+
+    def odd(part: Column) -> Column:
+        near = F.aggregate(part["near"], F.lit(0), lambda n, e: n + _crosses(e, px, py))
+        return (near + F.size(F.filter(part["turns"], lambda y: y <= py))) % 2 == 1
+
+    boundary = F.exists(parts, lambda part: F.exists(part["near"], lambda e: _on_edge(e, px, py)))
+    return F.coalesce(F.exists(parts, odd) | boundary, F.lit(False))
+
+
+def distance_to_edge(e: Column, px: Column, py: Column) -> Column:
+    """Shortest distance from a point to an edge."""
+    dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+    length2 = dx * dx + dy * dy
+    along = F.when(length2 > 0, ((px - e["x1"]) * dx + (py - e["y1"]) * dy) / length2).otherwise(F.lit(0.0))
+    along = F.greatest(F.lit(0.0), F.least(F.lit(1.0), along))
+    return F.hypot(px - e["x1"] - along * dx, py - e["y1"] - along * dy)
+
+
+def x_at_height(e: Column, y: Column) -> Column:
+    """Where an edge, or the line through it, has the height ``y``; null for level edges."""
+    dy = e["y2"] - e["y1"]
+    return F.when(dy != 0, e["x1"] + (y - e["y1"]) * ((e["x2"] - e["x1"]) / dy))
+
+
+def y_at(e: Column, x: Column) -> Column:
+    """The height of an edge, or of the line through it, at ``x``; null for upright edges."""
+    dx = e["x2"] - e["x1"]
+    return F.when(dx != 0, e["y1"] + (x - e["x1"]) * ((e["y2"] - e["y1"]) / dx))
+
 
-    odd = F.exists(part_edges, lambda part: F.aggregate(part, F.lit(0), lambda acc, e: acc + crossing(e)) % 2 == 1)
-    boundary = F.exists(part_edges, lambda part: F.exists(part, on_edge))
-    return F.coalesce(odd | boundary, F.lit(False))
+def crossing_height(e: Column, f: Column) -> Column:
+    """The height at which two edges cross; null where they don't or are parallel."""
+    ex, ey, fx, fy = e["x2"] - e["x1"], e["y2"] - e["y1"], f["x2"] - f["x1"], f["y2"] - f["y1"]
+    area = ex * fy - ey * fx
+    gap_x, gap_y = f["x1"] - e["x1"], f["y1"] - e["y1"]
+    on_e = F.when(area != 0, (gap_x * fy - gap_y * fx) / area)
+    on_f = F.when(area != 0, (gap_x * ey - gap_y * ex) / area)
+    return F.when(on_e.between(0, 1) & on_f.between(0, 1), e["y1"] + on_e * ey)

@@ -96,18 +96,15 @@ class Study:
     def scored(self) -> DataFrame:
         return self._get("scored", lambda: write_table(H.score_units(self.units), self.path("scored_units")))
 
+    @property
+    def scored_units(self) -> DataFrame:
+        """Scored units keyed by content hash, without the sort that dense numbers cost."""
+        return self._get("scored_units", lambda: H.score_units(H.hashed_units(self.families, H.homeless_units(self.persons))))
+
     @property
     def placement_units(self) -> DataFrame:
-        """Scored units keyed by content hash, written once for the placement joins."""
-        return self._get(
-            "placement_units",
-            lambda: write_table(
-                H.score_units(
-                    H.hashed_units(self.families, H.homeless_units(self.persons))
-                ),
-                self.path("placement_units"),
-            ),
-        )
+        """The same units written once for the placement joins."""
+        return self._get("placement_units", lambda: write_table(self.scored_units, self.path("placement_units")))
 
     @property
     def corrected(self) -> DataFrame:
@@ -133,34 +130,52 @@ class Study:
         )
 
     @property
-    def placed_detailed(self) -> DataFrame:
-        return self._get("placed_detailed", self._build_placed_detailed)
-
-    def _build_placed_detailed(self) -> DataFrame:
-        """Join units to placements, building the two inputs side by side.
-
-        The registry side (family rows to scored placement units) and the
-        geocoding side (corrected points, containment pairs, placements) share
-        no table, so they are submitted from two threads and Spark runs their
-        jobs concurrently, filling slots one side leaves idle.
-        """
-        with ThreadPoolExecutor(max_workers=1) as pool:
-            units = pool.submit(lambda: self.placement_units)
-            placements = self.placements
-            placement_units = units.result()
-        return write_table(Y.units_with_placements(placement_units, placements), self.path("placed_units"))
+    def unit_counts(self) -> DataFrame:
+        """Equal units of each family counted, written once."""
+        build = lambda: Y.unit_counts(self._memo.get("placement_units", self.scored_units))
+        return self._get("unit_counts", lambda: write_table(build(), self.path("unit_counts")))
+
+    @property
+    def placed_counts(self) -> DataFrame:
+        """Placed rows as counts of equal ones, written once: what the reports read."""
+
+        def build() -> DataFrame:
+            units, placements = _side_by_side(lambda: self.unit_counts, lambda: self.placements)
+            return write_table(Y.placed_counts(units, placements), self.path("placed_counts"))
+
+        return self._get("placed_counts", build)
 
     @property
     def placed(self) -> DataFrame:
-        return self._get("placed", lambda: Y.place_units(self.placed_detailed))
+        """Every placed row, written once, for the jobs that return or publish them."""
+
+        def build() -> DataFrame:
+            units, placements = _side_by_side(lambda: self.placement_units, lambda: self.placements)
+            return write_table(Y.units_with_placements(units, placements), self.path("placed_units"))
+
+        return self._get("placed", lambda: Y.place_units(build()))
 
     @property
     def estimates(self) -> DataFrame:
-        return self._get("estimates", lambda: Y.settlement_estimates(self.placed, self.outlines))
+        return self._get("estimates", lambda: Y.settlement_estimates(self.placed_counts, self.outlines))
 
     @property
     def report(self) -> DataFrame:
-        return self._get("report", lambda: Y.settlement_report(self.placed, self.estimates))
+        return self._get("report", lambda: Y.settlement_report(self.placed_counts, self.estimates))
+
+
+def _side_by_side(first, second) -> tuple[DataFrame, DataFrame]:
+    """Two tables built at the same time.
+
+    The registry side (family rows to scored units) and the geocoding side
+    (corrected points, containment pairs, placements) share no table, so they are
+    submitted from two threads and Spark runs their jobs concurrently, filling
+    slots that one side leaves idle.
+    """
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        other = pool.submit(first)
+        table = second()
+        return other.result(), table
 
 
 def _write_reports(reports: dict, study: Study) -> None:
@@ -363,12 +378,7 @@ def points_without_family(spark: SparkSession, folder: str) -> DataFrame:
 def locate_families(spark: SparkSession, folder: str) -> DataFrame:
     """Scored units with their corrected points; writes the located units table."""
     study = Study(spark, folder, "locate")
-    # The two inputs share no table: build them side by side (see Study.placed_detailed).
-    with ThreadPoolExecutor(max_workers=1) as pool:
-        units = pool.submit(lambda: study.placement_units)
-        corrected = study.corrected
-        placement_units = units.result()
-    located = G.locate_units(placement_units, corrected)
+    located = G.locate_units(*_side_by_side(lambda: study.placement_units, lambda: study.corrected))
     geo = located.withColumn("geometry", F.when(F.col("x").isNotNull() | F.col("y").isNotNull(), F.struct("x", "y")))
     write_spatial_parquet(geo, study.path("located_units"), "geometry", SRID_LONLAT)
     return study.spark.read.parquet(study.path("located_units")).select(*located.columns)
@@ -437,14 +447,24 @@ def hybrid_estimate(spark: SparkSession, folder: str) -> DataFrame:
     outside reports as regional CSV.
     """
     study = Study(spark, folder, "hybrid")
+    _side_by_side(lambda: study.placement_units, lambda: study.placements)
+    # The placed rows are published, not read: they are written while the reports are computed.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        placed = pool.submit(lambda: study.placed)
+        hybrid = _hybrid_reports(study)
+        placed.result()
+    return hybrid
+
+
+def _hybrid_reports(study: Study) -> DataFrame:
     estimates = write_table(study.estimates, study.path("settlement_estimates"))
-    hybrid = write_table(Y.hybrid_summary(study.placed, estimates), study.path("hybrid_summary"))
+    hybrid = write_table(Y.hybrid_summary(study.placed_counts, estimates), study.path("hybrid_summary"))
     _write_reports(
         {
             "territorial_csv": TT.territorial_estimate(study.outlines),
             "hybrid_csv": hybrid,
-            "inside_csv": Y.inside_summary(study.placed, estimates),
-            "outside_csv": Y.outside_summary(study.placed),
+            "inside_csv": Y.inside_summary(study.placed_counts, estimates),
+            "outside_csv": Y.outside_summary(study.placed_counts),
         },
         study,
     )
@@ -454,12 +474,12 @@ def hybrid_estimate(spark: SparkSession, folder: str) -> DataFrame:
 def inside_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Component table inside settlements, with removal and dwelling rows per outline."""
     study = Study(spark, folder, "inside")
-    return Y.inside_summary(study.placed, study.estimates)
+    return Y.inside_summary(study.placed_counts, study.estimates)
 
 
 def outside_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Component table outside all settlements: failing counts and shares."""
-    return Y.outside_summary(Study(spark, folder, "outside").placed)
+    return Y.outside_summary(Study(spark, folder, "outside").placed_counts)
 
 
 def settlement_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -475,7 +495,7 @@ def settlement_report_true_counts(spark: SparkSession, folder: str) -> DataFrame
     counts, for comparison.
     """
     study = Study(spark, folder, "report_true")
-    return Y.settlement_report(study.placed, study.estimates, zero_without_inadequacy=False)
+    return Y.settlement_report(study.placed_counts, study.estimates, zero_without_inadequacy=False)
 
 
 def settlement_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -496,7 +516,7 @@ def settlement_report_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def settlement_layer(spark: SparkSession, folder: str) -> DataFrame:
-    """One map row per outline with its report values; written as spatial Parquet."""
+    """One map row per outline with the report values of its name; written as spatial Parquet."""
     study = Study(spark, folder, "layer")
     layer = Y.settlement_layer(study.report, study.outlines)
     path = study.path("settlement_layer")
@@ -507,7 +527,7 @@ def settlement_layer(spark: SparkSession, folder: str) -> DataFrame:
 def settlement_layer_by_outline(spark: SparkSession, folder: str) -> DataFrame:
     """Map layer where each outline row keeps its own report values (no summing by name)."""
     study = Study(spark, folder, "layer_by_outline")
-    layer = Y.settlement_layer_by_outline(study.placed, study.outlines)
+    layer = Y.settlement_layer_by_outline(study.placed_counts, study.outlines)
     path = study.path("settlement_layer_by_outline")
     write_spatial_parquet(layer, path, "geometry", SRID_UTM23S)
     return spark.read.parquet(path)
@@ -516,7 +536,7 @@ def settlement_layer_by_outline(spark: SparkSession, folder: str) -> DataFrame:
 def problem_combinations(spark: SparkSession, folder: str) -> DataFrame:
     """Units per combination of failed indicators; writes the ranked CSV."""
     study = Study(spark, folder, "combinations")
-    combos = Y.ranked(write_table(Y.problem_counts(study.placed), study.path("combinations")))
+    combos = Y.ranked(write_table(Y.problem_counts(study.placed_counts), study.path("combinations")))
     # Signatures are bounded (two locations times 2^16 code sets), so one
     # ordered output file is safe.
     write_regional_csv(combos, study.path("combinations_csv"), single_file=True)
@@ -526,33 +546,34 @@ def problem_combinations(spark: SparkSession, folder: str) -> DataFrame:
 def settlement_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Inside units per settlement name by need class."""
     study = Study(spark, folder, "class_counts")
-    return Y.settlement_class_counts(study.placed, study.outlines)
+    return Y.settlement_class_counts(study.placed_counts, study.outlines)
 
 
 def outside_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Outside units by need class, including points without a registry row."""
-    return Y.outside_class_counts(Study(spark, folder, "outside_counts").placed)
+    return Y.outside_class_counts(Study(spark, folder, "outside_counts").placed_counts)
 
 
 def need_class_by_unit_kind(spark: SparkSession, folder: str) -> DataFrame:
     """Placed rows by location, unit kind and need class."""
-    return Y.need_class_by_unit_kind(Study(spark, folder, "unit_kinds").placed)
+    return Y.need_class_by_unit_kind(Study(spark, folder, "unit_kinds").placed_counts)
 
 
 def policy_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Outside units by housing policy, including those with no policy."""
-    return Y.policy_counts(Study(spark, folder, "policies").placed)
+    return Y.policy_counts(Study(spark, folder, "policies").placed_counts)
 
 
 def settlement_has_inadequacy(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each settlement holds a unit classed as inadequacy (gates its D counts)."""
     study = Study(spark, folder, "has_inadequacy")
-    return Y.settlement_has_inadequacy(study.placed, study.outlines)
+    return Y.settlement_has_inadequacy(study.placed_counts, study.outlines)
 
 
 def families_outside_settlements(spark: SparkSession, folder: str) -> DataFrame:
     """Families (with or without a point) that have no unit inside any settlement."""
-    return Y.families_outside_settlements(Study(spark, folder, "outside_families").placed)
+    study = Study(spark, folder, "outside_families")
+    return Y.families_outside_settlements(study.families, study.corrected, study.pairs)
 
 
 def placement_by_match_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -562,7 +583,8 @@ def placement_by_match_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def overlap_units(spark: SparkSession, folder: str) -> DataFrame:
     """Located rows counted in two or more outlines because the outlines overlap."""
-    return Y.overlap_units(Study(spark, folder, "overlap").placed_detailed)
+    study = Study(spark, folder, "overlap")
+    return Y.overlap_units(study.scored_units, study.pairs)
 
 
 # Quality --------------------------------------------------------------------

@@ -8,7 +8,7 @@ from moradia.operators.joins import (
     salted_full_outer_join,
 )
 from moradia.operators.numbering import dense_number
-from moradia.operators.spatial import outline_cells, points_in_outlines
+from moradia.operators.spatial import outline_cells, overlapping_outlines, points_in_outlines, points_near_outlines
 
 __all__ = [
     "broadcast_if_small",
@@ -17,6 +17,8 @@ __all__ = [
     "null_safe_anti",
     "null_safe_semi",
     "outline_cells",
+    "overlapping_outlines",
     "points_in_outlines",
+    "points_near_outlines",
     "salted_full_outer_join",
 ]

@@ -7,11 +7,11 @@ inadequate). Outside, registry units count as they are and get a policy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moradia.functions.expressions import ceil_share, problem_signature, share
-from moradia.operators.joins import keyed_override, null_safe_anti, salted_full_outer_join
+from moradia.operators.joins import keyed_override, null_safe_anti, null_safe_key_join, salted_full_outer_join
 from moradia.operators.spatial import points_in_outlines
 from moradia.functions.expressions import family_code_to_id
 from moradia.plans.household import D_COLS, I_COLS, INDICATOR_COLS, policy_column, with_component
@@ -132,6 +132,42 @@ def place_units(placed_detailed: DataFrame) -> DataFrame:
     return placed_detailed.select(*PLACED_COLUMNS)
 
 
+REPORT_KEYS = ("unit_kind", "need_class") + INDICATOR_COLS
+
+
+def unit_counts(scored: DataFrame) -> DataFrame:
+    """Equal units of a family counted: kind, need class, indicators and ``units``."""
+    return scored.groupBy("family_id", *REPORT_KEYS).agg(F.count(F.lit(1)).alias("units"))
+
+
+def placed_counts(units: DataFrame, placements: DataFrame) -> DataFrame:
+    """The placed rows of :func:`place_units`, counted: equal units in one place form one row with ``copies``.
+
+    ``units`` are the rows of :func:`unit_counts`.
+
+    A family's units and its points are each counted before they meet, and the
+    counts are multiplied, so a code with very many units and points (missing
+    codes match each other) costs its few distinct combinations instead of all
+    pairs. Every report that counts placed rows can read this table instead.
+    """
+    places = placements.groupBy("family_id", "location", "settlement").agg(F.count(F.lit(1)).alias("__points"))
+    joined = null_safe_key_join(units, places, "family_id", "full")
+    joined = joined.withColumn("location", F.coalesce("location", F.lit(OUTSIDE)))
+    copies = F.sum(F.coalesce("units", F.lit(1)) * F.coalesce("__points", F.lit(1)))
+    counted = joined.groupBy(*REPORT_KEYS, "location", "settlement").agg(copies.alias("copies"))
+    return counted.withColumn("policy", F.when(F.col("location") == OUTSIDE, policy_column()))
+
+
+def _copies(placed: DataFrame) -> Column:
+    """How many placed rows a row stands for."""
+    return F.col("copies") if "copies" in placed.columns else F.lit(1)
+
+
+def _rows_where(condition: Column, copies: Column) -> Column:
+    """The number of placed rows that meet a condition."""
+    return F.coalesce(F.sum(F.when(condition, copies)), F.lit(0)).cast("bigint")
+
+
 def settlement_estimates(placed: DataFrame, outlines: DataFrame, keep: tuple = ()) -> DataFrame:
     """Per outline row: registry counts inside, territorial and hybrid estimates.
 
@@ -143,8 +179,8 @@ def settlement_estimates(placed: DataFrame, outlines: DataFrame, keep: tuple = (
         placed.where(F.col("location") == INSIDE)
         .groupBy("settlement")
         .agg(
-            F.count("need_class").alias("registry_units"),
-            F.count_if(F.col("need_class") == CLASS_DEFICIT).alias("registry_deficit"),
+            _rows_where(F.col("need_class").isNotNull(), _copies(placed)).alias("registry_units"),
+            _rows_where(F.col("need_class") == CLASS_DEFICIT, _copies(placed)).alias("registry_deficit"),
         )
     )
     est = outlines.select(*SETTLEMENT_ATTRS, *keep).join(counts, "settlement", "left")
@@ -194,8 +230,8 @@ def hybrid_summary(placed: DataFrame, estimates: DataFrame) -> DataFrame:
     outside = placed.where(F.col("location") == OUTSIDE).select(
         zero.alias("d_in"),
         zero.alias("i_in"),
-        (F.col("need_class") == CLASS_DEFICIT).cast("bigint").alias("d_out"),
-        (F.col("need_class") == CLASS_INADEQUACY).cast("bigint").alias("i_out"),
+        F.when(F.col("need_class") == CLASS_DEFICIT, _copies(placed)).cast("bigint").alias("d_out"),
+        F.when(F.col("need_class") == CLASS_INADEQUACY, _copies(placed)).cast("bigint").alias("i_out"),
     )
     sums = inside.unionByName(outside).agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("d_in", "i_in", "d_out", "i_out")]
@@ -209,11 +245,12 @@ def hybrid_summary(placed: DataFrame, estimates: DataFrame) -> DataFrame:
 def _indicator_counts(rows: DataFrame) -> DataFrame:
     """One row of BAD counts: D codes over all rows, I codes over non-deficit rows."""
     not_deficit = F.col("need_class") != CLASS_DEFICIT
-    aggs = [F.count_if(F.col(c) == BAD).alias(c) for c in D_COLS]
-    aggs += [F.count_if(not_deficit & (F.col(c) == BAD)).alias(c) for c in I_COLS]
+    copies = _copies(rows)
+    aggs = [_rows_where(F.col(c) == BAD, copies).alias(c) for c in D_COLS]
+    aggs += [_rows_where(not_deficit & (F.col(c) == BAD), copies).alias(c) for c in I_COLS]
     aggs += [
-        F.count_if(F.col("need_class") == CLASS_DEFICIT).alias("__deficit"),
-        F.count_if(F.col("need_class") == CLASS_INADEQUACY).alias("__inadequacy"),
+        _rows_where(F.col("need_class") == CLASS_DEFICIT, copies).alias("__deficit"),
+        _rows_where(F.col("need_class") == CLASS_INADEQUACY, copies).alias("__inadequacy"),
     ]
     return rows.agg(*aggs)
 
@@ -297,8 +334,8 @@ def settlement_report_wide(placed: DataFrame, estimates: DataFrame, zero_without
     inside = placed.where(F.col("location") == INSIDE)
     not_deficit = F.col("need_class") != CLASS_DEFICIT
     counts = inside.groupBy("settlement").agg(
-        *[F.count_if(F.col(c) == BAD).alias(c) for c in D_COLS],
-        *[F.count_if(not_deficit & (F.col(c) == BAD)).alias(c) for c in I_COLS],
+        *[_rows_where(F.col(c) == BAD, _copies(placed)).alias(c) for c in D_COLS],
+        *[_rows_where(not_deficit & (F.col(c) == BAD), _copies(placed)).alias(c) for c in I_COLS],
         F.bool_or(F.col("need_class") == CLASS_INADEQUACY).alias("__has_inadequacy"),
     )
     wide = estimates.join(counts, "settlement", "left")
@@ -321,21 +358,25 @@ def settlement_report(placed: DataFrame, estimates: DataFrame, zero_without_inad
     return with_component(rows).select("settlement", "code", "component", "inadequate")
 
 
+# Report values that belong to single outlines; the others count all units of a name.
+_OUTLINE_CODES = ("d00", "deficit", "i00", "inadequacy")
+
+
 def settlement_layer(report: DataFrame, outlines: DataFrame) -> DataFrame:
     """Each outline row with the 20 report values of its name as columns.
 
-    Report rows are pivoted by name (summing, so outline rows that share a
-    name get the same values) and joined back to the outlines, whose
-    geometry is kept as given. ``total`` = deficit + inadequacy.
+    A name with several outlines has one report for each. The counts of its units
+    are the same in all of them and are taken once; removals, remainder and the
+    reconciled totals are those of single outlines and are added up.
+    ``total`` = deficit + inadequacy; the geometry is kept as given.
     """
-    names = list(_REPORT_CODE_NAMES.items())
-    pivot = (
-        report.groupBy("settlement")
-        .pivot("code", [v for _, v in names])
-        .agg(F.sum("inadequate"))
-        .select("settlement", *[F.col(f"`{v}`").cast("bigint").alias(k) for k, v in names])
-    )
-    layer = outlines.select("settlement", "dwellings", "removal_pct", "geometry").join(pivot, "settlement", "left")
+
+    def value(name: str, code: str) -> Column:
+        own = F.when(F.col("code") == code, F.col("inadequate"))
+        return (F.sum(own) if name in _OUTLINE_CODES else F.max(own)).cast("bigint").alias(name)
+
+    values = report.groupBy("settlement").agg(*[value(name, code) for name, code in _REPORT_CODE_NAMES.items()])
+    layer = outlines.select("settlement", "dwellings", "removal_pct", "geometry").join(values, "settlement", "left")
     return layer.select(
         "settlement", "dwellings", "removal_pct", "geometry", *REPORT_CODES, (F.col("deficit") + F.col("inadequacy")).alias("total")
     )
@@ -345,7 +386,7 @@ def settlement_layer_by_outline(placed: DataFrame, outlines: DataFrame, zero_wit
     """Each outline row with its own 20 report values as columns.
 
     Unlike :func:`settlement_layer`, outline rows sharing a name are not
-    summed: each keeps its own removals, reconciled deficit and remainder,
+    added up: each keeps its own removals, reconciled deficit and remainder,
     while the indicator counts (by name) are the same on both.
     """
     estimates = settlement_estimates(placed, outlines, keep=("geometry",))
@@ -358,8 +399,8 @@ def settlement_layer_by_outline(placed: DataFrame, outlines: DataFrame, zero_wit
 
 def problem_counts(placed: DataFrame) -> DataFrame:
     """Placed rows per (location, signature of failed codes)."""
-    signed = placed.select("location", problem_signature(CODES, INDICATOR_COLS).alias("signature"))
-    return signed.where(F.col("signature") != "").groupBy("location", "signature").agg(F.count(F.lit(1)).alias("n"))
+    signed = placed.select("location", problem_signature(CODES, INDICATOR_COLS).alias("signature"), _copies(placed).alias("copies"))
+    return signed.where(F.col("signature") != "").groupBy("location", "signature").agg(F.sum("copies").cast("bigint").alias("n"))
 
 
 def ranked(counts: DataFrame) -> DataFrame:
@@ -381,7 +422,7 @@ def need_class_by_unit_kind(placed: DataFrame) -> DataFrame:
     the placed units; points without a registry row form the group with null
     kind and class. One grouped aggregate with a partial per task.
     """
-    return placed.groupBy("location", "unit_kind", "need_class").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    return placed.groupBy("location", "unit_kind", "need_class").agg(F.sum(_copies(placed)).cast("bigint").alias("n"))
 
 
 def _distinct_names(outlines: DataFrame) -> DataFrame:
@@ -394,9 +435,9 @@ def settlement_class_counts(placed: DataFrame, outlines: DataFrame) -> DataFrame
         placed.where(F.col("location") == INSIDE)
         .groupBy("settlement")
         .agg(
-            F.count_if(F.col("need_class") == CLASS_DEFICIT).alias("deficit"),
-            F.count_if(F.col("need_class") == CLASS_INADEQUACY).alias("inadequacy"),
-            F.count_if(F.col("need_class") == CLASS_ADEQUATE).alias("adequate"),
+            _rows_where(F.col("need_class") == CLASS_DEFICIT, _copies(placed)).alias("deficit"),
+            _rows_where(F.col("need_class") == CLASS_INADEQUACY, _copies(placed)).alias("inadequacy"),
+            _rows_where(F.col("need_class") == CLASS_ADEQUATE, _copies(placed)).alias("adequate"),
         )
     )
     out = _distinct_names(outlines).join(counts, "settlement", "left")
@@ -420,8 +461,11 @@ def outside_class_counts(placed: DataFrame) -> DataFrame:
     """Outside rows per need class: all three classes and the null class."""
     outside = placed.where(F.col("location") == OUTSIDE)
     counts = outside.agg(
-        *[F.count_if(F.col("need_class") == c).alias(f"c{i}") for i, c in enumerate((CLASS_DEFICIT, CLASS_INADEQUACY, CLASS_ADEQUATE))],
-        F.count_if(F.col("need_class").isNull()).alias("c3"),
+        *[
+            _rows_where(F.col("need_class") == c, _copies(placed)).alias(f"c{i}")
+            for i, c in enumerate((CLASS_DEFICIT, CLASS_INADEQUACY, CLASS_ADEQUATE))
+        ],
+        _rows_where(F.col("need_class").isNull(), _copies(placed)).alias("c3"),
     )
     return counts.selectExpr(
         f"stack(4, '{CLASS_DEFICIT}', c0, '{CLASS_INADEQUACY}', c1, '{CLASS_ADEQUATE}', c2, CAST(NULL AS STRING), c3) AS (need_class, n)"
@@ -432,8 +476,8 @@ def policy_counts(placed: DataFrame) -> DataFrame:
     """Outside rows per policy: the four policies and the rows with none."""
     outside = placed.where(F.col("location") == OUTSIDE)
     counts = outside.agg(
-        *[F.count_if(F.col("policy") == p).alias(f"p{i}") for i, p in enumerate(POLICIES)],
-        F.count_if(F.col("policy").isNull()).alias("p4"),
+        *[_rows_where(F.col("policy") == p, _copies(placed)).alias(f"p{i}") for i, p in enumerate(POLICIES)],
+        _rows_where(F.col("policy").isNull(), _copies(placed)).alias("p4"),
     )
     parts = ", ".join(f"'{p}', p{i}" for i, p in enumerate(POLICIES))
     return counts.selectExpr(f"stack(5, {parts}, CAST(NULL AS STRING), p4) AS (policy, n)").withColumn(
@@ -441,27 +485,34 @@ def policy_counts(placed: DataFrame) -> DataFrame:
     )
 
 
-def families_outside_settlements(placed: DataFrame) -> DataFrame:
-    """Families (null included) with no inside row: exactly the outside rows' families."""
-    return placed.where(F.col("location") == OUTSIDE).select("family_id").distinct()
+def families_outside_settlements(families: DataFrame, corrected: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Families (null included) of the registry or of a point that have no point inside any settlement."""
+    known = families.select("family_id").unionByName(corrected.select("family_id")).distinct()
+    return null_safe_anti(known, pairs.select("family_id").distinct(), "family_id")
 
 
-def overlap_units(placed_detailed: DataFrame) -> DataFrame:
-    """Located rows placed inside two or more outline rows, with that number.
+def points_in_several(pairs: DataFrame) -> DataFrame:
+    """Points inside two or more outline rows: family_id, x, y, source, outlines (their ids) and points.
 
-    A located row is one unit (or none) with one point; identical located
-    rows are told apart by dividing their placed copies by the number of
-    outlines, so repeated rows stay repeated.
+    ``points`` counts repeated rows of the same point: each is paired with every
+    containing outline, so it is the number of pairs over that of outlines.
     """
-    inside = placed_detailed.where(F.col("location") == INSIDE)
-    keys = ["unit_id", "family_id", "unit_kind", "x", "y", "point_source"]
-    grouped = inside.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__rows"), F.count_distinct("outline_id").alias("n_settlements")
-    )
-    multi = grouped.where(F.col("n_settlements") >= 2).withColumn(
-        "__copies", F.explode(F.array_repeat(F.lit(1), (F.col("__rows") / F.col("n_settlements")).cast("int")))
+    grouped = pairs.groupBy("family_id", "x", "y", "source").agg(
+        F.sort_array(F.collect_set("outline_id")).alias("outlines"), F.count(F.lit(1)).alias("__pairs")
     )
-    return multi.select("family_id", "unit_kind", "x", "y", F.col("n_settlements").cast("bigint"))
+    points = (F.col("__pairs") / F.size("outlines")).cast("bigint")
+    return grouped.where(F.size("outlines") >= 2).withColumn("points", points).drop("__pairs")
+
+
+def overlap_units(scored: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Located rows placed inside two or more outline rows, with that number.
+
+    A located row is one unit (or none) with one point. Only the few points that
+    lie in several outlines are joined with their families' units.
+    """
+    several = points_in_several(pairs).withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("points").cast("int"))))
+    located = null_safe_key_join(several, scored.select("family_id", "unit_kind"), "family_id", "left")
+    return located.select("family_id", "unit_kind", "x", "y", F.size("outlines").cast("bigint").alias("n_settlements"))
 
 
 def placement_by_match_quality(
@@ -477,9 +528,8 @@ def placement_by_match_quality(
     lands inside a settlement places a family by accident, so a large inside
     share at a coarse level calls for manual fixes.
 
-    Each point gets a row number in its task before the spatial join; the
-    per-point count of containing outlines is grouped by it, so repeated
-    points stay separate, and the report joins two small aggregates.
+    Repeated points are counted through their pairs: each copy is paired with
+    every containing outline, so there are as many copies as pairs to an outline.
     """
     geocoded = points.select(
         family_code_to_id(F.col("family_code")).alias("family_id"),
@@ -492,13 +542,16 @@ def placement_by_match_quality(
         "family_id", F.col("lon").alias("x"), F.col("lat").alias("y"), F.lit("fix").alias("source"),
         F.lit(None).cast("string").alias("match_quality"),
     )
-    corrected = keyed_override(geocoded, fixed, "family_id").withColumn("__pid", F.monotonically_increasing_id())
+    corrected = keyed_override(geocoded, fixed, "family_id")
     keys = ["source", "match_quality"]
     totals = corrected.groupBy(*keys).agg(F.count(F.lit(1)).alias("points"))
     pairs = points_in_outlines(corrected, _in_lonlat(with_outline_id(outlines), reproject), cell=cell, keep=["outline_id"])
-    per_point = pairs.groupBy("__pid", *keys).agg(F.count(F.lit(1)).alias("__n"))
+    per_point = pairs.groupBy("family_id", "x", "y", *keys).agg(
+        F.count(F.lit(1)).alias("__pairs"), F.count_distinct("outline_id").alias("__outlines")
+    )
     inside = per_point.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("inside_points"), F.sum("__n").alias("containment_pairs")
+        F.sum((F.col("__pairs") / F.col("__outlines")).cast("bigint")).alias("inside_points"),
+        F.sum("__pairs").alias("containment_pairs"),
     ).withColumnsRenamed({"source": "__s", "match_quality": "__q"})
     joined = totals.join(
         inside, (totals["source"] == inside["__s"]) & totals["match_quality"].eqNullSafe(inside["__q"]), "left"

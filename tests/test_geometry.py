@@ -1,10 +1,14 @@
 """Reprojection anchors, round trips, and containment edge cases."""
 
+import math
+import random
+from itertools import combinations
+
 import pytest
 from pyspark.sql import functions as F
 
-from moradia.functions.geometry import utm_forward_py, utm_inverse
-from moradia.operators.spatial import points_in_outlines
+from moradia.functions.geometry import utm_forward, utm_forward_py, utm_inverse
+from moradia.operators.spatial import outline_cells, overlapping_outlines, points_in_outlines, points_near_outlines
 from moradia.plans.territorial import outline_vertices
 from moradia.schema import SETTLEMENT_OUTLINES
 
@@ -85,3 +89,102 @@ def test_outline_vertices(spark):
     rows = outline_vertices(outl).orderBy("vertex").collect()
     assert [(r["part"], r["ring"], r["vertex"]) for r in rows] == [(0, 0, 0), (0, 0, 1), (0, 0, 2)]
     assert rows[0]["lon"] == pytest.approx(-44.6, abs=1e-8) and rows[0]["lat"] == pytest.approx(-22.4, abs=1e-8)
+
+
+def test_forward_projection(spark):
+    places = [(-44.6, -22.4), (-46.9, -23.9), (-45.0, 0.0)]
+    df = spark.createDataFrame(places + [(None, 1.0), (-45.0, 91.0), (120.0, 3.0)], "lon double, lat double")
+    got = [r.p for r in df.select(utm_forward(F.col("lon"), F.col("lat")).alias("p")).collect()]
+    for place, p in zip(places, got):
+        assert (p.x, p.y) == pytest.approx(utm_forward_py(*place), abs=1e-6)
+    assert got[3:] == [None] * 3
+
+
+def _random_outline(rng):
+    """Made-up parts with several rings, which may cross themselves and each other."""
+    corner = lambda x, y: (x + rng.choice([0, 1, 2, rng.random() * 4]), y + rng.choice([0, 1, 2, rng.random() * 4]))
+    return [
+        [_ring(*[corner(x, y) for _ in range(rng.randint(3, 7))]) for _ in range(rng.randint(1, 2))]
+        for x, y in [(rng.randint(0, 6), rng.randint(0, 6)) for _ in range(rng.randint(1, 3))]
+    ]
+
+
+def _edges(part):
+    return [(ring[i - 1], ring[i]) for ring in part for i in range(len(ring))]
+
+
+def _holds(outline, x, y):
+    """Even-odd rule for each part over all its edges, without borders."""
+    left = lambda a, b: (a["y"] > y) != (b["y"] > y) and a["x"] + (y - a["y"]) * (b["x"] - a["x"]) / (b["y"] - a["y"]) < x
+    return any(sum(left(a, b) for a, b in _edges(part)) % 2 for part in outline)
+
+
+def _distance(outline, x, y):
+    def to_edge(a, b):
+        dx, dy = b["x"] - a["x"], b["y"] - a["y"]
+        t = max(0, min(1, ((x - a["x"]) * dx + (y - a["y"]) * dy) / (dx * dx + dy * dy))) if dx or dy else 0
+        return math.hypot(x - a["x"] - t * dx, y - a["y"] - t * dy)
+
+    return min(to_edge(a, b) for part in outline for a, b in _edges(part))
+
+
+@pytest.mark.parametrize("cell", [None, 0.5, 2.0, 100.0])
+def test_containment_and_distance_equal_testing_every_pair(spark, cell):
+    rng = random.Random(5)
+    shapes = {f"s{k}": _random_outline(rng) for k in range(12)}
+    outlines = _outlines(spark, shapes.items())
+    places = [(rng.uniform(-2, 13), rng.uniform(-2, 13)) for _ in range(150)]
+    points = spark.createDataFrame(places, "x double, y double")
+    inside = {(r.x, r.y, r.settlement) for r in points_in_outlines(points, outlines, cell=cell, keep=["settlement"]).collect()}
+    assert inside == {(x, y, name) for x, y in places for name, shape in shapes.items() if _holds(shape, x, y)}
+    near = {}
+    for r in points_near_outlines(points, outlines, 0.8, cell=cell, keep=["settlement"]).collect():
+        near[r.x, r.y, r.settlement] = r.inside, r.distance
+    for x, y in places:
+        for name, shape in shapes.items():
+            distance = _distance(shape, x, y)
+            expected = (_holds(shape, x, y), pytest.approx(distance) if distance <= 0.8 else None)
+            assert near.get((x, y, name), (False, None)) == expected
+
+
+def _boxes(*corners):
+    return [[_ring((a, b), (c, b), (c, d), (a, d))] for a, b, c, d in corners]
+
+
+@pytest.mark.parametrize("cell", [None, 0.7, 1.0, 30.0])
+def test_common_areas_of_hand_made_outlines(spark, cell):
+    hole = [[_ring((0, 0), (10, 0), (10, 10), (0, 10)), _ring((4, 4), (6, 4), (6, 6), (4, 6))]]
+    shapes = {
+        "a": hole,
+        "b": _boxes((5, 5, 7, 7)),  # a quarter of it lies in the hole
+        "c": _boxes((9, 9, 12, 12), (-1, -1, 1, 1), (0, 0, 1, 1)),  # detached parts, one within another
+        "d": _boxes((10, 0, 12, 10)),  # touches a's border, and overlaps c
+        "e": [[_ring((0, 0), (10, 10), (0, 10))]],
+        "f": _boxes((4.5, 4.5, 5.5, 5.5)),  # within the hole
+    }
+    outlines = _outlines(spark, shapes.items())
+    found = {(r.a, r.b): r.area for r in overlapping_outlines(outlines, "settlement", cell=cell).collect()}
+    expected = {
+        ("a", "b"): 3, ("a", "c"): 2, ("c", "d"): 2, ("a", "e"): 48, ("b", "e"): 2, ("c", "e"): 1, ("b", "f"): 0.25, ("e", "f"): 0.5,
+    }
+    assert {pair: area for pair, area in found.items() if area > 1e-6} == pytest.approx(expected)
+
+
+def test_common_areas_of_random_outlines(spark):
+    rng = random.Random(8)
+    shapes = {f"s{k}": _random_outline(rng) for k in range(6)}
+    outlines = _outlines(spark, shapes.items())
+    found = {(r.a, r.b): r.area for r in overlapping_outlines(outlines, "settlement", cell=1.3).collect()}
+    step = 0.05
+    grid = [(step * (i + 0.5), step * (j + 0.5)) for i in range(240) for j in range(240)]
+    held = {name: {p for p in grid if _holds(shape, *p)} for name, shape in shapes.items()}
+    for a, b in combinations(shapes, 2):
+        assert found.get((a, b), 0) == pytest.approx(len(held[a] & held[b]) * step**2, abs=0.15)
+
+
+def test_large_outlines_are_not_stored_once_for_each_cell(spark):
+    n = 2000
+    wheel = [(50 + 50 * math.cos(2 * math.pi * k / n), 50 + 50 * math.sin(2 * math.pi * k / n)) for k in range(n)]
+    cells = outline_cells(_outlines(spark, [("wheel", [[_ring(*wheel)]])]), 2.0)
+    stored = cells.select(F.explode("__parts").alias("p")).agg(F.sum(F.size("p.near") + F.size("p.turns")), F.count("*")).first()
+    assert stored[1] > 1900 and stored[0] < 3 * n + 2 * stored[1]

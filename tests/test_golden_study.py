@@ -23,8 +23,9 @@ def study(spark):
     outlines = golden.outlines(spark)
     detailed = Y.place_units_detailed(scored, corrected, outlines, reproject=False).cache()
     placed = Y.place_units(detailed)
+    pairs = Y.settlement_pairs(corrected, outlines, reproject=False)
     estimates = Y.settlement_estimates(placed, outlines).cache()
-    return dict(scored=scored, corrected=corrected, outlines=outlines, detailed=detailed, placed=placed, estimates=estimates)
+    return dict(scored=scored, corrected=corrected, outlines=outlines, detailed=detailed, placed=placed, pairs=pairs, estimates=estimates)
 
 
 def _states(row, cols):
@@ -167,6 +168,26 @@ def test_settlement_layer(study):
     assert layer["A"]["d01"] == 1 and layer["B"]["i00"] == -2
 
 
+def test_settlement_layer_of_a_name_with_two_outlines(study):
+    # Settlement A surveyed in two outlines: its units are the same ones in both reports.
+    outlines = study["outlines"].unionByName(study["outlines"].where("settlement = 'A'").withColumn("dwellings", F.lit(20).cast("long")))
+    report = Y.settlement_report(study["placed"], Y.settlement_estimates(study["placed"], outlines))
+    first, second = [r for r in Y.settlement_layer(report, outlines).collect() if r["settlement"] == "A"]
+    assert (first["d01"], first["d03"], first["i01"]) == (second["d01"], second["d03"], second["i01"]) == (1, 1, 1)
+    # 10 and 20 dwellings, a quarter of them to be removed, against 2 units in deficit.
+    assert (first["d00"], first["deficit"], first["total"]) == (second["d00"], second["deficit"], second["total"]) == (8, 8, 30)
+
+
+def test_counted_rows_give_the_same_reports(study):
+    units = Y.unit_counts(study["scored"])
+    counts = Y.placed_counts(units, Y.placements_from_pairs(study["corrected"], study["pairs"]))
+    assert counts.agg(F.sum("copies")).first()[0] == study["placed"].count()
+    for report in (Y.outside_summary, Y.problem_combinations, Y.need_class_by_unit_kind, Y.policy_counts, Y.outside_class_counts):
+        assert sorted(map(str, report(counts).collect())) == sorted(map(str, report(study["placed"]).collect()))
+    estimates = Y.settlement_estimates(counts, study["outlines"])
+    assert sorted(map(str, estimates.collect())) == sorted(map(str, study["estimates"].collect()))
+
+
 def test_problem_combinations(study):
     rows = {(r["location"], r["signature"]): r["n"] for r in Y.problem_combinations(study["placed"]).collect()}
     assert rows == {
@@ -186,9 +207,9 @@ def test_counts(study):
     assert pc["1 - Provisão de Moradias"] == 3 and pc[None] == 2
     flags = {r["settlement"]: r["has_inadequacy"] for r in Y.settlement_has_inadequacy(placed, study["outlines"]).collect()}
     assert flags == {"A": True, "B": False, "C": False, "D": False}
-    outside_fams = {r["family_id"] for r in Y.families_outside_settlements(placed).collect()}
+    outside_fams = {r["family_id"] for r in Y.families_outside_settlements(study["scored"], study["corrected"], study["pairs"]).collect()}
     assert outside_fams == {7, 8, 9, 10, 11, 12, 13}
-    overlap = Y.overlap_units(study["detailed"]).collect()
+    overlap = Y.overlap_units(study["scored"], study["pairs"]).collect()
     assert [(r["family_id"], r["n_settlements"]) for r in overlap] == [(4, 2)]
 
 
