@@ -22,7 +22,9 @@ from moradia.config import checkpoint_root, run_folder
 from moradia.plans import geocode as G
 from moradia.plans import household as H
 from moradia.plans import hybrid as Y
+from moradia.plans import locations as L
 from moradia.plans import quality as Q
+from moradia.plans import reports as R
 from moradia.plans import territorial as TT
 from moradia.schema import PERSONS, POINT_FIXES, SRID_LONLAT, SRID_UTM23S
 from moradia.sources.regional_csv import (
@@ -88,7 +90,9 @@ class Study:
         return self._get(
             "units",
             lambda: H.need_units(
-                self.family_table, H.homeless_units(self.persons), H.cohabitation_units(self.family_table)
+                self.family_table,
+                H.homeless_units(self.persons),
+                H.cohabitation_units(H.with_row_hash(self.family_table), "family_row"),
             ),
         )
 
@@ -135,6 +139,11 @@ class Study:
         build = lambda: Y.unit_counts(self._memo.get("placement_units", self.scored_units))
         return self._get("unit_counts", lambda: write_table(build(), self.path("unit_counts")))
 
+    @property
+    def need(self) -> DataFrame:
+        """Per family code: its units, and those in deficit and in inadequacy."""
+        return self._get("need", lambda: write_table(H.family_need(self.unit_counts), self.path("family_need")))
+
     @property
     def placed_counts(self) -> DataFrame:
         """Placed rows as counts of equal ones, written once: what the reports read."""
@@ -331,6 +340,17 @@ def household_needs_report(spark: SparkSession, folder: str) -> DataFrame:
     return report
 
 
+def consolidated_families(spark: SparkSession, folder: str) -> DataFrame:
+    """One current record per family, merged from conflicting member rows, with its need class.
+
+    Writes the consolidated table, and the persons without a family code in a
+    table of their own, for staff to complete.
+    """
+    study = Study(spark, folder, "consolidated")
+    write_table(study.persons.where("family_id is null"), study.path("persons_without_family"))
+    return write_table(H.consolidated_families(study.persons), study.path("consolidated_families"))
+
+
 # Geocoding -----------------------------------------------------------------
 
 
@@ -384,6 +404,12 @@ def locate_families(spark: SparkSession, folder: str) -> DataFrame:
     return study.spark.read.parquet(study.path("located_units")).select(*located.columns)
 
 
+def point_correction_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Registry families whose location is missing or unusable, most needy first."""
+    study = Study(spark, folder, "worklist")
+    return L.point_correction_worklist(study.points, study.fixes, study.need, L.study_area(study.outlines))
+
+
 # Territorial approach ---------------------------------------------------
 
 
@@ -587,6 +613,57 @@ def overlap_units(spark: SparkSession, folder: str) -> DataFrame:
     return Y.overlap_units(study.scored_units, study.pairs)
 
 
+def settlement_overlap_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of settlement outlines that share some area, with the units counted in both."""
+    study = Study(spark, folder, "overlap_pairs")
+    need, pairs = _side_by_side(lambda: study.need, lambda: study.pairs)
+    return L.settlement_overlap_pairs(study.outlines, pairs, need)
+
+
+def families_near_settlements(spark: SparkSession, folder: str) -> DataFrame:
+    """Families counted as outside with a point within 50 metres of a settlement."""
+    study = Study(spark, folder, "near_settlements")
+    need, corrected = _side_by_side(lambda: study.need, lambda: study.corrected)
+    return L.families_near_settlements(corrected, study.outlines, need)
+
+
+def outside_need_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Map cells where families in need concentrate outside all surveyed settlements."""
+    study = Study(spark, folder, "hotspots")
+    need, placements = _side_by_side(lambda: study.need, lambda: study.placements)
+    return L.outside_need_hotspots(placements, need, L.study_area(study.outlines))
+
+
+def estimate_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Step by step, why the hybrid totals differ from the household totals."""
+    study = Study(spark, folder, "bridge")
+    hybrid = Y.hybrid_summary(study.placed_counts, study.estimates)
+    return L.estimate_bridge(study.need, study.corrected, study.pairs, hybrid)
+
+
+def publish_component_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the household, inside, outside and settlement reports, each in printed order.
+
+    Writes one regional CSV for each of the first three and one report for each
+    settlement name, and returns all lines in one table.
+    """
+    study = Study(spark, folder, "publish")
+    _side_by_side(lambda: study.placement_units, lambda: study.placements)
+    reports = {
+        "domiciliar": H.household_report(study.placement_units),
+        "dentro": Y.inside_summary(study.placed_counts, study.estimates),
+        "fora": Y.outside_summary(study.placed_counts),
+        "nucleos": study.report,
+    }
+    reports = {name: write_table(report, study.path(f"report_{name}")) for name, report in reports.items()}
+    lines = {name: R.with_position(report) for name, report in reports.items()}
+    write_partitioned_csv(lines.pop("nucleos"), study.path("nucleos_csv"), "settlement", order="position")
+    # One task sorts and writes each of these small reports, so its lines stay in order.
+    printed = {f"{name}_csv": x.repartition(1).sortWithinPartitions("position").drop("position") for name, x in lines.items()}
+    _write_reports(printed, study)
+    return R.stacked_reports(reports)
+
+
 # Quality --------------------------------------------------------------------
 
 

@@ -66,6 +66,11 @@ def family_rows(persons: DataFrame) -> DataFrame:
     return persons.select(*FAMILY_COLUMNS).distinct()
 
 
+def with_row_hash(families: DataFrame) -> DataFrame:
+    """Family rows with ``family_row``, a hash that tells them apart."""
+    return families.withColumn("family_row", F.xxhash64(*FAMILY_COLUMNS))
+
+
 def homeless_units(persons: DataFrame) -> DataFrame:
     """One ``ID7`` unit per family code (null included) with a homeless member."""
     return (
@@ -111,11 +116,13 @@ def need_units(families: DataFrame, homeless: DataFrame, cohabitation: DataFrame
 
     Within a kind, units follow family_id (null first) and then their
     attributes, so the numbering is reproducible. Added units carry no
-    dwelling attributes.
+    dwelling attributes. Those of one family code are equal, and there can be
+    very many without a code: where the units have ``family_row``, a hash of the
+    row they come from, it comes last in the order and spreads them over tasks.
     """
     units = _all_units(families, homeless, cohabitation)
     order = [_kind_ordinal().asc(), F.col("family_id").asc_nulls_first()] + [
-        F.col(c).asc_nulls_first() for c in FAMILY_ATTRIBUTES
+        F.col(c).asc_nulls_first() for c in (*FAMILY_ATTRIBUTES, "family_row") if c in units.columns
     ]
     numbered = dense_number(units, order, "unit_id")
     return numbered.select("unit_id", "family_id", "unit_kind", *FAMILY_ATTRIBUTES)
@@ -129,10 +136,10 @@ def hashed_units(families: DataFrame, homeless: DataFrame) -> DataFrame:
     the family row it comes from, so that the added units of one family code,
     alike in every other column, differ in it.
     """
-    families = families.withColumn("__row", F.xxhash64(*FAMILY_COLUMNS))
-    units = _all_units(families, homeless, cohabitation_units(families, "__row"))
+    families = with_row_hash(families)
+    units = _all_units(families, homeless, cohabitation_units(families, "family_row"))
     return units.select(
-        F.xxhash64("unit_kind", "family_id", "__row").alias("unit_id"), "family_id", "unit_kind", *FAMILY_ATTRIBUTES
+        F.xxhash64("unit_kind", "family_id", "family_row").alias("unit_id"), "family_id", "unit_kind", *FAMILY_ATTRIBUTES
     )
 
 
@@ -331,3 +338,37 @@ def with_component(df: DataFrame, code: str = "code") -> DataFrame:
     """Add the component label of each code (a literal map, no join)."""
     labels = F.create_map(*[x for k, v in COMPONENT_LABELS.items() for x in (F.lit(k), F.lit(v))])
     return df.withColumn("component", F.try_element_at(labels, F.col(code)))
+
+
+def consolidated_families(persons: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
+    """One current record for each family code, merged from its members' rows, with its need class.
+
+    Every attribute is the family's most recent non-null value: the one from the
+    person row updated last, of equal ones that with the greatest person_id. So
+    members who disagree or left answers out complete each other. ``variants``
+    is the number of different family rows merged. The need class is that of the
+    family's own dwelling. Persons without a family code are left out.
+
+    Rows are first reduced to the distinct family rows, each with its latest
+    update, so a code with very many persons costs its few variants.
+    """
+    rows = persons.where(F.col("family_id").isNotNull()).groupBy(*FAMILY_COLUMNS)
+    rows = rows.agg(F.max(F.struct("updated_at", "person_id")).alias("latest"))
+    latest = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("latest"))).alias(c) for c in FAMILY_ATTRIBUTES]
+    merged = rows.groupBy("family_id").agg(*latest, F.count(F.lit(1)).alias("variants"))
+    scored = with_indicators(merged, rules).withColumns(rollup_columns()).withColumn("need_class", need_class_column())
+    return scored.select("family_id", *FAMILY_ATTRIBUTES, "variants", "need_class")
+
+
+def family_need(units: DataFrame) -> DataFrame:
+    """Per family code (null included): its scored units, and those in deficit and in inadequacy.
+
+    ``units`` are scored units, or counts of equal ones with the column ``units``.
+    """
+    n = F.col("units") if "units" in units.columns else F.lit(1)
+    of_class = lambda name: F.coalesce(F.sum(F.when(F.col("need_class") == name, n)), F.lit(0)).cast("bigint")
+    return units.groupBy("family_id").agg(
+        F.sum(n).cast("bigint").alias("units"),
+        of_class(CLASS_DEFICIT).alias("deficit_units"),
+        of_class(CLASS_INADEQUACY).alias("inadequacy_units"),
+    )

@@ -293,7 +293,7 @@ def inside_summary(placed: DataFrame, estimates: DataFrame) -> DataFrame:
     section = Window.partitionBy("section")
     is_total = F.col("code").isin(TOTAL_DEFICIT, TOTAL_INADEQUACY)
     rows = rows.withColumn("__total", F.max(F.when(is_total, F.col("inadequate"))).over(section))
-    report_order = F.array_position(F.array(*[F.lit(_REPORT_CODE_NAMES[c]) for c in REPORT_CODES]), F.col("code"))
+    report_order = F.array_position(F.array(*[F.lit(REPORT_CODE_NAMES[c]) for c in REPORT_CODES]), F.col("code"))
     return with_component(rows.orderBy(report_order, "settlement", "inadequate")).select(
         "code", "component", "settlement", "inadequate", share("inadequate", "__total").alias("share")
     )
@@ -314,7 +314,7 @@ def outside_summary(placed: DataFrame) -> DataFrame:
 
 
 REPORT_CODES = D_COLS + ("d00", "deficit") + I_COLS + ("i00", "inadequacy")
-_REPORT_CODE_NAMES = {
+REPORT_CODE_NAMES = {
     **{c: c.upper() for c in D_COLS + I_COLS},
     "d00": TERRITORIAL_REMOVAL,
     "i00": TERRITORIAL_REMAINDER,
@@ -353,7 +353,7 @@ def settlement_report_wide(placed: DataFrame, estimates: DataFrame, zero_without
 def settlement_report(placed: DataFrame, estimates: DataFrame, zero_without_inadequacy: bool = True) -> DataFrame:
     """20 rows (settlement, code, component, inadequate) per outline row."""
     wide = settlement_report_wide(placed, estimates, zero_without_inadequacy)
-    parts = ", ".join(f"'{_REPORT_CODE_NAMES[c]}', {c}" for c in REPORT_CODES)
+    parts = ", ".join(f"'{REPORT_CODE_NAMES[c]}', {c}" for c in REPORT_CODES)
     rows = wide.selectExpr("settlement", f"stack({len(REPORT_CODES)}, {parts}) AS (code, inadequate)")
     return with_component(rows).select("settlement", "code", "component", "inadequate")
 
@@ -375,7 +375,7 @@ def settlement_layer(report: DataFrame, outlines: DataFrame) -> DataFrame:
         own = F.when(F.col("code") == code, F.col("inadequate"))
         return (F.sum(own) if name in _OUTLINE_CODES else F.max(own)).cast("bigint").alias(name)
 
-    values = report.groupBy("settlement").agg(*[value(name, code) for name, code in _REPORT_CODE_NAMES.items()])
+    values = report.groupBy("settlement").agg(*[value(name, code) for name, code in REPORT_CODE_NAMES.items()])
     layer = outlines.select("settlement", "dwellings", "removal_pct", "geometry").join(values, "settlement", "left")
     return layer.select(
         "settlement", "dwellings", "removal_pct", "geometry", *REPORT_CODES, (F.col("deficit") + F.col("inadequacy")).alias("total")

@@ -2,8 +2,9 @@
 
 Reports are exchanged as CSV with a header, semicolon separators, decimal
 commas in fractional numbers and ``NA`` for missing values. Text is UTF-8 and
-keeps leading and trailing blanks (Spark trims them on write by default). Quoted
-text may hold line breaks, so each file is read whole by one task.
+keeps leading and trailing blanks (Spark trims them on write by default). Text
+that itself reads ``NA`` gets a backslash in front, which reading takes off
+again. Quoted text may hold line breaks, so each file is read whole by one task.
 """
 
 from __future__ import annotations
@@ -24,15 +25,21 @@ REGIONAL_DIALECT = {
     "multiLine": "true",
 }
 
+# Text that would be taken for a missing value, with the backslashes that tell it apart.
+_LIKE_MISSING = r"^\\*NA$"
+
 _FRACTIONAL = (T.DoubleType, T.FloatType, T.DecimalType)
 
 
 def _to_regional_text(df: DataFrame) -> DataFrame:
-    """Fractional columns as text with a decimal comma; other columns unchanged."""
+    """Fractional columns as text with a decimal comma, and text told apart from missing values."""
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, _FRACTIONAL):
             cols.append(F.translate(F.col(f.name).cast("string"), ".", ",").alias(f.name))
+        elif isinstance(f.dataType, T.StringType):
+            text = F.col(f.name)
+            cols.append(F.when(text.rlike(_LIKE_MISSING), F.concat(F.lit("\\"), text)).otherwise(text).alias(f.name))
         else:
             cols.append(F.col(f.name))
     return df.select(*cols)
@@ -45,7 +52,7 @@ def _from_regional_text(df: DataFrame, schema: T.StructType) -> DataFrame:
         if isinstance(f.dataType, _FRACTIONAL):
             cols.append(F.translate(c, ",", ".").cast(f.dataType).alias(f.name))
         elif isinstance(f.dataType, T.StringType):
-            cols.append(c)
+            cols.append(F.when(c.rlike(_LIKE_MISSING), F.substr(c, F.lit(2))).otherwise(c).alias(f.name))
         else:
             cols.append(c.cast(f.dataType).alias(f.name))
     return df.select(*cols)
@@ -76,15 +83,21 @@ def read_regional_csv(spark: SparkSession, path: str, schema: T.StructType, enco
     return _from_regional_text(text, schema)
 
 
-def write_partitioned_csv(df: DataFrame, path: str, key: str) -> None:
+def write_partitioned_csv(df: DataFrame, path: str, key: str, order: str | None = None) -> None:
     """Write one folder per value of ``key`` (``<key>=<value>``), regional dialect.
 
     Spark escapes characters that cannot stand in a folder name (such as ``/``)
     and keeps blanks and accents, so every value maps to its own folder. The
     rows of one value are gathered by a shuffle on the key first, so each
-    folder gets files from one task.
+    folder gets files from one task. With ``order``, the lines of each file
+    follow that column, which is not written; a missing key then becomes ``NA``.
     """
-    out = _to_regional_text(df.repartition(key))
+    if order is None:
+        out = _to_regional_text(df.repartition(key))
+    else:
+        # Spark sorts anew, by the key alone, unless the key is the sorted column itself and never null.
+        out = _to_regional_text(df.withColumn(key, F.coalesce(key, F.lit("NA"))))
+        out = out.repartition(key).sortWithinPartitions(key, order).drop(order)
     out.write.mode("errorifexists").partitionBy(key).options(**REGIONAL_DIALECT).csv(path)
 
 

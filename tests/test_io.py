@@ -76,3 +76,10 @@ def test_checkpoint_root_follows_the_session_setting(spark):
     root = checkpoint_root(spark)
     first, second = run_folder(spark, "job"), run_folder(spark, "job")
     assert first.startswith(root) and second.startswith(root) and first != second
+
+
+def test_text_that_reads_like_a_missing_value(spark, scratch):
+    rows = spark.createDataFrame([("NA", 1), (None, 2), ("\\NA", 3), ("NAN", 4), ("na", 5)], "name string, n int")
+    write_regional_csv(rows, f"{scratch}/out")
+    found = read_regional_csv(spark, f"{scratch}/out", rows.schema)
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[1]) == sorted(map(tuple, rows.collect()), key=lambda r: r[1])

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from moradia import jobs
 from moradia.operators import dense_number
+from moradia.plans import household as H
+from moradia.schema import FAMILY_ATTRIBUTES, PERSONS
 
 
 @pytest.fixture
@@ -37,3 +39,13 @@ def test_numbers_are_dense_without_exchange_reuse(spark):
     finally:
         spark.conf.set("spark.sql.exchange.reuse", before)
     assert tuple(n) == (1, 200_000, 200_000)
+
+
+def test_equal_units_are_numbered_by_several_tasks(spark):
+    # Made-up families without a code, all sharing their dwelling: their added units are alike.
+    rows = spark.range(40_000).select(F.lit(None).cast("bigint").alias("family_id"), F.lit(2).alias("n_families"), F.col("id").cast("double").alias("rent"))
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in PERSONS if f.name in FAMILY_ATTRIBUTES and f.name not in rows.columns]
+    families = rows.select("*", *missing)
+    units = H.need_units(families, H.homeless_units(families.limit(0).withColumn("homeless", F.lit(1))), H.cohabitation_units(H.with_row_hash(families), "family_row"))
+    added = units.where("unit_kind = 'ID1'").select("unit_id", F.spark_partition_id().alias("task")).agg(F.count_distinct("task"), F.min("unit_id"), F.max("unit_id")).first()
+    assert added[0] > 2 and tuple(added)[1:] == (40_001, 80_000)
