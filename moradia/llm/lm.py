@@ -8,10 +8,12 @@ the probabilities of all words after a context sum to 1.
 
 All levels grow with the corpus and live in the shared checkpoint folder: the
 word counts as sorted hashes, the word pairs and triples as compact tries (see
-``trie``) split by a hash of the whole, so that a very common context is spread
-over all of them, and for each context its count and the share it leaves. Scoring tasks map these files into memory and read only the parts they
-need, so no task and not the driver holds the model. The folder must therefore
-be mounted on every machine (a ``file:`` path).
+``trie``) with counts quantised to a byte. They are split by context, so a file
+has all that follows a context; tasks add up their counts first, so a common
+context costs its different next words, not its occurrences. Scoring tasks map
+the files into memory and read only the parts they need, so no task and not the
+driver holds the model. The folder must therefore be mounted on every machine (a
+``file:`` path).
 
 Defined results for odd rows: a null or empty text is just the end; repeated
 rows count and are scored each time; without training texts all counts are 0
@@ -32,11 +34,13 @@ from pyspark.sql import functions as F
 
 from moradia.config import run_folder
 from moradia.llm.tables import documents, ship_to_tasks
-from moradia.llm.trie import MonotoneKeys, Trie, mapped, write_arrays, write_trie
+from moradia.llm.trie import Trie, mapped, write_arrays, write_trie
 from moradia.llm.words import FACTOR, byte_chunks, mixed, word_hashes
 
 START, END = np.uint64(0x5BD1E995A7C3F00D), np.uint64(0xC2B2AE3D27D4EB4F)
 ENTRIES_A_SHARD = 1 << 21
+# Tokens whose counts a task adds up before it passes them on.
+TOKENS_AT_ONCE = 1 << 23
 DISCOUNT = 0.75
 # A word with its context is one number. Its lower bits are the upper ones of the word's hash, this
 # many for pairs and triples; the others are the upper ones of the context's hash.
@@ -84,135 +88,136 @@ def shard_of(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def split_counts(hashes: list[np.ndarray], bits: int, spread: bool) -> Iterator[pa.RecordBatch]:
-    """(shard, hashes, n): one row a shard, with the distinct values and how often each occurs."""
-    if not hashes:
-        return
-    distinct, n = np.unique(np.concatenate(hashes), return_counts=True)
-    shard = shard_of(mixed(distinct) if spread else distinct, bits)
-    order = np.argsort(shard, kind="stable")
-    edges = pa.array(np.searchsorted(shard[order], np.arange((1 << bits) + 1)), pa.int32())
-    yield pa.RecordBatch.from_arrays(
-        [
-            pa.array(np.arange(1 << bits)),
-            pa.ListArray.from_arrays(edges, pa.array(distinct[order].view(np.int64))),
-            pa.ListArray.from_arrays(edges, pa.array(n[order].astype(np.int32))),
-        ],
-        names=["shard", "hashes", "n"],
-    )
+def packed(values: np.ndarray) -> bytes:
+    """Integers by byte place, all lowest bytes first, without places that are 0 in all of them."""
+    places = values.astype(np.uint64).view(np.uint8).reshape(-1, 8).T
+    used = max(1, int(values.max()).bit_length() + 7 >> 3)
+    return places[:used].tobytes()
+
+
+def unpacked(data: bytes, n: int) -> np.ndarray:
+    places = np.zeros((8, n), dtype=np.uint8)
+    places[: len(data) // n] = np.frombuffer(data, dtype=np.uint8).reshape(-1, n)
+    return np.ascontiguousarray(places.T).view(np.uint64).ravel()
+
+
+def split_counts(hashes: list[np.ndarray], bits: int) -> Iterator[pa.RecordBatch]:
+    """(shard, n, gaps, counts): for each shard that occurs, the sorted distinct values and how often each occurs."""
+    distinct, counts = np.unique(np.concatenate(hashes), return_counts=True)
+    edges = np.searchsorted(distinct, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits))
+    edges = np.append(edges, len(distinct))
+    filled = np.flatnonzero(np.diff(edges))
+    gaps = np.diff(distinct, prepend=np.uint64(0))
+    gaps[edges[filled]] = distinct[edges[filled]] - (filled.astype(np.uint64) << np.uint64(64 - bits))
+    parts = [slice(edges[k], edges[k + 1]) for k in filled]
+    columns = [
+        pa.array(filled),
+        pa.array(np.diff(edges)[filled]),
+        pa.array([packed(gaps[x]) for x in parts], pa.binary()),
+        pa.array([packed(counts[x]) for x in parts], pa.binary()),
+    ]
+    yield pa.RecordBatch.from_arrays(columns, names=["shard", "n", "gaps", "counts"])
 
 
 def count_tokens(bits: int, order: int):
-    """Task function: texts to the counts of their words, word pairs or triples."""
+    """Task function: texts to the counts of their words, word pairs or triples.
+
+    A task adds up what it can hold before it passes counts on.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
         for batch in batches:
-            chunks = token_hashes(batch.column(0))
-            found = [ngrams_of(*x, order) if order > 1 else x[0][x[0] != START] for x in chunks]
-            yield from split_counts(found, bits, spread=order > 1)
+            for tokens, first in token_hashes(batch.column(0)):
+                waiting.append(ngrams_of(tokens, first, order) if order > 1 else tokens[tokens != START])
+                size += len(waiting[-1])
+                if size >= TOKENS_AT_ONCE:
+                    yield from split_counts(waiting, bits)
+                    waiting, size = [], 0
+        if size:
+            yield from split_counts(waiting, bits)
 
     return run
 
 
-def added_up(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
-    """A shard's number, distinct values in order, and their counts."""
-    values = np.concatenate([c.flatten().to_numpy() for c in table["hashes"].chunks]).view(np.uint64)
-    n = np.concatenate([c.flatten().to_numpy() for c in table["n"].chunks])
+def added_up(table: pa.Table, bits: int) -> tuple[int, np.ndarray, np.ndarray]:
+    """A shard's number, its distinct values in order, and their counts."""
+    shard = table["shard"][0].as_py()
+    start = np.uint64(shard << (64 - bits))
+    rows = list(zip(*(table[x].to_pylist() for x in ("gaps", "counts", "n"))))
+    values = np.concatenate([start + np.cumsum(unpacked(gaps, n), dtype=np.uint64) for gaps, _, n in rows])
+    counts = np.concatenate([unpacked(counts, n) for _, counts, n in rows])
     distinct, place = np.unique(values, return_inverse=True)
-    return table["shard"][0].as_py(), distinct, np.bincount(place, n, len(distinct)).astype(np.int64)
+    return shard, distinct, np.bincount(place, counts, len(distinct)).astype(np.int64)
 
 
-def write_words(folder: str):
+def write_words(folder: str, bits: int):
     """Group function: writes one shard's words; returns its numbers of tokens and of different words."""
 
     def run(table: pa.Table) -> pa.Table:
-        shard, words, n = added_up(table)
-        write_arrays(f"{folder}/words-{shard}", {"hash": words, "count": n})
+        shard, words, n = added_up(table, bits)
+        write_arrays(f"{folder}/1-{shard}", {"hash": words, "count": n.astype(np.min_scalar_type(int(n.max())))})
         return pa.table({"n_tokens": [int(n.sum())], "n_words": [len(words)]})
 
     return run
 
 
 def write_ngrams(folder: str, bits: int, order: int):
-    """Group function: writes one shard's trie; returns its contexts, split anew, with their counts and different words."""
+    """Group function: writes one shard's trie; returns its number of pairs or triples."""
 
     def run(table: pa.Table) -> pa.Table:
-        number, ngrams, n = added_up(table)
-        contexts = (ngrams >> np.uint64(WORD_BITS[order])).astype(np.int64)
-        words = (ngrams & np.uint64((1 << WORD_BITS[order]) - 1)).astype(np.int64)
-        write_trie(f"{folder}/words-{order}-{number}", contexts, words, n)
-        distinct, back, different = np.unique(contexts, return_inverse=True, return_counts=True)
-        count = np.bincount(back, n, len(distinct)).astype(np.int64)
-        shard = shard_of(mixed(distinct.view(np.uint64)), bits)
-        by_shard = np.argsort(shard, kind="stable")
-        edges = pa.array(np.searchsorted(shard[by_shard], np.arange((1 << bits) + 1)), pa.int32())
-        lists = [pa.ListArray.from_arrays(edges, pa.array(x[by_shard])) for x in (distinct, count, different.astype(np.int64))]
-        return pa.table([pa.array(np.arange(1 << bits)), *lists], names=["shard", "contexts", "n", "different"])
+        shard, ngrams, n = added_up(table, bits)
+        write_trie(f"{folder}/{order}-{shard}", *split_ngrams(ngrams, bits, order), n)
+        return pa.table({"n_ngrams": [len(ngrams)]})
 
     return run
 
 
-def write_contexts(folder: str, order: int):
-    """Group function: writes how often each context of a shard occurs and the share that it leaves to shorter ones."""
+def split_ngrams(ngrams: np.ndarray, bits: int, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts, without the bits that name their shard, and the words."""
+    inside = ngrams & np.uint64((1 << 64 - bits) - 1)
+    low = np.uint64((1 << WORD_BITS[order]) - 1)
+    return (inside >> np.uint64(WORD_BITS[order])).astype(np.int64), (inside & low).astype(np.int64)
 
-    def run(table: pa.Table) -> pa.Table:
-        contexts, n, different = (
-            np.concatenate([c.flatten().to_numpy() for c in table[x].chunks]) for x in ("contexts", "n", "different")
-        )
-        distinct, back = np.unique(contexts, return_inverse=True)
-        count, different = (np.bincount(back, x, len(distinct)) for x in (n, different))
-        path = f"{folder}/contexts-{order}-{table['shard'][0].as_py()}"
-        write_arrays(path, MonotoneKeys.arrays(distinct, np.uint32))
-        write_arrays(path, {"count": count.astype(np.float32), "rest": (DISCOUNT * different / count).astype(np.float32)})
-        return pa.table({"n_contexts": [len(distinct)]})
 
-    return run
+def by_shard(folder: str, bits: int, order: int, hashes: np.ndarray) -> Iterator[tuple[slice, str]]:
+    """For sorted hashes, the range that lies in each shard that the model has, and the shard's file."""
+    for k in np.unique(shard_of(hashes, bits)):
+        path = f"{folder}/{order}-{k}"
+        if Path(path).exists():
+            start, end = np.searchsorted(shard_of(hashes, bits), [k, k + 1])
+            yield slice(start, end), path
 
 
 def counts_of(model: Model, hashes: np.ndarray) -> np.ndarray:
-    """How often each word occurs in the training texts, from the sorted hashes."""
+    """How often each word occurs in the training texts, for sorted hashes."""
     found = np.zeros(len(hashes), dtype=np.int64)
-    shard = shard_of(hashes, model.bits)
-    for k in np.unique(shard):
-        path = f"{model.folder}/words-{k}"
-        if Path(f"{path}-hash.npy").exists():
-            known, counts = mapped(path, "hash"), mapped(path, "count")
-            own = np.flatnonzero(shard == k)
-            at = np.minimum(np.searchsorted(known, hashes[own]), max(len(known) - 1, 0))
-            if len(known):
-                found[own] = np.where(known[at] == hashes[own], counts[at], 0)
+    for own, path in by_shard(model.folder, model.bits, 1, hashes):
+        known = mapped(path)
+        at = np.minimum(np.searchsorted(known["hash"], hashes[own]), len(known["hash"]) - 1)
+        found[own] = np.where(known["hash"][at] == hashes[own], known["count"][at], 0)
     return found
 
 
 class Level:
-    """The pairs (order 2) or triples (order 3) of a model, mapped into memory."""
+    """The pairs (order 2) or triples (order 3) of a model, mapped into memory when they are needed."""
 
     def __init__(self, model: Model, order: int):
-        self.order, self.bits = order, model.bits
-        self.tries = [Trie(f"{model.folder}/words-{order}-{k}") for k in range(1 << model.bits)]
-        paths = [f"{model.folder}/contexts-{order}-{k}" for k in range(1 << model.bits)]
-        self.contexts = [MonotoneKeys(*(mapped(path, x) for x in ("low", "gaps", "zeros"))) for path in paths]
-        self.shares = [(mapped(path, "count"), mapped(path, "rest")) for path in paths]
+        self.model, self.order, self.tries = model, order, {}
 
     def probabilities(self, tokens: np.ndarray, first: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         """The probability of each token but the STARTs, given those after the next shorter context."""
         ngrams, back = np.unique(ngrams_of(tokens, first, self.order), return_inverse=True)
-        contexts = (ngrams >> np.uint64(WORD_BITS[self.order])).astype(np.int64)
-        words = (ngrams & np.uint64((1 << WORD_BITS[self.order]) - 1)).astype(np.int64)
-        n, shard = np.zeros(len(ngrams)), shard_of(mixed(ngrams), self.bits)
-        for k, trie in enumerate(self.tries):
-            own = np.flatnonzero(shard == k)
-            n[own] = trie.counts(contexts[own], words[own])
-        distinct, of_context = np.unique(contexts, return_inverse=True)
-        count, rest = np.ones(len(distinct)), np.ones(len(distinct))
-        shard = shard_of(mixed(distinct.view(np.uint64)), self.bits)
-        for k, (keys, (counts, rests)) in enumerate(zip(self.contexts, self.shares)):
-            own = np.flatnonzero(shard == k)
-            at = keys.find(distinct[own])
-            own, at = own[at >= 0], at[at >= 0]
-            count[own], rest[own] = counts[at], rests[at]
-        seen = np.maximum(n - DISCOUNT, 0) / count[of_context]
-        return seen[back] + rest[of_context][back] * shorter
+        contexts, words = split_ngrams(ngrams, self.model.bits, self.order)
+        seen, rest = np.zeros(len(ngrams)), np.ones(len(ngrams))
+        for own, path in by_shard(self.model.folder, self.model.bits, self.order, ngrams):
+            if path not in self.tries:
+                self.tries[path] = Trie(path)
+            n, total, different = self.tries[path].find(contexts[own], words[own])
+            known = total > 0
+            seen[own][known] = np.maximum(n[known] - DISCOUNT, 0) / total[known]
+            rest[own][known] = DISCOUNT * different[known] / total[known]
+        return seen[back] + rest[back] * shorter
 
 
 def token_probabilities(
@@ -251,12 +256,12 @@ def trained_model(texts: DataFrame) -> Model:
     size = texts.agg(F.sum(F.length("text")).alias("chars")).first()
     # A word and its blank take about six characters.
     bits = max(3, int((size["chars"] or 0) / 6 / ENTRIES_A_SHARD).bit_length())
-    counts = "shard bigint, hashes array<bigint>, n array<int>"
+    counts = "shard bigint, n bigint, gaps binary, counts binary"
     sums = (
         texts.select("text")
         .mapInArrow(count_tokens(bits, order=1), counts)
         .groupBy("shard")
-        .applyInArrow(write_words(folder), "n_tokens bigint, n_words bigint")
+        .applyInArrow(write_words(folder, bits), "n_tokens bigint, n_words bigint")
         .agg(F.sum("n_tokens").alias("n_tokens"), F.sum("n_words").alias("n_words"))
         .first()
     )
@@ -265,13 +270,8 @@ def trained_model(texts: DataFrame) -> Model:
             texts.select("text")
             .mapInArrow(count_tokens(bits, order), counts)
             .groupBy("shard")
-            .applyInArrow(
-                write_ngrams(folder, bits, order),
-                "shard bigint, contexts array<bigint>, n array<bigint>, different array<bigint>",
-            )
-            .groupBy("shard")
-            .applyInArrow(write_contexts(folder, order), "n_contexts bigint")
-            .agg(F.sum("n_contexts"))
+            .applyInArrow(write_ngrams(folder, bits, order), "n_ngrams bigint")
+            .agg(F.sum("n_ngrams"))
             .first()
         )
     return Model(folder, bits, sums["n_tokens"] or 0, sums["n_words"] or 0)

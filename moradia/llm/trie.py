@@ -10,6 +10,7 @@ the entries of its context, and these are searched.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
@@ -19,6 +20,10 @@ POPCOUNT = np.array([bin(b).count("1") for b in range(256)], dtype=np.uint8)
 # NTH_ONE[b, r]: place of the r-th one (from 0) of byte b, counted from the lowest bit.
 NTH_ONE = np.array([([k for k in range(8) if b >> k & 1] + [0] * 8)[:8] for b in range(256)], dtype=np.uint8)
 
+# Codes of counts: up to EXACT the count itself, above it steps of e**STEP.
+EXACT, STEP = 128, 1 / 6
+COUNT_OF = np.array([c if c <= EXACT else EXACT * np.exp((c - EXACT) * STEP) for c in range(256)])
+
 
 class MonotoneKeys:
     """A rising sequence of integers, Elias-Fano coded."""
@@ -38,7 +43,7 @@ class MonotoneKeys:
         zeros = np.concatenate([[0], np.cumsum(8 - POPCOUNT[gaps].astype(np.int64))])
         return {"low": keys.astype(low_type), "gaps": gaps, "zeros": zeros[:-1:8]}
 
-    def _entries_below(self, high: np.ndarray) -> np.ndarray:
+    def entries_below(self, high: np.ndarray) -> np.ndarray:
         """How many keys have a smaller high part: the ones before the high-th zero."""
         rank = np.maximum(high - 1, 0)
         at = np.searchsorted(self.zeros, rank, "right") - 1
@@ -59,7 +64,7 @@ class MonotoneKeys:
         high, low = keys >> self.shift, keys.astype(self.low.dtype)
         inside = (high >= 0) & (high < len(self.gaps) * 8 - len(self.low))
         high = np.where(inside, high, 0)
-        start, end = self._entries_below(high), np.minimum(self._entries_below(high + 1), len(self.low))
+        start, end = self.entries_below(high), np.minimum(self.entries_below(high + 1), len(self.low))
         stop = end.copy()
         open_ = np.flatnonzero(start < end)
         while len(open_):
@@ -73,41 +78,79 @@ class MonotoneKeys:
 
 
 def write_arrays(path: str, arrays: dict[str, np.ndarray]) -> None:
-    """Write each array as path-name.npy; a repeated task replaces them whole."""
+    """Write arrays into one file; a repeated task replaces it whole."""
+    about, at = {}, 0
     for name, array in arrays.items():
-        part = f"{path}-{name}.{uuid.uuid4().hex}"
-        with open(part, "wb") as file:
-            np.save(file, array)
-        os.replace(part, f"{path}-{name}.npy")
+        about[name] = (array.dtype.str, at, len(array))
+        at += -(-array.nbytes // 8) * 8
+    head = json.dumps(about).encode()
+    head += b" " * (-len(head) % 8)
+    part = f"{path}.{uuid.uuid4().hex}"
+    with open(part, "wb") as file:
+        file.write(len(head).to_bytes(8, "little") + head)
+        for array in arrays.values():
+            file.write(array.tobytes() + bytes(-array.nbytes % 8))
+    os.replace(part, path)
+
+
+def mapped(path: str) -> dict[str, np.ndarray]:
+    """The arrays of a file, mapped into memory."""
+    data = np.memmap(path, dtype=np.uint8, mode="r")
+    start = 8 + int(data[:8].view(np.uint64)[0])
+    about = json.loads(data[8:start].tobytes())
+    return {
+        name: data[start + at : start + at + n * np.dtype(kind).itemsize].view(kind) for name, (kind, at, n) in about.items()
+    }
 
 
-def mapped(path: str, name: str) -> np.ndarray:
-    return np.load(f"{path}-{name}.npy", mmap_mode="r")
+def quantised(n: np.ndarray) -> np.ndarray:
+    """Counts as codes of one byte: exact up to 128, above it the nearest of steps of about 18 %."""
+    return np.where(n <= EXACT, n, EXACT + np.round(np.log(np.maximum(n, 1) / EXACT) / STEP)).clip(0, 255).astype(np.uint8)
 
 
 def write_trie(path: str, contexts: np.ndarray, words: np.ndarray, n: np.ndarray) -> None:
-    """Write pairs of context (under 2**40) and word (under 2**32), sorted, with their counts."""
-    own, place = np.unique(contexts, return_inverse=True)
-    for level, keys, low_type in (("contexts", own, np.uint16), ("words", (place << 32) + words, np.uint32)):
-        write_arrays(f"{path}-{level}", MonotoneKeys.arrays(keys, low_type))
-    write_arrays(path, {"n": n.astype(np.float32)})
+    """Write pairs of context and word (under 2**32), sorted, with their counts.
+
+    A context's total is that of its quantised counts, so that its words' shares
+    add up exactly. Most totals fit a byte; the others are listed apart.
+    """
+    own, place, different = np.unique(contexts, return_inverse=True, return_counts=True)
+    codes = quantised(n)
+    totals = np.bincount(place, COUNT_OF[codes], len(own))
+    large = np.flatnonzero(totals >= 255)
+    levels = {"contexts": MonotoneKeys.arrays(own, np.uint16), "words": MonotoneKeys.arrays((place << 32) + words, np.uint32)}
+    arrays = {f"{level}-{name}": array for level, found in levels.items() for name, array in found.items()}
+    small = np.minimum(totals, 255).astype(np.uint8)
+    write_arrays(path, arrays | {"codes": codes, "totals": small, "large": large, "large-totals": totals[large]})
 
 
 class Trie:
     """The memory-mapped levels written by ``write_trie``."""
 
     def __init__(self, path: str):
-        parts = ("low", "gaps", "zeros")
-        self.contexts = MonotoneKeys(*(mapped(f"{path}-contexts", x) for x in parts))
-        self.words = MonotoneKeys(*(mapped(f"{path}-words", x) for x in parts))
-        self.n = mapped(path, "n")
+        found = mapped(path)
+        self.contexts, self.words = (
+            MonotoneKeys(*(found[f"{level}-{name}"] for name in ("low", "gaps", "zeros"))) for level in ("contexts", "words")
+        )
+        self.codes, self.totals, self.large, self.large_totals = (found[x] for x in ("codes", "totals", "large", "large-totals"))
+
+    def find(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each pair its count, and its context's total and number of different words; 0 for what is absent.
 
-    def counts(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The stored count of each pair, 0 if it is absent. Contexts are sorted."""
+        Contexts are sorted. A word is searched among the words of its context only.
+        """
         distinct, back = np.unique(contexts, return_inverse=True)
-        place = self.contexts.find(distinct)[back]
+        place = self.contexts.find(distinct)
         known = np.flatnonzero(place >= 0)
-        at = self.words.find((place[known] << 32) + words[known])
-        found = np.zeros(len(words))
-        found[known] = np.where(at >= 0, self.n[at], 0.0)
-        return found
+        own = place[known]
+        total, different = np.zeros(len(distinct)), np.zeros(len(distinct))
+        total[known] = self.totals[own]
+        if len(self.large):
+            at = np.minimum(np.searchsorted(self.large, own), len(self.large) - 1)
+            total[known] = np.where(self.large[at] == own, self.large_totals[at], total[known])
+        different[known] = self.words.entries_below(own + 1) - self.words.entries_below(own)
+        pairs = np.flatnonzero(place[back] >= 0)
+        at = self.words.find((place[back][pairs] << 32) + words[pairs])
+        n = np.zeros(len(words))
+        n[pairs] = np.where(at >= 0, COUNT_OF[self.codes[at]], 0.0)
+        return n, total[back], different[back]

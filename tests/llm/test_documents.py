@@ -1,5 +1,6 @@
 """The document operators against plain versions, on small made-up rows."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -235,3 +236,32 @@ def test_further_links_join_known_classes(spark):
     links = spark.createDataFrame([(4, 2), (5, 4), (1, 2)], "a bigint, b bigint")
     found = {r.node: r.component for r in merged_components(classes, links).collect()}
     assert found == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 6}
+
+
+def test_language_model_equals_a_plain_recount(spark):
+    # Made-up texts over few words, so that pairs and triples repeat.
+    rng = random.Random(11)
+    seen = [(i, " ".join(rng.choices("abcdefgh", range(1, 9), k=rng.randint(0, 30)))) for i in range(80)]
+    counts = [Counter(), Counter(), Counter()]
+    for _, text in seen:
+        tokens = ["<", "<", *text.split(), ">"]
+        for k in range(2, len(tokens)):
+            for order in range(3):
+                counts[order][tuple(tokens[k - order : k + 1])] += 1
+
+    def probability(ngram):
+        if len(ngram) == 1:
+            types = len(counts[0])
+            return (max(counts[0][ngram] - 0.75, 0) + 0.75 * types / (types + 1)) / sum(counts[0].values())
+        after = [n for other, n in counts[len(ngram) - 1].items() if other[:-1] == ngram[:-1]]
+        if not after:
+            return probability(ngram[1:])
+        return (max(counts[len(ngram) - 1][ngram] - 0.75, 0) + 0.75 * len(after) * probability(ngram[1:])) / sum(after)
+
+    rows = seen[:20] + [(500, "a zz b"), (501, "h g f e"), (502, None)]
+    expected = {}
+    for i, text in rows:
+        tokens = ["<", "<", *(text or "").split(), ">"]
+        expected[i] = sum(math.log10(probability(tuple(tokens[k - 2 : k + 1]))) for k in range(2, len(tokens)))
+    found = {r.doc_id: r.score for r in scored(table(spark, rows), trained_model(table(spark, seen))).collect()}
+    assert found == pytest.approx(expected, abs=1e-6)
