@@ -65,16 +65,24 @@ class MonotoneKeys:
         inside = (high >= 0) & (high < len(self.gaps) * 8 - len(self.low))
         high = np.where(inside, high, 0)
         start, end = self.entries_below(high), np.minimum(self.entries_below(high + 1), len(self.low))
-        stop = end.copy()
-        open_ = np.flatnonzero(start < end)
+        return np.where(inside, self.search(low, start, end), -1)
+
+    def search(self, low: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """The place of each low part among the keys from start to before end, or -1."""
+        first, size = start.copy(), end - start
+        open_ = np.flatnonzero(size > 1)
+        at, left, wanted = first[open_], size[open_], low[open_]
         while len(open_):
-            middle = (start[open_] + end[open_]) // 2
-            less = self.low[middle] < low[open_]
-            start[open_[less]] = middle[less] + 1
-            end[open_[~less]] = middle[~less]
-            open_ = open_[start[open_] < end[open_]]
-        at = np.minimum(start, len(self.low) - 1)
-        return np.where(inside & (start < stop) & (self.low[at] == low), at, -1)
+            # The last key that is not above the wanted one stays in the range.
+            half = left >> 1
+            at = np.where(self.low[at + half] <= wanted, at + half, at)
+            left = left - half
+            going = left > 1
+            if not going.all():
+                first[open_[~going]] = at[~going]
+                open_, at, left, wanted = open_[going], at[going], left[going], wanted[going]
+        found = np.minimum(first, len(self.low) - 1)
+        return np.where((size > 0) & (self.low[found] == low), found, -1)
 
 
 def write_arrays(path: str, arrays: dict[str, np.ndarray]) -> None:
@@ -95,7 +103,7 @@ def write_arrays(path: str, arrays: dict[str, np.ndarray]) -> None:
 
 def mapped(path: str) -> dict[str, np.ndarray]:
     """The arrays of a file, mapped into memory."""
-    data = np.memmap(path, dtype=np.uint8, mode="r")
+    data = np.asarray(np.memmap(path, dtype=np.uint8, mode="r"))
     start = 8 + int(data[:8].view(np.uint64)[0])
     about = json.loads(data[8:start].tobytes())
     return {
@@ -139,18 +147,18 @@ class Trie:
 
         Contexts are sorted. A word is searched among the words of its context only.
         """
-        distinct, back = np.unique(contexts, return_inverse=True)
+        new = np.append(True, contexts[1:] != contexts[:-1])
+        distinct, back = contexts[new], np.cumsum(new) - 1
         place = self.contexts.find(distinct)
         known = np.flatnonzero(place >= 0)
         own = place[known]
-        total, different = np.zeros(len(distinct)), np.zeros(len(distinct))
+        total = np.zeros(len(distinct))
         total[known] = self.totals[own]
         if len(self.large):
             at = np.minimum(np.searchsorted(self.large, own), len(self.large) - 1)
             total[known] = np.where(self.large[at] == own, self.large_totals[at], total[known])
-        different[known] = self.words.entries_below(own + 1) - self.words.entries_below(own)
-        pairs = np.flatnonzero(place[back] >= 0)
-        at = self.words.find((place[back][pairs] << 32) + words[pairs])
-        n = np.zeros(len(words))
-        n[pairs] = np.where(at >= 0, COUNT_OF[self.codes[at]], 0.0)
-        return n, total[back], different[back]
+        start, end = np.zeros(len(distinct), dtype=np.int64), np.zeros(len(distinct), dtype=np.int64)
+        start[known], end[known] = self.words.entries_below(own), self.words.entries_below(own + 1)
+        at = self.words.search(words.astype(self.words.low.dtype), start[back], end[back])
+        n = np.where(at >= 0, COUNT_OF[self.codes[at]], 0.0)
+        return n, total[back], (end - start)[back].astype(np.float64)
