@@ -36,7 +36,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove boilerplate lines; a document of nothing else goes."""
     cleaned = remove_shared_lines(docs.select(*COLUMNS))
-    kept = cleaned.where((F.col("n_dropped") == 0) | (F.trim("text") != ""))
+    kept = cleaned.where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 

@@ -143,6 +143,25 @@ def merged(data: np.ndarray, sizes: np.ndarray, vocabulary: Vocabulary) -> tuple
     return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(sizes))
 
 
+def told_apart(
+    data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, example: np.ndarray, word: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words and which one stands at each place, after comparing the bytes of those with equal hashes.
+
+    ``starts`` and ``sizes`` cover all of ``data``. A word that differs from the
+    example of its hash becomes an example of its own.
+    """
+    first = example[word]
+    differs = sizes != sizes[first]
+    first = np.where(differs, np.arange(len(starts)), first)
+    other = np.flatnonzero(data != data[ragged(starts[first], sizes)])
+    differs[np.searchsorted(starts, other, "right") - 1] = True
+    own = np.flatnonzero(differs)
+    word = word.copy()
+    word[own] = len(example) + np.arange(len(own))
+    return np.append(example, own), word
+
+
 def encoded_chunk(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary, kinds: np.ndarray) -> pa.Array:
     """The ids of each text of a chunk."""
     if not len(data):
@@ -156,6 +175,7 @@ def encoded_chunk(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary,
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)])])
     hashes = mixed((sums[starts + sizes] - sums[starts]) * down[starts])
     _, example, word = np.unique(hashes, return_index=True, return_inverse=True)
+    example, word = told_apart(data, starts, sizes, example, word)
     ids, n_ids = merged(data[ragged(starts[example], sizes[example])], sizes[example], vocabulary)
     first_id = np.cumsum(n_ids) - n_ids
     flat = ids[ragged(first_id[word], n_ids[word])]

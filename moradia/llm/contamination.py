@@ -11,11 +11,15 @@ when its tiles cover at least ``coverage`` of the item's words.
    such runs, so the rest of the text is not needed again.
 3. The seeds of these runs join the items' seeds, which gives the pairs of
    document and item to tile.
+   An item needs many shared seeds to be covered, so of each item only the seeds
+   that the fewest documents hold take part, as many as must include a shared
+   one. Stock phrases thus pair nothing by themselves.
 4. Each pair is tiled: for the longest length first, rolling hashes (Karp-Rabin)
    of the item's unmarked word sequences are met by those of the document.
 
 Defined results for odd rows: null or empty texts match nothing; an item with
-fewer words than ``shortest`` is one seed as a whole; repeated documents and
+fewer words than ``shortest`` is one seed as a whole, and found wherever all its
+words follow each other; repeated documents and
 items are reported once per id; rows without id are left out; of items with the
 same id but different text the best covered counts. Empty tables give an empty
 result.
@@ -27,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moradia.llm.tables import documents, ship_to_tasks, stored
@@ -40,6 +44,20 @@ def bit_of(seeds: np.ndarray) -> np.ndarray:
     return (seeds >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
 
 
+def seeds_of(words: np.ndarray, rows: np.ndarray, lengths: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Seeds of these lengths in each row of words: their hashes, first words and lengths."""
+    found = []
+    for length in lengths:
+        seeds, owner = shingle_hashes(words, rows, length)
+        counts = np.diff(rows)
+        # Rows with fewer words give one shorter seed, which is met under its own length.
+        full = counts[owner] >= length
+        at = np.arange(len(owner)) - np.searchsorted(owner, owner) + rows[owner]
+        found.append((seeds[full], at[full], np.full(int(full.sum()), length)))
+    seeds, at, size = (np.concatenate(x) for x in zip(*found))
+    return seeds, at, size
+
+
 def seed_lists(shortest: int):
     """Task function: (item_id, text) to one row per item with its word hashes and seeds."""
 
@@ -48,8 +66,11 @@ def seed_lists(shortest: int):
             ids = batch.column(0)
             for first, data, offsets in byte_chunks(batch.column(1)):
                 words, rows = word_hashes(data, offsets)
-                seeds, owner = shingle_hashes(words, rows, shortest)
-                cuts = np.searchsorted(owner, np.arange(len(rows)))
+                seeds, at, size = seeds_of(words, rows, list(range(1, shortest + 1)))
+                owner = np.searchsorted(rows, at, "right") - 1
+                own = np.flatnonzero(size == np.minimum(np.diff(rows)[owner], shortest))
+                own = own[np.argsort(owner[own], kind="stable")]
+                seeds, cuts = seeds[own], np.searchsorted(owner[own], np.arange(len(rows)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.slice(first, len(offsets) - 1),
@@ -62,7 +83,7 @@ def seed_lists(shortest: int):
     return run
 
 
-def matching_runs(bitmap, shortest: int):
+def matching_runs(bitmap, lengths: list[int]):
     """Task function: (doc_id, text) to the words of each document that lie in hit seeds.
 
     ``words`` holds the runs with a 0 between them; words never hash to 0 in practice,
@@ -75,21 +96,20 @@ def matching_runs(bitmap, shortest: int):
             ids = batch.column(0)
             for first, data, offsets in byte_chunks(batch.column(1)):
                 words, rows = word_hashes(data, offsets)
-                seeds, owner = shingle_hashes(words, rows, shortest)
-                hit = bits[bit_of(seeds)]
+                seeds, at, size = seeds_of(words, rows, lengths)
+                hit = np.flatnonzero(bits[bit_of(seeds)])
+                hit = hit[np.argsort(at[hit], kind="stable")]
+                seeds, at, size = seeds[hit], at[hit], size[hit]
+                owner = np.searchsorted(rows, at, "right") - 1
+                covered = np.cumsum(np.bincount(at, minlength=len(words) + 1) - np.bincount(at + size, minlength=len(words) + 1))
                 found_ids, found_words, found_seeds = [], [], []
-                for row in np.unique(owner[hit]):
-                    own = words[rows[row] : rows[row + 1]]
-                    low, high = np.searchsorted(owner, [row, row + 1])
-                    starts = np.flatnonzero(hit[low:high])
-                    covered = np.zeros(len(own) + 1, dtype=np.int64)
-                    np.add.at(covered, starts, 1)
-                    np.add.at(covered, np.minimum(starts + shortest, len(own)), -1)
-                    inside = np.flatnonzero(np.cumsum(covered[:-1]) > 0)
+                for row in np.unique(owner):
+                    inside = rows[row] + np.flatnonzero(covered[rows[row] : rows[row + 1]])
                     breaks = np.flatnonzero(np.diff(inside) > 1) + 1
+                    low, high = np.searchsorted(owner, [row, row + 1])
                     found_ids.append(ids[first + int(row)].as_py())
-                    found_words.append(np.insert(own[inside], breaks, 0).view(np.int64))
-                    found_seeds.append(np.unique(seeds[low:high][starts]).view(np.int64))
+                    found_words.append(np.insert(words[inside], breaks, 0).view(np.int64))
+                    found_seeds.append(np.unique(seeds[low:high]).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(found_ids, ids.type),
@@ -111,21 +131,28 @@ def rolling(words: np.ndarray, length: int) -> np.ndarray:
     return (sums[length:] - sums[:-length]) * down[: len(words) - length + 1]
 
 
-def common_sequences(doc: np.ndarray, item: np.ndarray, doc_free: np.ndarray, item_free: np.ndarray, length: int):
-    """Starts in document and item of equal unmarked sequences of this length."""
+def common_sequences(
+    doc: np.ndarray, item: np.ndarray, doc_free: np.ndarray, item_free: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where equal unmarked sequences of this length begin.
+
+    Returns the places in the document that have any in the item; for each of
+    these the number of its hash; and the places in the item, by that number.
+    """
+    none = np.zeros(0, dtype=np.int64)
     if length > min(len(doc), len(item)):
-        return []
+        return none, none, none
     whole = lambda free: np.flatnonzero(np.convolve(free, np.ones(length, dtype=np.int64), "valid") == length)
     at_item, at_doc = whole(item_free), whole(doc_free)
     if not len(at_item) or not len(at_doc):
-        return []
-    item_hashes, doc_hashes = rolling(item, length)[at_item], rolling(doc, length)[at_doc]
-    order = np.argsort(item_hashes, kind="stable")
-    low = np.searchsorted(item_hashes[order], doc_hashes, "left")
-    high = np.searchsorted(item_hashes[order], doc_hashes, "right")
-    return [
-        (int(at_doc[k]), int(at_item[order[j]])) for k in np.flatnonzero(low < high) for j in range(low[k], high[k])
-    ]
+        return none, none, none
+    hashes, number = np.unique(rolling(item, length)[at_item], return_inverse=True)
+    doc_hashes = rolling(doc, length)[at_doc]
+    at = np.minimum(np.searchsorted(hashes, doc_hashes), len(hashes) - 1)
+    same = hashes[at] == doc_hashes
+    order = np.argsort(number, kind="stable")
+    first = np.searchsorted(number[order], np.arange(len(hashes) + 1))
+    return at_doc[same], at[same], np.split(at_item[order], first[1:-1])
 
 
 def tiles(doc: np.ndarray, item: np.ndarray, shortest: int) -> list[int]:
@@ -138,16 +165,25 @@ def tiles(doc: np.ndarray, item: np.ndarray, shortest: int) -> list[int]:
         low, high = shortest - 1, longest
         while low < high:
             middle = (low + high + 1) // 2
-            if common_sequences(doc, item, doc_free, item_free, middle):
+            if len(common_sequences(doc, item, doc_free, item_free, middle)[0]):
                 low = middle
             else:
                 high = middle - 1
         if low < shortest:
             break
         longest = low
-        for at_doc, at_item in common_sequences(doc, item, doc_free, item_free, longest):
-            if doc_free[at_doc : at_doc + longest].all() and item_free[at_item : at_item + longest].all():
-                doc_free[at_doc : at_doc + longest] = item_free[at_item : at_item + longest] = 0
+        at_doc, number, at_item = common_sequences(doc, item, doc_free, item_free, longest)
+        # What is marked stays marked, so each place in the item is passed over once.
+        passed, end = [0] * len(at_item), 0
+        for start, k in zip(at_doc.tolist(), number.tolist()):
+            if start < end:
+                continue
+            places = at_item[k]
+            while passed[k] < len(places) and not item_free[places[passed[k]] : places[passed[k]] + longest].all():
+                passed[k] += 1
+            if passed[k] < len(places):
+                other, end = places[passed[k]], start + longest
+                doc_free[start:end] = item_free[other : other + longest] = 0
                 found.append(longest)
     return found
 
@@ -176,6 +212,26 @@ def tile_pairs(shortest: int):
     return run
 
 
+def rarest_seeds(items: DataFrame, seen: DataFrame, coverage: float, shortest: int) -> DataFrame:
+    """(item_id, item_version, seed): of each item the seeds held by the fewest documents.
+
+    To cover an item, tiles need at least ``coverage * words / shortest`` of its
+    seeds. If all the others were missing from a document, too few would be left;
+    so any document that covers the item holds one of these.
+    """
+    holders = seen.groupBy("seed").agg(F.count("*").alias("holders"))
+    of_item = items.select("item_id", F.xxhash64("item_words").alias("item_version"), F.size("item_words").alias("n"), F.explode("seeds").alias("seed"))
+    item = Window.partitionBy("item_id", "item_version")  # as many rows as the item has words
+    ranked = of_item.join(holders, "seed", "left").withColumns(
+        {
+            "rank": F.row_number().over(item.orderBy(F.coalesce("holders", F.lit(0)), "seed")),
+            "all": F.count("*").over(item),
+            "needed": F.greatest(F.ceil(F.col("n") * coverage / shortest - 1e-9), F.lit(1)),
+        }
+    )
+    return ranked.where("rank <= all - needed + 1").select("item_id", "item_version", "seed").distinct()
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8, shortest: int = 5) -> DataFrame:
     """(doc_id, item_id, n_tiles, longest_tile, n_shared, n_words, coverage) of each match.
 
@@ -204,18 +260,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.8, s
     table = set_bytes.toArrow()
     bitmap[table["byte"].to_numpy()] = table["bits"].to_numpy().astype(np.uint8)
 
+    counted = items.select(F.size("item_words").alias("n")).where(f"n between 1 and {shortest - 1}").distinct()
+    lengths = sorted(r["n"] for r in counted.collect()) + [shortest]  # at most ``shortest`` of them
     runs = stored(
         docs.where("doc_id is not null")
         .select("doc_id", "text")
         .mapInArrow(
-            matching_runs(spark.sparkContext.broadcast(bitmap.tobytes()), shortest),
+            matching_runs(spark.sparkContext.broadcast(bitmap.tobytes()), lengths),
             f"doc_id {id_type}, doc_words array<bigint>, seeds array<bigint>",
         ),
         "matching-runs",
     )
+    seen = runs.select("doc_id", F.xxhash64("doc_words").alias("version"), F.explode("seeds").alias("seed"))
     pairs = (
-        runs.select("doc_id", F.xxhash64("doc_words").alias("version"), F.explode("seeds").alias("seed"))
-        .join(items.select("item_id", F.xxhash64("item_words").alias("item_version"), F.explode("seeds").alias("seed")), "seed")
+        seen.join(rarest_seeds(items, seen, coverage, shortest), "seed")
         .select("doc_id", "version", "item_id", "item_version")
         .distinct()
     )

@@ -4,9 +4,9 @@ A document is a mixture of languages: each of its character trigrams was drawn
 from one of them. ``trigram_counts`` learns every language's trigram
 distribution from labelled documents; ``language_shares`` then estimates each
 document's language proportions by expectation-maximisation, for the best
-language alone, the best two and the best three, and selects the set whose
+language alone, the best two, the best three and so on, and stops where the
 log-likelihood, less a penalty for each further language (half the logarithm of
-the text's length, as in the Bayesian information criterion), is highest.
+the text's length, as in the Bayesian information criterion), no longer rises.
 
 Trigrams are hashed to a fixed number of buckets, so the model's size depends
 on the number of languages only.
@@ -20,7 +20,6 @@ each time.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +30,6 @@ from pyspark.sql import functions as F
 from moradia.llm.tables import documents, ship_to_tasks
 
 BUCKETS = 4096
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 # ASCII characters other than letters separate words.
 TO_BLANK = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
@@ -93,7 +91,7 @@ def fitted(counts: np.ndarray, model: np.ndarray, shares: np.ndarray, rounds: in
     return shares, (counts * np.log(shares @ model)).sum(axis=1)
 
 
-def language_mixtures(counts: np.ndarray, model: np.ndarray, most: int, rounds: int) -> np.ndarray:
+def language_mixtures(counts: np.ndarray, model: np.ndarray, rounds: int) -> np.ndarray:
     """Shares of the languages (columns) for the documents (rows), 0 outside the selected sets."""
     n_languages = len(model)
     everything = np.full((len(counts), n_languages), 1 / n_languages, dtype=model.dtype)
@@ -104,16 +102,20 @@ def language_mixtures(counts: np.ndarray, model: np.ndarray, most: int, rounds:
     best_value = fitted(counts, model, best, 0)[1]
     # Neighbouring trigrams overlap: a text of n of them tells about as much as n/3 draws.
     penalty = 1.5 * np.log(np.maximum(counts.sum(axis=1), 2))
-    for size in range(2, min(most, n_languages) + 1):
-        start = (rank < size) / np.asarray(size, dtype=model.dtype)
-        shares, value = fitted(counts, model, start.astype(model.dtype), rounds)
-        value = value - (size - 1) * penalty
-        better = value > best_value
-        best[better], best_value[better] = shares[better], value[better]
+    growing = np.arange(len(counts))
+    for size in range(2, n_languages + 1):
+        start = (rank[growing] < size) / np.asarray(size, dtype=model.dtype)
+        shares, value = fitted(counts[growing], model, start.astype(model.dtype), rounds)
+        value = value - (size - 1) * penalty[growing]
+        better = value > best_value[growing]
+        growing = growing[better]
+        if not len(growing):
+            break
+        best[growing], best_value[growing] = shares[better], value[better]
     return best
 
 
-def infer_languages(languages: list[str], model: np.ndarray, most: int, rounds: int, chunk: int = 256):
+def infer_languages(languages: list[str], model: np.ndarray, rounds: int, chunk: int = 256):
     """Task function: appends the answer to batches whose last column is the text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,12 +123,12 @@ def infer_languages(languages: list[str], model: np.ndarray, most: int, rounds:
             texts = batch.column(batch.num_columns - 1)
             for start in range(0, len(texts), chunk):
                 part = [t or "" for t in texts.slice(start, chunk).to_pylist()]
-                known = [k for k, t in enumerate(part) if languages and LETTER.search(t)]
+                known = [k for k, t in enumerate(part) if languages and any(map(str.isalpha, t))]
                 lang, score = [UNKNOWN] * len(part), [0.0] * len(part)
                 mixture: list[list[tuple[str, float]]] = [[] for _ in part]
                 if known:
                     counts = np.stack([histogram(part[k]) for k in known]).astype(np.float32)
-                    shares = language_mixtures(counts, model, most, rounds)
+                    shares = language_mixtures(counts, model, rounds)
                     for k, row in zip(known, shares):
                         top = int(np.argmax(row))
                         lang[k], score[k] = languages[top], min(1.0, float(row[top]))
@@ -145,9 +147,7 @@ def infer_languages(languages: list[str], model: np.ndarray, most: int, rounds:
     return run
 
 
-def language_shares(
-    texts: DataFrame, labelled: DataFrame, most: int = 3, rounds: int = 10, smoothing: float = 0.5
-) -> DataFrame:
+def language_shares(texts: DataFrame, labelled: DataFrame, rounds: int = 10, smoothing: float = 0.5) -> DataFrame:
     """The columns of ``texts`` but text, with lang_pred, score and lang_shares.
 
     ``labelled`` has text and lang. lang_pred is the language with the largest
@@ -163,7 +163,7 @@ def language_shares(
     kept = [f for f in texts.schema if f.name.lower() not in ("text", "lang_pred", "score", "lang_shares")]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept)
     return texts.select(*(F.col(f"`{f.name}`") for f in kept), "text").mapInArrow(
-        infer_languages(languages, model, most, rounds),
+        infer_languages(languages, model, rounds),
         f"{schema}{', ' if kept else ''}lang_pred string, score double, lang_shares map<string,double>",
     )
 
