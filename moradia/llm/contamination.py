@@ -46,14 +46,15 @@ def bit_of(seeds: np.ndarray) -> np.ndarray:
 
 def seeds_of(words: np.ndarray, rows: np.ndarray, lengths: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Seeds of these lengths in each row of words: their hashes, first words and lengths."""
-    found = []
+    found, counts = [], np.diff(rows)
+    ends = np.repeat(rows[1:], counts)
     for length in lengths:
         seeds, owner = shingle_hashes(words, rows, length)
-        counts = np.diff(rows)
-        # Rows with fewer words give one shorter seed, which is met under its own length.
-        full = counts[owner] >= length
-        at = np.arange(len(owner)) - np.searchsorted(owner, owner) + rows[owner]
-        found.append((seeds[full], at[full], np.full(int(full.sum()), length)))
+        if (counts < length).any():
+            # Rows with fewer words give one shorter seed, which is met under its own length.
+            seeds = seeds[counts[owner] >= length]
+        at = np.flatnonzero(np.arange(len(words)) + length <= ends)
+        found.append((seeds, at, np.full(len(at), length)))
     seeds, at, size = (np.concatenate(x) for x in zip(*found))
     return seeds, at, size
 

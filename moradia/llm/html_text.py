@@ -25,6 +25,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -34,17 +35,21 @@ from pyspark.sql import functions as F
 
 from moradia.llm.tables import ship_to_tasks
 
+# A quote only opens a value behind an equals sign; elsewhere it is a slip of the page.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<(script|style|noscript|template|svg|head|select|textarea|button|iframe)\b[^>]*>"
+    r"|<(/?)([a-z][a-z0-9:-]*+)((?>(?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)(?=>)|[^>]*)>"
     r"|<[!?][^>]*>",
     re.S | re.I,
 )
+UNFINISHED = re.compile(r"<[a-z/!?]", re.I)
 # Elements without any text of the page; of these, the first hold no tags, and only the last may hold their own kind.
 PLAIN, NESTED = ("script", "style", "textarea", "iframe", "title"), ("svg", "template")
 DROPPED = {x: re.compile(rf"<(/?){x}(?![\w:-])([^<>]*)>", re.I) for x in (*PLAIN, "noscript", "head", "select", "button", *NESTED)}
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+VALUE = r"""\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))"""
+NAMES = re.compile(r"\b(?:class|id|role)" + VALUE, re.I)
+# The id of a heading repeats its words, to link to it.
+HEADING_NAMES = re.compile(r"\b(?:class|role)" + VALUE, re.I)
 WORD = re.compile(r"[a-z]+")
 # HTML elements that start a new line.
 BLOCKS = frozenset(
@@ -59,11 +64,14 @@ CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "t
 FURNITURE = frozenset(["nav", "aside", "footer", "form", "dialog", "menu"])
 # Words in tags, classes and ids that usually mark what is not the article.
 CUES = frozenset(
-    """ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer
+    """ad ads advert advertisement aside banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer
     form menu nav navbar navigation newsletter notice notices popup promo related reply replies share sidebar social
     sponsor sponsored subscribe widget""".split()
 )
 CUE_COUNT = 100_000
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+# Menus and articles both have lists and tables, so these tell nothing by themselves and follow what is around them.
+NEUTRAL = frozenset("caption dd dl dt li ol table tbody td tfoot th thead tr ul".split())
 # Other sites look different: so much of what a feature says is taken back.
 DOUBT = 0.1
 # The elements in which an article may begin; elsewhere a block mostly follows its parent.
@@ -74,25 +82,43 @@ BELOW_CUE = ((1 - 1e-6, 1e-6), (0.5, 0.5))
 Node = tuple[int, tuple[str, ...], str]  # parent's place, features, text ("" for elements)
 
 
-def end_of_dropped(page: str, name: str, at: int) -> int:
-    """Where the element of this kind whose content begins at ``at`` ends; -1 without an end tag of its own."""
-    depth = 1
-    for tag in DROPPED[name].finditer(page, at):
-        if tag[1]:
-            depth -= 1
-            if depth == 0:
-                return tag.end()
-        elif name in NESTED:
-            depth += not tag[2].endswith("/")
-        elif name not in ("script", "style"):
-            return -1
-    return -1
+class DroppedElements:
+    """Where the elements without text end, found in one pass over the page for each kind."""
+
+    def __init__(self, page: str):
+        self.page = page
+        self.ends: dict[str, dict[int, int]] = {}
+        self.closings: dict[str, list[int]] = {}
+
+    def end_of(self, name: str, start: int) -> int:
+        """The end of the element whose tag begins at ``start``; -1 without an end tag of its own."""
+        if name not in self.ends:
+            self._find(name)
+        if name in ("script", "style"):
+            later = self.closings[name]
+            k = bisect_right(later, start)
+            return later[k] if k < len(later) else -1
+        return self.ends[name].get(start, -1)
+
+    def _find(self, name: str) -> None:
+        ends, closings, open_ = {}, [], []
+        for tag in DROPPED[name].finditer(self.page):
+            if tag[1]:
+                closings.append(tag.end())
+                if open_:
+                    ends[open_.pop()] = tag.end()
+            elif not tag[2].endswith("/"):
+                if name not in NESTED:
+                    open_.clear()
+                open_.append(tag.start())
+        self.ends[name], self.closings[name] = ends, closings
 
 
 def page_tree(page: str) -> list[Node]:
     """The page's blocks and texts, parents before children."""
     nodes: list[Node] = [(-1, ("root",), "")]
     open_: list[tuple[int, str]] = [(0, "")]
+    n_open: Counter[str] = Counter()
     texts: list[str] = []
     linked = in_link = 0
 
@@ -103,12 +129,16 @@ def page_tree(page: str) -> list[Node]:
         if text:
             size = min(len(text).bit_length(), 9)
             share = min(3, 4 * linked // len(text))
-            nodes.append((open_[-1][0], (f"text of {open_[-1][1]}", f"length {size}", f"links {share}"), text))
+            around = () if open_[-1][1] in NEUTRAL else (f"text of {open_[-1][1]}",)
+            nodes.append((open_[-1][0], (*around, f"length {size}", f"links {share}"), text))
         linked = 0
 
     def close(tags: tuple[str, ...], within: tuple[str, ...] = ()) -> None:
+        if not any(n_open[tag] for tag in tags):
+            return
         for k in range(len(open_) - 1, 0, -1):
             if open_[k][1] in tags:
+                n_open.subtract(name for _, name in open_[k:])
                 del open_[k:]
                 return
             if open_[k][1] in within:
@@ -117,13 +147,15 @@ def page_tree(page: str) -> list[Node]:
     at = 0
     # Open elements within a dropped one that has no end tag; it ends with its parent or at the next block.
     within: int | None = None
-    endless: set[str] = set()
-    while tag := MARKUP.search(page, at):
+    dropped, last = DroppedElements(page), page.rfind(">") + 1
+    while tag := MARKUP.search(page, at, last):
         if tag.start() > at and within is None:
             texts.append(page[at : tag.start()])
             linked += in_link * (tag.start() - at)
         at = tag.end()
-        name = (tag[2] or tag[4] or "").lower()
+        if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+            at = len(page)  # the comment never ends
+        name = (tag[2] or "").lower()
         if name in BLOCKS or name == "body":
             within = None
         elif within is not None and name not in OPEN_ENDED and not (tag[3] or "").endswith("/"):
@@ -133,15 +165,13 @@ def page_tree(page: str) -> list[Node]:
         if name in DROPPED:
             texts.append(" ")
             if not tag[1] and not (tag[3] or "").endswith("/"):
-                end = -1 if name in endless else end_of_dropped(page, name, at)
+                end = dropped.end_of(name, tag.start())
                 if within is not None:
                     within -= 1
                 elif end < 0 and name != "head":  # what a head may hold is dropped by itself
                     within = 0
                 if end >= 0:
                     at = end
-                elif name in ("script", "style"):
-                    endless.add(name)
             continue
         if name in BLOCKS:
             end_text()
@@ -150,17 +180,20 @@ def page_tree(page: str) -> list[Node]:
                 continue
             if open_[-1][1] == "p":
                 open_.pop()
+                n_open["p"] -= 1
             close(CLOSES.get(name, ()), ("ul", "ol", "dl", "table"))
             if name not in VOID:
-                named = " ".join("".join(x) for x in NAMES.findall(tag[3])).lower() if tag[3] else ""
+                names = HEADING_NAMES if name in HEADINGS else NAMES
+                named = " ".join("".join(x) for x in names.findall(tag[3])).lower() if tag[3] else ""
                 nodes.append((open_[-1][0], (f"tag {name}", *(f"name {w}" for w in sorted(set(WORD.findall(named))))), ""))
                 open_.append((len(nodes) - 1, name))
+                n_open[name] += 1
         elif name == "a":
             in_link = not tag[1]
         elif name == "br":
             texts.append(" ")
     if within is None:
-        texts.append(page[at:])
+        texts.append(UNFINISHED.split(page[at:], maxsplit=1)[0])
     end_text()
     return nodes
 
@@ -193,7 +226,8 @@ def count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             for (parent, features, _), label in zip(nodes[1:], labels[1:]) if labels else ():
                 counts[edge_name(labels[parent], nodes[parent]), label] += 1
                 for feature in features:
-                    counts[feature, label] += 1
+                    if feature.removeprefix("tag ") not in NEUTRAL:
+                        counts[feature, label] += 1
     yield pa.RecordBatch.from_arrays(
         [
             pa.array([f for f, _ in counts], pa.string()),

@@ -3,12 +3,13 @@
 import hashlib
 import os
 import random
+import time
 
 import pytest
 
 from moradia.llm.bpe import PATTERN, decoded, default_vocabulary, encoded, read_ranks
 from moradia.llm.chat import conversation_digests, format_reply_trees
-from moradia.llm.html_text import main_texts, page_tree, trained_potentials
+from moradia.llm.html_text import article_texts, main_texts, page_tree, trained_potentials
 
 MESSAGES = "message_id int, parent_id int, role string, text string, score double, leaf_id int"
 TURNS = "conv_id bigint, turn int, role string, text string"
@@ -65,6 +66,36 @@ def test_page_texts(spark):
     assert main_texts(pages.limit(0), trained_potentials(pages.limit(0))).count() == 0
 
 
+@pytest.mark.parametrize(
+    "inside, texts",
+    [
+        ("<ul><li>One item<li>second</li></ul>", ["One item", "second"]),
+        ("<ul><li><a href=x>A link</a> with words</li></ul>", ["A link with words"]),
+        ('<h2 id="related-work">Related work</h2><p>There is some of it.</p>', ["Related work", "There is some of it."]),
+        ("<table><tr><td>12<td>x</tr></table><blockquote>A quote</blockquote>", ["12", "x", "A quote"]),
+        ('<p title="5" tall">A stray quote</p>', ["A stray quote"]),
+    ],
+)
+@pytest.mark.parametrize("frame", ["<article>{}</article>", '<div class="content">{}</div>'])
+def test_articles_keep_their_lists_headings_and_tables(spark, frame, inside, texts):
+    # Invented pages: those that train the model have lists in their menus only.
+    menu = "<nav><ul><li><a href=x>Menu</a></li><li><a href=y>More</a></li></ul></nav>"
+    around = "<div class=comments><ul><li>A reader says a lot about it here.</li></ul></div><aside><p>Read this one next, too.</p></aside>"
+    words = " ".join(["Some words and more."] * 5)
+    page = f"<body>{menu}{{}}{around}<footer>me</footer>"
+    marked = [page.format(f"<article><h1>Title {k}</h1><p>{words}</p><p>{words}</p></article>") for k in range(40)]
+    potentials = trained_potentials(spark.createDataFrame([(h,) for h in marked], "html string"))
+    found = article_texts(page_tree(page.format(frame.format(f"<h1>Title</h1><p>{words}</p>{inside}<p>{words}</p>"))), potentials)
+    assert found == ["Title", words, *texts, words]
+
+
+@pytest.mark.parametrize("tag", ["<a ", "<svg>", "<script>", '<p x="', "<!-- ", "<div>", "<a x='\">", "</p>", "<button>"])
+def test_long_runs_of_unclosed_tags_take_linear_time(tag):
+    start = time.time()
+    page_tree(tag * (1_000_000 // len(tag)))
+    assert time.time() - start < 20
+
+
 @pytest.mark.parametrize(
     "page, texts",
     [
