@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moradia.config import checkpoint_root, run_folder
+from moradia.operators.joins import null_safe_anti
 from moradia.plans import geocode as G
 from moradia.plans import household as H
 from moradia.plans import hybrid as Y
@@ -641,6 +642,30 @@ def estimate_bridge(spark: SparkSession, folder: str) -> DataFrame:
     return L.estimate_bridge(study.need, study.corrected, study.pairs, hybrid)
 
 
+def unlocated_families_correction(spark: SparkSession, folder: str) -> DataFrame:
+    """The hybrid estimate with located families standing for those whose location is missing or too coarse."""
+    study = Study(spark, folder, "correction")
+    unlocated = L.point_correction_worklist(study.points, study.fixes, study.need, L.study_area(study.outlines))
+    located = null_safe_anti(study.unit_counts, unlocated, "family_id")
+    located_counts = write_table(
+        Y.placed_counts(located, study.placements).where("need_class is not null"), study.path("located_counts")
+    )
+    placed = study.placed_counts.where("need_class is not null")
+    return Y.corrected_estimate(placed, located_counts, study.outlines, Y.hybrid_summary(study.placed_counts, study.estimates))
+
+
+def open_need_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Placed housing need as open data: every row stands for at least five families.
+
+    Writes the published rows, and nothing else, as regional CSV.
+    """
+    study = Study(spark, folder, "open_data")
+    units, placements = _side_by_side(lambda: study.unit_counts, lambda: study.placements)
+    published = write_table(Y.published_need(units, placements), study.path("published_need"))
+    write_regional_csv(published, study.path("open_data_csv"))
+    return published
+
+
 def publish_component_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the household, inside, outside and settlement reports, each in printed order.
 
@@ -686,3 +711,8 @@ def duplicate_person_rows(spark: SparkSession, folder: str) -> DataFrame:
 def registry_update_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per source workbook, person rows updated after the extract's cut-off."""
     return Q.registry_update_lag(read_persons(spark, folder))
+
+
+def repair_registry_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """The persons table with misspelt answers in the study's wording, written as a new table."""
+    return write_table(Q.repaired_answers(read_persons(spark, folder)), f"{run_folder(spark, 'repaired')}/registry_persons")

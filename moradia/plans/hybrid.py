@@ -158,6 +158,77 @@ def placed_counts(units: DataFrame, placements: DataFrame) -> DataFrame:
     return counted.withColumn("policy", F.when(F.col("location") == OUTSIDE, policy_column()))
 
 
+def published_need(units: DataFrame, placements: DataFrame, least: int = 5) -> DataFrame:
+    """Placed need in groups of at least ``least`` families, with detail dropped where a group is smaller.
+
+    Level 1 groups by location, settlement, need class and signature of failed
+    indicators. Groups with too few families go on to level 2, without the
+    signature, and from there to level 3, without the settlement; what is still
+    too small is withheld. Columns: level, the four of the groups, families, units.
+
+    ``units`` are the rows of :func:`unit_counts`. Families are counted from one
+    row for each family and group, never from their placed rows.
+    """
+    levels = (("location", "settlement", "need_class", "signature"), ("location", "settlement", "need_class"), ("location", "need_class"))
+    signed = units.withColumn("signature", problem_signature(CODES, INDICATOR_COLS))
+    signed = signed.groupBy("family_id", "need_class", "signature").agg(F.sum("units").alias("units"))
+    places = placements.groupBy("family_id", "location", "settlement").agg(F.count(F.lit(1)).alias("__points"))
+    rows = null_safe_key_join(signed, places, "family_id", "left").select(
+        "family_id",
+        F.coalesce("location", F.lit(OUTSIDE)).alias("location"),
+        "settlement",
+        "need_class",
+        "signature",
+        (F.col("units") * F.coalesce("__points", F.lit(1))).alias("units"),
+    )
+    published = None
+    for level, keys in enumerate(levels, start=1):
+        rows = rows.groupBy("family_id", *keys).agg(F.sum("units").alias("units"))
+        groups = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("families"), F.sum("units").alias("units"))
+        large = groups.where(F.col("families") >= least).withColumn("level", F.lit(level))
+        published = published.unionByName(large, allowMissingColumns=True) if published else large
+        small = groups.where(F.col("families") < least).select(*[F.col(k).alias(f"__{k}") for k in keys])
+        same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+        rows = rows.join(small, same, "left_semi")
+    return published.select("level", *levels[0], "families", "units")
+
+
+def corrected_estimate(placed: DataFrame, located: DataFrame, outlines: DataFrame, published: DataFrame) -> DataFrame:
+    """The hybrid estimate with located families standing for those without a usable location.
+
+    ``placed`` are the counted rows of all families, ``located`` those of families
+    with a usable location, ``published`` the hybrid estimate. Each located row of
+    a need class counts as many times as the class has rows for each located one;
+    a class without any located row keeps its own rows. Nothing is rounded.
+    """
+    total = placed.groupBy("need_class").agg(F.sum("copies").alias("__all"))
+    of_located = located.groupBy("need_class").agg(F.sum("copies").alias("__located"))
+    # One row for each need class.
+    weights = F.broadcast(total.join(of_located, "need_class", "left"))
+    columns = ["need_class", "location", "settlement"]
+    standing = located.join(weights, "need_class").select(*columns, (F.col("copies") * F.col("__all") / F.col("__located")).alias("copies"))
+    alone = placed.join(weights.where("__located is null"), "need_class").select(*columns, F.col("copies").cast("double").alias("copies"))
+    rows = standing.unionByName(alone)
+
+    weighted = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0.0))
+    deficit, inadequacy = F.col("need_class") == CLASS_DEFICIT, F.col("need_class") == CLASS_INADEQUACY
+    inside = rows.where(F.col("location") == INSIDE).groupBy("settlement").agg(weighted(F.lit(True)).alias("n"), weighted(deficit).alias("h"))
+    dwellings = F.coalesce("dwellings", F.lit(0)).cast("double")
+    removals = ceil_share(dwellings, F.coalesce("removal_pct", F.lit(0.0))).cast("double")
+    d0 = F.greatest(F.coalesce("h", F.lit(0.0)), removals)
+    reconciled = outlines.join(inside, "settlement", "left").select(
+        d0.alias("d_in"), (F.greatest(dwellings, F.coalesce("n", F.lit(0.0))) - d0).alias("i_in")
+    )
+    outside = rows.where(F.col("location") == OUTSIDE).agg(weighted(deficit).alias("d_out"), weighted(inadequacy).alias("i_out"))
+    sums = reconciled.unionByName(outside, allowMissingColumns=True).agg(
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("d_in", "i_in", "d_out", "i_out")]
+    )
+    estimate = sums.selectExpr(
+        f"stack(2, '{HYBRID_DEFICIT}', d_in, d_out, '{HYBRID_INADEQUACY}', i_in, i_out) AS (component, inside, outside)"
+    ).withColumn("total", F.col("inside") + F.col("outside"))
+    return estimate.join(published.select("component", F.col("total").alias("published")), "component")
+
+
 def _copies(placed: DataFrame) -> Column:
     """How many placed rows a row stands for."""
     return F.col("copies") if "copies" in placed.columns else F.lit(1)

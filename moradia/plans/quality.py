@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moradia.rules import DEFAULT_RULES, EXTRACT_CUTOFF, RuleSet
@@ -73,3 +73,32 @@ def registry_update_lag(persons: DataFrame, cutoff: str = EXTRACT_CUTOFF) -> Dat
         F.min(F.when(late, F.col("updated_at"))).alias("first_late_update"),
         F.max("updated_at").alias("last_update"),
     )
+
+
+# Latin letters with accents, and what they are without them.
+ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñ"
+PLAIN = "aaaaaeeeeiiiiooooouuuucn"
+
+
+def _loosely(answer: Column) -> Column:
+    """An answer without case, accents and superfluous white space (no-break spaces and line breaks included)."""
+    plain = F.regexp_replace(F.translate(F.lower(answer), ACCENTED, PLAIN), r"\p{M}+", "")
+    return F.trim(F.regexp_replace(plain, r"[\s\p{Z}\x1C-\x1F\x85]+", " "))
+
+
+def repaired_answers(persons: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFrame:
+    """The persons with misspelt answers in the study's exact wording, and ``repaired``, their number in the row.
+
+    An answer that differs from a known one of its column only by case, accents
+    or white space becomes that one; all others, known or not, stay as they are.
+    So a second run changes nothing.
+    """
+    changes = {}
+    for column in PROFILED_COLUMNS:
+        known = rules.known_values()[column]
+        wording = F.map_from_arrays(F.array(*[_loosely(F.lit(v)) for v in known]), F.array(*[F.lit(v) for v in known]))
+        changes[column] = F.when(F.col(column).isin(*known), F.col(column)).otherwise(
+            F.coalesce(F.try_element_at(wording, _loosely(F.col(column))), F.col(column))
+        )
+    changed = [(~new.eqNullSafe(F.col(c))).cast("int") for c, new in changes.items()]
+    return persons.withColumns(changes | {"repaired": sum(changed[1:], changed[0])}).select(*persons.columns, "repaired")
