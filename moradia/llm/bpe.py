@@ -33,6 +33,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0                　"
 OTHER, LETTER, NUMBER, SPACE, UNKNOWN = range(5)
+# Words whose bytes are compared at once.
+WORDS_AT_ONCE = 1 << 15
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
@@ -154,27 +156,41 @@ def told_apart(
     first = example[word]
     differs = sizes != sizes[first]
     first = np.where(differs, np.arange(len(starts)), first)
-    other = np.flatnonzero(data != data[ragged(starts[first], sizes)])
-    differs[np.searchsorted(starts, other, "right") - 1] = True
+    for k in range(0, len(starts), WORDS_AT_ONCE):
+        block = slice(k, k + WORDS_AT_ONCE)
+        begin, end = starts[k], starts[block][-1] + sizes[block][-1]
+        other = begin + np.flatnonzero(data[begin:end] != data[ragged(starts[first[block]], sizes[block])])
+        differs[np.searchsorted(starts, other, "right") - 1] = True
     own = np.flatnonzero(differs)
     word = word.copy()
     word[own] = len(example) + np.arange(len(own))
     return np.append(example, own), word
 
 
+def places_of_words(data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """The first byte of each word of a chunk."""
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), dtype=np.uint32)
+    first_byte = np.flatnonzero((data & 0xC0) != 0x80)  # of each character
+    text_starts = np.searchsorted(first_byte, offsets[:-1][offsets[:-1] < len(data)])
+    return first_byte[word_starts(points, text_starts, kinds_of(points, kinds))]
+
+
+def hashes_of_words(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    up, down = power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.add(data, np.uint64(1), out=sums[1:])
+    sums[1:] *= up[: len(data)]
+    np.cumsum(sums, out=sums)
+    return mixed((sums[starts + sizes] - sums[starts]) * down[starts])
+
+
 def encoded_chunk(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary, kinds: np.ndarray) -> pa.Array:
     """The ids of each text of a chunk."""
     if not len(data):
         return pa.ListArray.from_arrays(pa.array(np.zeros(len(offsets)), pa.int32()), pa.array([], pa.int32()))
-    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), dtype=np.uint32)
-    first_byte = np.flatnonzero((data & 0xC0) != 0x80)  # of each character
-    text_starts = np.searchsorted(first_byte, offsets[:-1][offsets[:-1] < len(data)])
-    starts = first_byte[word_starts(points, text_starts, kinds_of(points, kinds))]
+    starts = places_of_words(data, offsets, kinds)
     sizes = np.diff(starts, append=len(data))
-    up, down = power_tables(len(data) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)])])
-    hashes = mixed((sums[starts + sizes] - sums[starts]) * down[starts])
-    _, example, word = np.unique(hashes, return_index=True, return_inverse=True)
+    _, example, word = np.unique(hashes_of_words(data, starts, sizes), return_index=True, return_inverse=True)
     example, word = told_apart(data, starts, sizes, example, word)
     ids, n_ids = merged(data[ragged(starts[example], sizes[example])], sizes[example], vocabulary)
     first_id = np.cumsum(n_ids) - n_ids
