@@ -69,13 +69,13 @@ def test_near_duplicates_equal_all_pairs(spark, n, percent):
     assert found == plain_classes(texts, n, percent)
 
 
-@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
-def test_near_duplicates_among_many_copies_around_the_threshold(spark, n, percent):
+@pytest.mark.parametrize("n, percent, n_words", [(3, 90, 200), (5, 80, 200), (3, 90, 2000), (5, 80, 2000)])
+def test_near_duplicates_among_many_copies_around_the_threshold(spark, n, percent, n_words):
     # Copies of one made-up text, many of them just similar enough to some others or not similar to any.
-    rng, texts, words = random.Random(n), [], sentence(7, 200).split()
+    rng, texts, words = random.Random(n), [], sentence(7, n_words).split()
     for copy in range(150):
         own = list(words)
-        for _ in range(rng.randint(1, 7)):
+        for _ in range(rng.randint(1, 7) * n_words // 200):
             at = rng.randrange(len(own) - 3)
             own[at : at + rng.choice([0, 1, 3])] = [f"w{rng.randrange(30)}"] * rng.choice([0, 1, 1, 2])
         texts.append((copy, " ".join(own)))
