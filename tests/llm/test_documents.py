@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -17,6 +18,7 @@ from moradia.llm.line_runs import LineRuns, remove_shared_lines
 from moradia.llm.lm import levels_of, scored, token_hashes, token_probabilities, trained_model
 from moradia.llm.shingle_join import near_duplicates
 from moradia.llm.spots import likeness, similar_documents, spots
+from moradia.llm.tables import REMOVE_SHUFFLES, stored
 
 # Made-up rows; the extra columns have the names that operators add or use.
 SCHEMA = "doc_id bigint, text string, score double, at int, n_lines string"
@@ -265,3 +267,19 @@ def test_language_model_equals_a_plain_recount(spark):
         expected[i] = sum(math.log10(probability(tuple(tokens[k - 2 : k + 1]))) for k in range(2, len(tokens)))
     found = {r.doc_id: r.score for r in scored(table(spark, rows), trained_model(table(spark, seen))).collect()}
     assert found == pytest.approx(expected, abs=1e-6)
+
+
+def test_stored_steps_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+    before, setting = shuffle_files(), spark.conf.get(REMOVE_SHUFFLES, None)
+    counts = spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count()
+    assert len(stored(counts, "counts").collect()) == 10
+    # Spark removes the files without waiting for it.
+    deadline = time.time() + 10
+    while shuffle_files() - before and time.time() < deadline:
+        time.sleep(0.2)
+    assert not shuffle_files() - before
+    assert spark.conf.get(REMOVE_SHUFFLES, None) == setting
