@@ -21,9 +21,14 @@ DEFAULT_HOT_KEYS = 100_000
 
 
 def null_safe_key_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
-    """Join on one key with null equal to null; the right key column is dropped."""
+    """Join on one key with null equal to null; the right key column is dropped.
+
+    Both sides are shuffled, never broadcast: they grow with the registry, and a
+    few columns of a well compressed table look far smaller to Spark than the
+    rows that the driver would have to hold.
+    """
     rkey = f"__r_{key}"
-    r = right.withColumnRenamed(key, rkey)
+    r = right.withColumnRenamed(key, rkey).hint("merge")
     joined = left.join(r, left[key].eqNullSafe(r[rkey]), how)
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
         return joined

@@ -1,12 +1,13 @@
 """Salted null-safe joins, keyed overrides and dense numbering against brute force."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from moradia.operators.joins import keyed_override, null_safe_anti, salted_full_outer_join
+from moradia.operators.joins import keyed_override, null_safe_anti, null_safe_key_join, salted_full_outer_join
 from moradia.operators.numbering import dense_number
 from moradia.plans.household import hashed_units
 from moradia.schema import FAMILY_COLUMNS, PERSONS
@@ -98,3 +99,14 @@ def test_heavy_null_key_is_spread_over_tasks(spark, shuffled_joins):
     total = sum(r["count"] for r in per_task)
     assert total == 2000 * 500
     assert max(r["count"] for r in per_task) < total / 2
+
+
+def _joins(df):
+    """How many joins of each kind a plan has."""
+    return Counter(re.findall(r"(SortMergeJoin|BroadcastHashJoin|BroadcastNestedLoopJoin|ShuffledHashJoin)", df._jdf.queryExecution().sparkPlan().toString()))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "full", "left_semi", "left_anti"])
+def test_family_keys_are_shuffled_not_broadcast(spark, how):
+    left, right = spark.range(10).select(F.col("id").alias("k")), spark.range(5, 20).select(F.col("id").alias("k"))
+    assert _joins(null_safe_key_join(left, right, "k", how)) == {"SortMergeJoin": 1}
