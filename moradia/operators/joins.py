@@ -97,7 +97,7 @@ def salted_full_outer_join(
     left_counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("__a"))
     right_counts = right.groupBy(key).agg(F.count(F.lit(1)).alias("__b"))
     lc = left_counts.withColumnRenamed(key, "__k")
-    both = right_counts.join(lc, right_counts[key].eqNullSafe(lc["__k"]), "inner").drop("__k")
+    both = right_counts.join(lc.hint("merge"), right_counts[key].eqNullSafe(lc["__k"]), "inner").drop("__k")
     hot = both.where(F.col("__a") * F.col("__b") > F.lit(pairs_per_task)).select(
         key,
         F.least(

@@ -110,3 +110,11 @@ def _joins(df):
 def test_family_keys_are_shuffled_not_broadcast(spark, how):
     left, right = spark.range(10).select(F.col("id").alias("k")), spark.range(5, 20).select(F.col("id").alias("k"))
     assert _joins(null_safe_key_join(left, right, "k", how)) == {"SortMergeJoin": 1}
+
+
+def test_only_the_heavy_keys_of_a_salted_join_are_broadcast(spark):
+    left = spark.range(10).select(F.col("id").alias("k"), F.col("id").alias("lv"))
+    right = spark.range(5, 20).select(F.col("id").alias("k"), F.col("id").alias("rv"))
+    joins = _joins(salted_full_outer_join(left, right, "k", left_spread="lv"))
+    # The heavy keys are found by one join for each side; pairs and the rows of one side only are three more.
+    assert joins == {"BroadcastHashJoin": 2, "SortMergeJoin": 5}
