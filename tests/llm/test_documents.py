@@ -4,12 +4,14 @@ import math
 import random
 import time
 from collections import Counter, defaultdict
+from contextlib import nullcontext
 from itertools import combinations
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from moradia.llm import shingle_join, tables
 from moradia.llm.components import components, merged_components
 from moradia.llm.contamination import contaminated
 from moradia.llm.language import UNKNOWN, language_shares
@@ -36,6 +38,13 @@ def sentence(seed, n=40):
 ODD = [(100, None), (101, ""), (102, " \n\t "), (103, "one"), (103, "one"), (None, "no id"), (104, "x" * 50_000)]
 
 
+def shuffle_files(spark):
+    """The size of each shuffle file on this machine."""
+    files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    files = [files.apply(i) for i in range(files.size())]
+    return {file.getName(): file.length() for file in files if file.getName().startswith("shuffle_")}
+
+
 def plain_classes(texts, n, percent):
     sets, parent = {}, {}
     for i, text in texts:
@@ -87,6 +96,25 @@ def test_near_duplicates_among_many_copies_around_the_threshold(spark, n, percen
     assert found == expected
 
 
+def test_near_duplicates_shuffle_regions_in_parts(spark, monkeypatch):
+    sizes = {}
+
+    def measured(df, name):
+        before = shuffle_files(spark)
+        found = stored(df, name)
+        written = sum(size for file, size in shuffle_files(spark).items() if file not in before)
+        sizes[name] = max(sizes.get(name, 0), written)
+        return found
+
+    # Without the removal, a step's files are still there to be measured.
+    monkeypatch.setattr(tables, "shuffles_removed", lambda spark: nullcontext())
+    monkeypatch.setattr(shingle_join, "stored", measured)
+    texts = [(i, sentence(i, 2000)) for i in range(200)]
+    # Nearly a third of the 200 * 1996 shingles name regions, by 8 bytes each: more than 2 bytes a shingle in all.
+    assert near_duplicates(table(spark, texts)).where("component_id = doc_id").count() == 200
+    assert 0 < max(sizes.values()) < 200 * 1996 * 2
+
+
 def test_near_duplicates_of_odd_rows(spark):
     found = near_duplicates(table(spark, ODD)).collect()
     assert len(found) == len(ODD)
@@ -270,16 +298,12 @@ def test_language_model_equals_a_plain_recount(spark):
 
 
 def test_stored_steps_leave_no_shuffle_files(spark):
-    def shuffle_files():
-        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
-        return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
-
-    before, setting = shuffle_files(), spark.conf.get(REMOVE_SHUFFLES, None)
+    before, setting = set(shuffle_files(spark)), spark.conf.get(REMOVE_SHUFFLES, None)
     counts = spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count()
     assert len(stored(counts, "counts").collect()) == 10
     # Spark removes the files without waiting for it.
     deadline = time.time() + 10
-    while shuffle_files() - before and time.time() < deadline:
+    while set(shuffle_files(spark)) - before and time.time() < deadline:
         time.sleep(0.2)
-    assert not shuffle_files() - before
+    assert not set(shuffle_files(spark)) - before
     assert spark.conf.get(REMOVE_SHUFFLES, None) == setting
