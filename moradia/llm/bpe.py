@@ -199,44 +199,47 @@ def encoded_chunk(data: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary,
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))
 
 
-def encode_texts(ranks):
-    """Task function: replaces the last column, the text, by its ids."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, kinds = Vocabulary(ranks.value), np.full(0x110000, UNKNOWN, dtype=np.uint8)
-        for batch in batches:
-            for first, data, offsets in byte_chunks(batch.column(batch.num_columns - 1)):
-                ids = encoded_chunk(data, offsets, vocabulary, kinds)
-                others = [c.slice(first, len(ids)) for c in batch.columns[:-1]]
-                yield pa.RecordBatch.from_arrays([*others, ids], names=[*batch.schema.names[:-1], "ids"])
-
-    return run
-
-
-def decode_ids(ranks):
-    """Task function: appends the bytes of the last column, the ids."""
+def encode_texts(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """Replaces the last column, the text, by its ids."""
+    kinds = np.full(0x110000, UNKNOWN, dtype=np.uint8)
+    for batch in batches:
+        for first, data, offsets in byte_chunks(batch.column(batch.num_columns - 1)):
+            ids = encoded_chunk(data, offsets, vocabulary, kinds)
+            others = [c.slice(first, len(ids)) for c in batch.columns[:-1]]
+            yield pa.RecordBatch.from_arrays([*others, ids], names=[*batch.schema.names[:-1], "ids"])
+
+
+def decode_ids(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    """Appends the bytes of the last column, the ids."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, 1000):
+            rows = batch.slice(first, 1000)
+            lists = rows.column(rows.num_columns - 1)
+            ids = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            ids = np.where((ids >= 0) & (ids < len(vocabulary.sizes)), ids, -1)
+            sizes = np.where(ids >= 0, vocabulary.sizes[ids], 0)
+            data = vocabulary.bytes[ragged(vocabulary.starts[ids], sizes)]
+            n_ids = np.array(lists.value_lengths().fill_null(0))
+            ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(n_ids)])].astype(np.int64)
+            texts = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([*rows.columns, texts.cast(pa.binary())], names=[*batch.schema.names, "decoded"])
+
+
+def in_one_worker(ranks, *steps):
+    """Task function: these steps one after the other, with one vocabulary."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(ranks.value)
-        for batch in batches:
-            for first in range(0, batch.num_rows, 1000):
-                rows = batch.slice(first, 1000)
-                lists = rows.column(rows.num_columns - 1)
-                ids = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-                ids = np.where((ids >= 0) & (ids < len(vocabulary.sizes)), ids, -1)
-                sizes = np.where(ids >= 0, vocabulary.sizes[ids], 0)
-                data = vocabulary.bytes[ragged(vocabulary.starts[ids], sizes)]
-                n_ids = np.array(lists.value_lengths().fill_null(0))
-                ends = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(n_ids)])].astype(np.int64)
-                texts = pa.Array.from_buffers(pa.large_binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(data)])
-                yield pa.RecordBatch.from_arrays([*rows.columns, texts.cast(pa.binary())], names=[*batch.schema.names, "decoded"])
+        for step in steps:
+            batches = step(batches, vocabulary)
+        yield from batches
 
     return run
 
 
-def with_last(rows: DataFrame, last: str, added: str) -> tuple[DataFrame, str]:
+def with_last(rows: DataFrame, last: str, *added: str) -> tuple[DataFrame, str]:
     """The rows with column ``last`` at the end and without ``added``, and the schema of the others."""
-    kept = [f for f in rows.schema if f.name.lower() not in (last, added)]
+    kept = [f for f in rows.schema if f.name.lower() not in (last, *added)]
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
     return rows.select(*(F.col(f"`{f.name}`") for f in kept), last), schema
 
@@ -245,14 +248,23 @@ def encoded(texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """The columns of ``texts`` with ids (array of int) in place of text."""
     ship_to_tasks("moradia.llm.words", __name__)
     rows, schema = with_last(texts, "text", "ids")
-    return rows.mapInArrow(encode_texts(texts.sparkSession.sparkContext.broadcast(ranks)), schema + "ids array<int>")
+    return rows.mapInArrow(in_one_worker(texts.sparkSession.sparkContext.broadcast(ranks), encode_texts), schema + "ids array<int>")
 
 
 def decoded(rows: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """The rows with column decoded: the bytes that their ids stand for."""
     ship_to_tasks("moradia.llm.words", __name__)
     rows, schema = with_last(rows, "ids", "decoded")
-    return rows.mapInArrow(decode_ids(rows.sparkSession.sparkContext.broadcast(ranks)), schema + "ids array<int>, decoded binary")
+    task = in_one_worker(rows.sparkSession.sparkContext.broadcast(ranks), decode_ids)
+    return rows.mapInArrow(task, schema + "ids array<int>, decoded binary")
+
+
+def encoded_and_decoded(texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """What ``decoded`` makes of ``encoded``, by one Python worker a task instead of two that pass all ids on."""
+    ship_to_tasks("moradia.llm.words", __name__)
+    rows, schema = with_last(texts, "text", "ids", "decoded")
+    task = in_one_worker(texts.sparkSession.sparkContext.broadcast(ranks), encode_texts, decode_ids)
+    return rows.mapInArrow(task, schema + "ids array<int>, decoded binary")
 
 
 def default_vocabulary() -> str:
@@ -262,7 +274,7 @@ def default_vocabulary() -> str:
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Token count, and digests of ids and decoded bytes, in place of the text of each document."""
-    return decoded(encoded(docs, ranks), ranks).select(
+    return encoded_and_decoded(docs, ranks).select(
         *(F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("text", "n_tokens", "ids_sha256", "decoded_sha256")),
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),

@@ -41,6 +41,8 @@ START, END = np.uint64(0x5BD1E995A7C3F00D), np.uint64(0xC2B2AE3D27D4EB4F)
 ENTRIES_A_SHARD = 1 << 21
 # Tokens whose counts a task adds up before it passes them on.
 TOKENS_AT_ONCE = 1 << 23
+# Texts whose words are looked up together: more of them share words, and with them lookups.
+BYTES_AT_ONCE = 4 << 20
 DISCOUNT = 0.75
 # A word with its context is one number. Its lower bits are the upper ones of the word's hash, this
 # many for pairs and triples; the others are the upper ones of the context's hash.
@@ -59,7 +61,7 @@ class Model:
 
 def token_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For runs of rows: the hashes of all words, each row between a START and an END, and the row's first."""
-    for _, data, offsets in byte_chunks(texts):
+    for _, data, offsets in byte_chunks(texts, BYTES_AT_ONCE):
         words, rows = word_hashes(data, offsets)
         tokens = np.empty(len(words) + 2 * (len(rows) - 1), dtype=np.uint64)
         first = rows + 2 * np.arange(len(rows))

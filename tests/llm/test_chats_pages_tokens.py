@@ -4,12 +4,15 @@ import hashlib
 import os
 import random
 import time
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from moradia.llm.bpe import PATTERN, decoded, default_vocabulary, encoded, read_ranks
+from moradia.llm.bpe import PATTERN, decoded, default_vocabulary, encoded, encoded_and_decoded, read_ranks, token_digests
 from moradia.llm.chat import conversation_digests, format_reply_trees
 from moradia.llm.html_text import article_texts, main_texts, page_tree, trained_potentials
+from moradia.llm.shingle_join import summarise_sets
 
 MESSAGES = "message_id int, parent_id int, role string, text string, score double, leaf_id int"
 TURNS = "conv_id bigint, turn int, role string, text string"
@@ -136,6 +139,27 @@ def test_token_ids_equal_the_tiktoken_library(spark, ranks):
     assert encoded(docs.limit(0), ranks).count() == 0
 
 
+def test_tokens_are_decoded_where_they_are_encoded(spark, ranks):
+    texts = [None, "", "it's 12 ", "日本語 " * 50]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts * 2)], "doc_id int, text string, decoded string")
+    rows = encoded_and_decoded(docs, ranks)
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, decoded(encoded(docs, ranks), ranks).collect()))
+    # Each such step has a Python worker of its own in every running task.
+    plan = token_digests(docs.drop("decoded"), ranks)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
+def test_memory_of_a_worker_does_not_grow_with_the_batch():
+    texts = ["".join(random.Random(k).choices("abcdefgh ", k=10_000)) for k in range(800)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(800)), pa.array(texts)], names=["doc_id", "text"])
+    tracemalloc.start()
+    try:
+        assert sum(len(x) for x in summarise_sets(5, 80)(iter([batch]))) == 800
+        assert tracemalloc.get_traced_memory()[1] < 100 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_documents_without_any_known_language_stay(spark):
     from corpus_pipeline import known_language
 
